@@ -1,0 +1,77 @@
+"""Keyed tables stored as numbered Parquet snapshots.
+
+A merge never rewrites the snapshot it reads: it writes the merged table to
+a new folder ``<base>/v=<version>``; Spark's ``_SUCCESS`` marker commits it.
+Readers take the highest committed version. Writing a version again (after
+a restart, or replaying a batch) recomputes it from the versions below it,
+so the result is the same and replays are idempotent. Any Hadoop file
+system works, so the base folder can live on shared storage.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, base: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+
+
+def committed_versions(spark: SparkSession, base: str) -> list[int]:
+    """Committed snapshot versions under ``base``, ascending."""
+    fs, path, jvm = _fs(spark, base)
+    if not fs.exists(path):
+        return []
+    versions = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                versions.append(int(name[len(_PREFIX):]))
+    return sorted(versions)
+
+
+def version_path(base: str, version: int) -> str:
+    return f"{base.rstrip('/')}/{_PREFIX}{version:012d}"
+
+
+def read_snapshot(
+    spark: SparkSession, base: str, schema: T.StructType, before: int | None = None
+) -> DataFrame:
+    """Latest committed snapshot (below ``before`` if given); empty if none."""
+    versions = [v for v in committed_versions(spark, base) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(base, versions[-1]))
+
+
+def merge_snapshot(
+    spark: SparkSession,
+    base: str,
+    updates: DataFrame,
+    reduce: Callable[[DataFrame], DataFrame],
+    version: int | None = None,
+) -> int:
+    """Merge ``updates`` into the keyed table at ``base``; return the version written.
+
+    ``reduce`` turns the union of the current table and the updates into one
+    row per key; it must be idempotent and order-insensitive (a maximum, a
+    latest-by rule). With ``version`` given (a stream's batch id) the merge
+    reads the snapshot just below it, which makes replaying that batch a
+    no-op on the result.
+    """
+    if version is None:
+        existing = committed_versions(spark, base)
+        version = (existing[-1] + 1) if existing else 0
+    current = read_snapshot(spark, base, updates.schema, before=version)
+    merged = reduce(current.unionByName(updates))
+    merged.write.mode("overwrite").parquet(version_path(base, version))
+    return version

@@ -34,6 +34,10 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _canon(v):
     if v is None:
         return None
+    if isinstance(v, dict):
+        return tuple(_canon(x) for x in v.values())
+    if isinstance(v, (tuple, list)):
+        return tuple(_canon(x) for x in v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
