@@ -282,3 +282,41 @@ def stage_databases(spark: SparkSession, purpose: str) -> tuple[str, str, str]:
 
 def parquet_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_parquet_table(spark, tables_dir, name)
+
+
+# Reference SQL (DuckDB) for what the jobs publish; {as_of} is an ISO date.
+def _count_rows_sql(parts: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{label}' AS table_name, COUNT(*) AS row_count FROM ({sql}) t" for label, sql in parts.items()
+    )
+
+
+PROMOTE_TABLES_SQL = _count_rows_sql({n: f"SELECT * FROM {n}" for n in COPIED_TABLES})
+
+CLEAN_LAYER_JOB_SQL = _count_rows_sql(
+    {"customers": cleaning.CLEAN_CUSTOMERS_SQL, "shop_orders": cleaning.CLEAN_ORDERS_SQL}
+    | {n: f"SELECT * FROM {n}" for n in COPIED_TABLES}
+)
+
+SALES_TRENDS_JOB_SQL = _count_rows_sql(
+    {
+        "sales_trends_peak_sales_months": sales.PEAK_SALES_MONTHS_SQL,
+        "sales_trends_top_customers": sales.TOP_CUSTOMER_PRODUCTS_SQL,
+        "sales_trends_customer_purchase_trend": sales.CUSTOMER_PURCHASE_TREND_SQL,
+        "sales_trends_retention_rate_pct": sales.YEARLY_RETENTION_SQL,
+        "sales_trends_month_over_month_growth_pct": sales.PRODUCT_MOM_GROWTH_SQL,
+        "sales_trends_yoy_comparison": sales.TOP_CUSTOMER_YOY_SQL,
+    }
+)
+
+TOP_SPENDERS_ON_CLEAN_SQL = (
+    "WITH cc AS (" + cleaning.CLEAN_CUSTOMERS_SQL + "), co AS (" + cleaning.CLEAN_ORDERS_SQL + "), "
+    "spending AS (SELECT customer_id, CAST(SUM(total_amount) AS DOUBLE) AS total_spent, "
+    "COUNT(order_id) AS total_orders, MAX(order_date) AS last_purchase_date FROM co "
+    "WHERE order_date >= ((DATE '{as_of}' - 365)::TIMESTAMP AT TIME ZONE 'UTC') GROUP BY customer_id), "
+    "ranked AS (SELECT c.country, s.customer_id, c.first_name || ' ' || c.last_name AS full_name, c.email, "
+    "s.total_spent, s.total_orders, s.last_purchase_date, CAST(RANK() OVER (PARTITION BY c.country "
+    "ORDER BY s.total_spent DESC NULLS LAST) AS INTEGER) AS spending_rank "
+    "FROM spending s JOIN cc c ON s.customer_id = c.customer_id) "
+    "SELECT * FROM ranked WHERE spending_rank <= 10"
+)

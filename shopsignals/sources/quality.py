@@ -87,3 +87,11 @@ def quality_report(tables: Mapping[str, DataFrame], keys: Mapping[str, str] | No
     return report.withColumn(
         "passed", (F.col("record_count") > 0) & (F.col("null_keys") == 0)
     )
+
+
+# Reference SQL (DuckDB) for the quality report of the raw tables.
+QUALITY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS record_count, COUNT(*) - COUNT({k}) AS null_keys, "
+    f"COUNT(*) > 0 AND COUNT(*) - COUNT({k}) = 0 AS passed FROM {t}"
+    for t, k in QUALITY_KEYS.items()
+)
