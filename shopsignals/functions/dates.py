@@ -42,9 +42,10 @@ def utc_day(df: DataFrame, name: str) -> Column:
     if isinstance(kind, T.DateType):
         return col
     if isinstance(kind, T.TimestampType):
-        return F.date_from_unix_date(
-            F.floor(F.unix_micros(col) / F.lit(_MICROS_PER_DAY)).cast("int")
-        )
+        micros = F.unix_micros(col)
+        day = F.lit(_MICROS_PER_DAY)
+        whole_days = F.call_function("div", micros - F.pmod(micros, day), day)
+        return F.date_from_unix_date(whole_days.cast("int"))
     return F.to_date(col)
 
 

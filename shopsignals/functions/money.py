@@ -15,18 +15,12 @@ from pyspark.sql import functions as F
 def _idiv(num: Column, den: Column) -> Column:
     """Exact ``floor(num / den)`` of two non-negative integral values.
 
-    Decimal division keeps six fractional digits, so its floor can be off by
-    one next to an integer; the result is corrected with exact multiplications.
+    Decimal remainders are exact, so ``num - num % den`` is a multiple of
+    ``den`` and the division that follows has no fraction to round.
     """
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    q0 = F.floor(n / d).cast("decimal(38,0)")
-    return (
-        F.when(q0 * d > n, q0 - F.lit(1))
-        .when((q0 + F.lit(1)) * d <= n, q0 + F.lit(1))
-        .otherwise(q0)
-        .cast("decimal(38,0)")
-    )
+    return ((n - n % d) / d).cast("decimal(38,0)")
 
 
 def _cents(x: Column) -> Column:

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsignals.operators.orders import latest_orders
+from shopsignals.operators.orders import ORDER_COLUMNS, latest_orders
 from shopsignals.plans import jobs
 from shopsignals.plans.settings import report_date, scratch_folder
-from shopsignals.sources.snapshots import committed_versions, merge_snapshot, version_path
+from shopsignals.sources.snapshots import committed_versions, merge_snapshot, reduce_union, version_path
 from shopsignals.sources.tables import read_parquet_table, read_table, write_files, write_table
 
 
@@ -104,5 +104,5 @@ def orders_upsert_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the order feed into a stored latest-version table and read it back."""
     base = scratch_folder(spark, "orders-latest")
     feed = read_parquet_table(spark, tables_dir, "shop_orders")
-    merge_snapshot(spark, base, feed, latest_orders)
+    merge_snapshot(spark, base, feed.select(*ORDER_COLUMNS), reduce_union(latest_orders))
     return spark.read.parquet(version_path(base, committed_versions(spark, base)[-1]))

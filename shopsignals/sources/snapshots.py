@@ -57,21 +57,50 @@ def merge_snapshot(
     spark: SparkSession,
     base: str,
     updates: DataFrame,
-    reduce: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
     version: int | None = None,
+    schema: T.StructType | None = None,
 ) -> int:
     """Merge ``updates`` into the keyed table at ``base``; return the version written.
 
-    ``reduce`` turns the union of the current table and the updates into one
-    row per key; it must be idempotent and order-insensitive (a maximum, a
-    latest-by rule). With ``version`` given (a stream's batch id) the merge
-    reads the snapshot just below it, which makes replaying that batch a
-    no-op on the result.
+    ``combine(current, updates)`` returns the new table. With ``version``
+    given (a stream's batch id) the merge reads the snapshot just below it,
+    so replaying that batch after a restart rewrites the same content.
     """
     if version is None:
         existing = committed_versions(spark, base)
         version = (existing[-1] + 1) if existing else 0
-    current = read_snapshot(spark, base, updates.schema, before=version)
-    merged = reduce(current.unionByName(updates))
+    current = read_snapshot(spark, base, schema or updates.schema, before=version)
+    merged = combine(current, updates)
     merged.write.mode("overwrite").parquet(version_path(base, version))
     return version
+
+
+def read_latest(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
+    """The latest committed snapshot of the table at ``base``."""
+    return read_snapshot(spark, base, schema)
+
+
+def reduce_union(reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Combine by reducing the union of current rows and updates (for
+    associative, idempotent rules such as a maximum per key)."""
+    return lambda current, updates: reduce(current.unionByName(updates))
+
+
+def replace_by_key(keys: list[str], keep=None) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Combine where an update row replaces the stored row of its key.
+
+    ``keep`` optionally filters which updated rows are stored (e.g. only
+    rows over a threshold); a stored row whose key is updated is removed
+    either way. Keys compare NULL-safely.
+    """
+    def combine(current: DataFrame, updates: DataFrame) -> DataFrame:
+        cond = None
+        for k in keys:
+            c = current[k].eqNullSafe(updates[k])
+            cond = c if cond is None else cond & c
+        untouched = current.join(updates.select(*keys), cond, "left_anti")
+        fresh = updates if keep is None else updates.where(keep)
+        return untouched.unionByName(fresh)
+
+    return combine
