@@ -16,6 +16,7 @@ from shopsignals.operators import (
     engagement,
     fraud,
     fraud_rings,
+    models,
     orders,
     profile,
     sales,
@@ -23,7 +24,7 @@ from shopsignals.operators import (
     spending,
 )
 from shopsignals.plans.settings import report_date
-from shopsignals.sources.quality import quality_report
+from shopsignals.sources.quality import QUALITY_KEYS, quality_report
 from shopsignals.sources.tables import load_folder_tables, read_parquet_table
 
 
@@ -284,8 +285,6 @@ def cleaning_rejects_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality gate result of every raw table."""
-    from shopsignals.sources.quality import QUALITY_KEYS
-
     return quality_report(load_folder_tables(spark, tables_dir, QUALITY_KEYS))
 
 
@@ -333,3 +332,27 @@ def customer_profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "order_items"), _t(spark, tables_dir, "products"),
         _t(spark, tables_dir, "loginhistory"), report_date(spark),
     )
+
+
+# Models -----------------------------------------------------------------
+
+def churn_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn probability for every buying customer."""
+    return models.churn_model(_t(spark, tables_dir, "shop_orders"), report_date(spark))
+
+
+def rfm_clusters_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers clustered by recency, frequency and monetary value."""
+    return models.rfm_clusters(_t(spark, tables_dir, "shop_orders"), report_date(spark))
+
+
+def fraud_anomaly_scores_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unsupervised anomaly scores of recent logins and orders."""
+    return models.fraud_anomaly_scores(
+        _t(spark, tables_dir, "shop_orders"), _t(spark, tables_dir, "loginhistory"), report_date(spark)
+    )
+
+
+def product_demand_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's quantity forecast per product."""
+    return models.product_demand_forecast(_fact(spark, tables_dir), report_date(spark))
