@@ -248,6 +248,11 @@ def top_customer_yoy_calendar_report(spark: SparkSession, tables_dir: str) -> Da
     return sales.top_customer_yoy(_fact(spark, tables_dir), _t(spark, tables_dir, "products"), calendar=True)
 
 
+def customer_lifetime_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lifetime spend and orders per customer over current and archived sales."""
+    return sales.customer_lifetime_value(_fact(spark, tables_dir))
+
+
 def customer_segments_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer segments from current sales lines."""
     return sales.customer_segments(_lines(spark, tables_dir))

@@ -20,8 +20,9 @@ def test_churn_model_holdout_auc(spark, sf001):
     o = spark.read.parquet(f"{sf001}/shop_orders.parquet")
     train = models.training_set(o, AS_OF)
     model = models.fit_churn_model(train.where(F.pmod("customer_id", 5) != 0))
-    held = model.transform(models.holdout(train))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held)
+    held_out = models.holdout(train)
+    held = models.churn_probability(model, held_out).join(held_out.select("customer_id", "label"), "customer_id")
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="churn_probability").evaluate(held)
     assert auc >= 0.70
     scored = models.churn_model(o, AS_OF)
     buyers = o.where(F.col("customer_id").isNotNull() & (F.col("order_date") < F.lit("2026-12-31").cast("timestamp")))

@@ -54,6 +54,7 @@ CASES = {
     "top_customer_yoy": (reports.top_customer_yoy_report, sales.TOP_CUSTOMER_YOY_SQL),
     "top_customer_yoy_calendar": (reports.top_customer_yoy_calendar_report, sales.TOP_CUSTOMER_YOY_CALENDAR_SQL),
     "customer_segments": (reports.customer_segments_report, sales.CUSTOMER_SEGMENTS_SQL),
+    "customer_lifetime_value": (reports.customer_lifetime_value_report, sales.CUSTOMER_LIFETIME_VALUE_SQL),
     "country_monthly_revenue": (reports.country_monthly_revenue_report, sales.COUNTRY_MONTHLY_REVENUE_SQL),
     "clean_customers": (reports.clean_customers_report, cleaning.CLEAN_CUSTOMERS_SQL),
     "clean_customers_strict": (reports.clean_customers_strict_report, cleaning.CLEAN_CUSTOMERS_STRICT_SQL),
