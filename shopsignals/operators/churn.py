@@ -18,47 +18,36 @@ def order_gaps(orders: DataFrame) -> DataFrame:
 
     A single hot customer must not land in one task, so the ordering is
     split in two levels: rows are ordered within (customer, UTC day) buckets,
-    and the first row of each bucket takes the latest date of the customer's
-    previous non-empty day, found with a window over the small per-day
-    summary. Every level is spread over many tasks.
+    and the first row of each bucket takes the latest time of the customer's
+    previous active day, found with a window over the small per-day summary.
+    The bucket key is spelled as NULL-safe columns shared by the join and
+    the row window, so the order rows are shuffled once: the join's
+    partitioning already satisfies the window.
     """
-    rows = orders.select("customer_id", "order_id", "order_date").withColumn(
-        "_day", utc_day(orders, "order_date")
-    )
-    in_day = Window.partitionBy("customer_id", "_day").orderBy(
-        F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first()
-    )
-    rows = rows.withColumn("_prev_in_day", F.lag("order_date").over(in_day)).withColumn(
-        "_first_in_day", F.row_number().over(in_day) == 1
+    day = utc_day(orders, "order_date")
+    keyed = orders.select("customer_id", "order_id", "order_date", day.alias("_day")).select(
+        "*",
+        F.coalesce(F.col("customer_id"), F.lit(0).cast("long")).alias("_kc"),
+        F.col("customer_id").isNull().alias("_kcn"),
+        F.coalesce(F.col("_day"), F.lit(dt.date(1970, 1, 1))).alias("_kd"),
+        F.col("_day").isNull().alias("_kdn"),
     )
+    bucket = ["_kc", "_kcn", "_kd", "_kdn"]
+    previous_day = Window.partitionBy("_kc", "_kcn").orderBy(F.col("_kdn").desc(), F.col("_kd").asc())
     by_day = (
-        rows.groupBy("customer_id", "_day")
+        keyed.groupBy(*bucket)
         .agg(F.max("order_date").alias("_day_last"))
-        .withColumn(
-            "_prev_day_last",
-            F.lag("_day_last").over(
-                Window.partitionBy("customer_id").orderBy(F.col("_day").asc_nulls_first())
-            ),
-        )
-        .select(
-            F.col("customer_id").alias("_cid"),
-            F.col("_day").alias("_bday"),
-            "_prev_day_last",
-        )
+        .withColumn("_prev_day_last", F.lag("_day_last").over(previous_day))
+        .drop("_day_last")
     )
-    joined = rows.join(
-        by_day,
-        rows["customer_id"].eqNullSafe(by_day["_cid"]) & rows["_day"].eqNullSafe(by_day["_bday"]),
-        "inner",
+    in_day = Window.partitionBy(*bucket).orderBy(
+        F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first()
     )
-    return joined.select(
-        "customer_id",
-        "order_id",
-        "order_date",
-        F.when(F.col("_first_in_day"), F.col("_prev_day_last"))
-        .otherwise(F.col("_prev_in_day"))
-        .alias("prev_order_date"),
+    joined = keyed.join(by_day, bucket, "inner")
+    prev = F.when(F.row_number().over(in_day) == 1, F.col("_prev_day_last")).otherwise(
+        F.lag("order_date").over(in_day)
     )
+    return joined.select("customer_id", "order_id", "order_date", prev.alias("prev_order_date"))
 
 
 def purchase_cadence(orders: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
