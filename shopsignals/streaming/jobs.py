@@ -22,7 +22,7 @@ from shopsignals.operators.cleaning import CLEAN_ORDER_COLUMNS
 from shopsignals.operators.engagement import flatten_interactions
 from shopsignals.operators.orders import ORDER_COLUMNS, latest_orders
 from shopsignals.plans.settings import shared_root
-from shopsignals.sources.snapshots import merge_snapshot, read_latest, reduce_union, replace_by_key
+from shopsignals.sources.snapshots import merge_snapshot, read_latest, reduce_union, replace_by_key, version_path
 from shopsignals.streaming.feeds import CAMPAIGNS_FEED, LOGINS_FEED, ORDERS_FEED, TICKETS_FEED, read_feed
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -385,6 +385,36 @@ FRAUD_WINDOWS_SCHEMA = T.StructType(
 )
 
 
+DAILY_ACTIVITY_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("attempts", T.LongType()),
+        T.StructField("ips", T.ArrayType(T.StringType())),
+        T.StructField("orders", T.LongType()),
+        T.StructField("spent", T.DoubleType()),
+    ]
+)
+
+
+def _fraud_windows(daily: DataFrame, changed: DataFrame, days: int) -> DataFrame:
+    """Windows ending on the days ``changed`` rows can influence, rebuilt
+    from the full daily activity of the customers involved."""
+    ends = changed.select(
+        "customer_id", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days))).alias("window_end")
+    ).distinct()
+    history = daily.join(changed.select("customer_id").distinct(), "customer_id", "left_semi")
+    spread = history.select(
+        "*", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days))).alias("window_end")
+    ).join(ends, ["customer_id", "window_end"], "left_semi")
+    return spread.groupBy("customer_id", "window_end").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("ips")))).cast("long").alias("unique_ips"),
+        F.sum("attempts").cast("long").alias("total_attempts"),
+        F.sum("orders").cast("long").alias("order_count"),
+        F.sum("spent").alias("total_spent"),
+    )
+
+
 def start_fraud_suspects(
     spark: SparkSession,
     orders_feed: str,
@@ -400,16 +430,20 @@ def start_fraud_suspects(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Flag customers whose logins and orders both cross the fraud limits in
-    a trailing window ending on each day.
-
-    Both feeds are merged into one stream of events, so one windowed
-    aggregation keeps the login and order figures of a customer together;
-    the window covers ``days + 1`` calendar days, as a batch report run on
-    its end day with a ``days``-day look-back.
+    a trailing window ending on each day (``days + 1`` calendar days, as a
+    batch report run on its end day with a ``days``-day look-back).
+
+    Both feeds are merged into one event stream aggregated per (customer,
+    UTC day) in the state store: logins, the set of addresses, orders and
+    spend. Each micro-batch upserts the changed days into a daily activity
+    table and rebuilds only the windows those days touch, from the daily
+    rows of the customers involved, so state grows with active customer-days
+    rather than with customer-days times the window length.
     """
-    orders = read_feed(spark, orders_feed, ORDERS_FEED, max_files_per_trigger).select(
+    orders = read_feed(spark, orders_feed, ORDERS_FEED, max_files_per_trigger)
+    orders = orders.select(
         "customer_id",
-        F.col("order_date").alias("event_ts"),
+        utc_day(orders, "order_date").alias("day"),
         "order_id",
         "total_amount",
         F.lit(None).cast("string").alias("ip_address"),
@@ -417,39 +451,42 @@ def start_fraud_suspects(
     )
     logins = read_feed(spark, logins_feed, LOGINS_FEED, max_files_per_trigger).select(
         "customer_id",
-        F.timestamp_seconds(F.unix_date("login_date").cast("long") * F.lit(86400)).alias("event_ts"),
+        F.col("login_date").alias("day"),
         F.lit(None).cast("long").alias("order_id"),
         F.lit(None).cast("double").alias("total_amount"),
         "ip_address",
         F.lit(1).alias("is_login"),
     )
-    events = orders.unionByName(logins).where(F.col("customer_id").isNotNull())
-    windows = (
-        events.groupBy("customer_id", F.window("event_ts", f"{days + 1} days", "1 day").alias("_w"))
+    daily = (
+        orders.unionByName(logins)
+        .where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
+        .groupBy("customer_id", "day")
         .agg(
-            F.size(F.collect_set("ip_address")).cast("long").alias("unique_ips"),
-            F.sum("is_login").cast("long").alias("total_attempts"),
-            F.count("order_id").alias("order_count"),
-            F.sum("total_amount").alias("total_spent"),
-        )
-        .select(
-            "customer_id",
-            _window_end_day(F.col("_w")).alias("window_end"),
-            "unique_ips",
-            "total_attempts",
-            "order_count",
-            "total_spent",
+            F.sum("is_login").cast("long").alias("attempts"),
+            F.collect_set("ip_address").alias("ips"),
+            F.count("order_id").alias("orders"),
+            F.sum("total_amount").alias("spent"),
         )
     )
+    daily_base, flags_base = f"{table_base.rstrip('/')}/daily", f"{table_base.rstrip('/')}/flags"
     keep = ((F.col("unique_ips") > max_ips) | (F.col("total_attempts") > max_attempts)) & (
         (F.col("total_spent") > max_spent) | (F.col("order_count") > max_orders)
     )
-    sink = _upsert_sink(table_base, replace_by_key(["customer_id", "window_end"], keep), FRAUD_WINDOWS_SCHEMA)
-    return _start(windows.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        session = changed.sparkSession
+        version = merge_snapshot(session, daily_base, changed, replace_by_key(["customer_id", "day"]),
+                                 version=batch_id, schema=DAILY_ACTIVITY_SCHEMA)
+        current = session.read.schema(DAILY_ACTIVITY_SCHEMA).parquet(version_path(daily_base, version))
+        windows = _fraud_windows(current, changed, days)
+        merge_snapshot(session, flags_base, windows, replace_by_key(["customer_id", "window_end"], keep),
+                       version=batch_id, schema=FRAUD_WINDOWS_SCHEMA)
+
+    return _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 def read_fraud_suspects(spark: SparkSession, table_base: str) -> DataFrame:
-    return read_latest(spark, table_base, FRAUD_WINDOWS_SCHEMA)
+    return read_latest(spark, f"{table_base.rstrip('/')}/flags", FRAUD_WINDOWS_SCHEMA)
 
 
 # Reference SQL (DuckDB) for the final results of the streams above.
