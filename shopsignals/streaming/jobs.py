@@ -331,11 +331,14 @@ SPEND_WINDOWS_SCHEMA = T.StructType(
 )
 
 
-def _window_end_day(window: Column) -> Column:
-    end = F.unix_micros(window.getField("end"))
-    return F.date_from_unix_date(
-        F.call_function("div", end - F.pmod(end, F.lit(_MICROS_PER_DAY)), F.lit(_MICROS_PER_DAY)).cast("int") - 1
-    )
+SPEND_DAILY_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("spent", T.DoubleType()),
+    ]
+)
 
 
 def start_high_spend_windows(
@@ -352,23 +355,39 @@ def start_high_spend_windows(
     """Sliding ``days``-day spend and order counts per customer, one window
     per end day, keeping windows over either limit.
 
-    Amounts can be negative, so a window can fall back under the limit; an
-    updated window therefore always replaces its stored row and is kept
-    only while it is over a limit.
+    The state store keeps one row per (customer, UTC day); each micro-batch
+    upserts the changed days into a daily table and rebuilds only the
+    windows they touch. Amounts can be negative, so a window can fall back
+    under the limits; a rebuilt window always replaces its stored row and is
+    kept only while it is over a limit. No row is dropped for lateness.
     """
-    orders = read_feed(spark, feed, ORDERS_FEED, max_files_per_trigger).where(F.col("customer_id").isNotNull())
-    windows = (
-        orders.groupBy("customer_id", F.window("order_date", f"{days} days", "1 day").alias("_w"))
-        .agg(F.count("order_id").alias("order_count"), F.sum("total_amount").alias("total_spent"))
-        .select("customer_id", _window_end_day(F.col("_w")).alias("window_end"), "order_count", "total_spent")
+    orders = read_feed(spark, feed, ORDERS_FEED, max_files_per_trigger)
+    daily = (
+        orders.select("customer_id", utc_day(orders, "order_date").alias("day"), "order_id", "total_amount")
+        .where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
+        .groupBy("customer_id", "day")
+        .agg(F.count("order_id").alias("orders"), F.sum("total_amount").alias("spent"))
     )
+    daily_base, windows_base = f"{table_base.rstrip('/')}/daily", f"{table_base.rstrip('/')}/windows"
     keep = (F.col("total_spent") > max_spent) | (F.col("order_count") > max_orders)
-    sink = _upsert_sink(table_base, replace_by_key(["customer_id", "window_end"], keep), SPEND_WINDOWS_SCHEMA)
-    return _start(windows.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        session = changed.sparkSession
+        version = merge_snapshot(session, daily_base, changed, replace_by_key(["customer_id", "day"]),
+                                 version=batch_id, schema=SPEND_DAILY_SCHEMA)
+        current = session.read.schema(SPEND_DAILY_SCHEMA).parquet(version_path(daily_base, version))
+        windows = rebuild_windows(current, changed, days, [
+            F.sum("orders").cast("long").alias("order_count"),
+            F.sum("spent").alias("total_spent"),
+        ])
+        merge_snapshot(session, windows_base, windows, replace_by_key(["customer_id", "window_end"], keep),
+                       version=batch_id, schema=SPEND_WINDOWS_SCHEMA)
+
+    return _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 def read_high_spend_windows(spark: SparkSession, table_base: str) -> DataFrame:
-    return read_latest(spark, table_base, SPEND_WINDOWS_SCHEMA)
+    return read_latest(spark, f"{table_base.rstrip('/')}/windows", SPEND_WINDOWS_SCHEMA)
 
 
 # Fraud suspects over both feeds -------------------------------------------------------------
@@ -397,22 +416,19 @@ DAILY_ACTIVITY_SCHEMA = T.StructType(
 )
 
 
-def _fraud_windows(daily: DataFrame, changed: DataFrame, days: int) -> DataFrame:
-    """Windows ending on the days ``changed`` rows can influence, rebuilt
-    from the full daily activity of the customers involved."""
-    ends = changed.select(
-        "customer_id", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days))).alias("window_end")
-    ).distinct()
+def rebuild_windows(daily: DataFrame, changed: DataFrame, span: int, aggregates: list) -> DataFrame:
+    """Trailing windows of ``span`` days ending on the days that ``changed``
+    (customer, day) rows can influence, rebuilt from the full daily rows of
+    the customers involved. Each daily row is spread over the ``span``
+    windows that contain it, so even a very active customer costs ``span``
+    rows per active day."""
+    def spread(df: DataFrame) -> DataFrame:
+        return df.select("*", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), span - 1))).alias("window_end"))
+
+    ends = spread(changed.select("customer_id", "day")).select("customer_id", "window_end").distinct()
     history = daily.join(changed.select("customer_id").distinct(), "customer_id", "left_semi")
-    spread = history.select(
-        "*", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days))).alias("window_end")
-    ).join(ends, ["customer_id", "window_end"], "left_semi")
-    return spread.groupBy("customer_id", "window_end").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("ips")))).cast("long").alias("unique_ips"),
-        F.sum("attempts").cast("long").alias("total_attempts"),
-        F.sum("orders").cast("long").alias("order_count"),
-        F.sum("spent").alias("total_spent"),
-    )
+    touched = spread(history).join(ends, ["customer_id", "window_end"], "left_semi")
+    return touched.groupBy("customer_id", "window_end").agg(*aggregates)
 
 
 def start_fraud_suspects(
@@ -478,7 +494,12 @@ def start_fraud_suspects(
         version = merge_snapshot(session, daily_base, changed, replace_by_key(["customer_id", "day"]),
                                  version=batch_id, schema=DAILY_ACTIVITY_SCHEMA)
         current = session.read.schema(DAILY_ACTIVITY_SCHEMA).parquet(version_path(daily_base, version))
-        windows = _fraud_windows(current, changed, days)
+        windows = rebuild_windows(current, changed, days + 1, [
+            F.size(F.array_distinct(F.flatten(F.collect_list("ips")))).cast("long").alias("unique_ips"),
+            F.sum("attempts").cast("long").alias("total_attempts"),
+            F.sum("orders").cast("long").alias("order_count"),
+            F.sum("spent").alias("total_spent"),
+        ])
         merge_snapshot(session, flags_base, windows, replace_by_key(["customer_id", "window_end"], keep),
                        version=batch_id, schema=FRAUD_WINDOWS_SCHEMA)
 
