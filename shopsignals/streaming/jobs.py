@@ -418,15 +418,18 @@ DAILY_ACTIVITY_SCHEMA = T.StructType(
 
 def rebuild_windows(daily: DataFrame, changed: DataFrame, span: int, aggregates: list) -> DataFrame:
     """Trailing windows of ``span`` days ending on the days that ``changed``
-    (customer, day) rows can influence, rebuilt from the full daily rows of
-    the customers involved. Each daily row is spread over the ``span``
-    windows that contain it, so even a very active customer costs ``span``
-    rows per active day."""
+    (customer, day) rows can influence, rebuilt from the daily rows of the
+    customers involved that fall within ``span`` days of their changed
+    days. Each daily row is spread over the ``span`` windows that contain
+    it, so even a very active customer costs ``span`` rows per active day."""
     def spread(df: DataFrame) -> DataFrame:
         return df.select("*", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), span - 1))).alias("window_end"))
 
     ends = spread(changed.select("customer_id", "day")).select("customer_id", "window_end").distinct()
-    history = daily.join(changed.select("customer_id").distinct(), "customer_id", "left_semi")
+    bounds = changed.groupBy("customer_id").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
+    history = daily.join(bounds, "customer_id").where(
+        (F.col("day") >= F.date_sub(F.col("_lo"), span - 1)) & (F.col("day") <= F.date_add(F.col("_hi"), span - 1))
+    ).drop("_lo", "_hi")
     touched = spread(history).join(ends, ["customer_id", "window_end"], "left_semi")
     return touched.groupBy("customer_id", "window_end").agg(*aggregates)
 
