@@ -140,14 +140,14 @@ def fraud_job(spark, input_db, output_db, target_path, job_name="fraud", as_of=N
 def top_spenders_job(spark, input_db, output_db, target_path, job_name="top_spenders", as_of=None) -> DataFrame:
     """Publish each country's top ten spenders of the last year.
 
-    Works on the raw or the clean layer; clean amounts (decimal) are
-    reported as double.
+    Works on the raw or the clean layer; clean amounts (decimal) are summed
+    exactly, ranked, and reported as double.
     """
     day = as_of_date(as_of)
 
     def build(t):
-        orders = t["shop_orders"].withColumn("total_amount", F.col("total_amount").cast("double"))
-        return spending.top_spenders(orders, t["customers"], day)
+        report = spending.top_spenders(t["shop_orders"], t["customers"], day)
+        return report.withColumn("total_spent", F.col("total_spent").cast("double"))
 
     return _single_report_job(
         spark, input_db, output_db, target_path, job_name, ["customers", "shop_orders"], build
