@@ -169,12 +169,15 @@ def engagement_job(spark, input_db, output_db, target_path, job_name="engagement
     )
 
 
-def sales_trends_job(spark, input_db, output_db, target_path, job_name="sales_trends") -> DataFrame:
+def sales_trends_job(spark, input_db, output_db, target_path, job_name="sales_trends",
+                     with_segments: bool = False) -> DataFrame:
     """Build the sales fact once and publish six trend reports.
 
     The combined fact is written once to the shared checkpoint folder and
     every report scans that copy, so joins run once, each report reads only
     the columns it needs, and a lost executor never forces the joins again.
+    With ``with_segments`` the customer segments of current sales are also
+    published, as ``<job_name>_customer_segmented``.
     """
     published: dict[str, str] = {}
 
@@ -194,6 +197,8 @@ def sales_trends_job(spark, input_db, output_db, target_path, job_name="sales_tr
             "month_over_month_growth_pct": sales.product_mom_growth(fact, products),
             "yoy_comparison": sales.top_customer_yoy(fact, products),
         }
+        if with_segments:
+            reports["customer_segmented"] = sales.customer_segments(lines)
         total = 0
         for name, report in reports.items():
             table = f"{job_name}_{name}"

@@ -85,6 +85,9 @@ def test_sales_trends_job_counts(spark, sf0001, warehouse):
     assert counts["trends_peak_sales_months"] == reports.peak_sales_months_report(spark, sf0001).count()
     assert counts["trends_yoy_comparison"] == reports.top_customer_yoy_report(spark, sf0001).count()
     assert len(counts) == 6
+    with_segments = jobs.sales_trends_job(spark, raw, out, target, "trends2", with_segments=True)
+    segs = {r.table_name: r.row_count for r in with_segments.collect()}
+    assert segs["trends2_customer_segmented"] == reports.customer_segments_report(spark, sf0001).count()
 
 
 def test_write_table_append_overwrite_and_drop(spark, sf0001, warehouse, tmp_path):
