@@ -97,8 +97,3 @@ def trailing_start(as_of: dt.date, days: int) -> dt.date:
 def year_month(df: DataFrame, name: str) -> Column:
     """``yyyy-MM`` text of the UTC date of column ``name``."""
     return F.date_format(utc_day(df, name), "yyyy-MM")
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    """Whole calendar days from ``earlier`` to ``later`` (DATE columns)."""
-    return F.datediff(later, earlier)

@@ -22,7 +22,7 @@ from shopsignals.operators import churn, cleaning, engagement, fraud, sales, spe
 from shopsignals.plans.settings import scratch_folder
 from shopsignals.sources.audit import append_audit
 from shopsignals.sources.quality import require_columns
-from shopsignals.sources.tables import read_parquet_table, read_table, register_external_table, write_table
+from shopsignals.sources.tables import read_table, register_external_table, write_table
 
 # Columns each job needs from its inputs.
 REQUIRED_COLUMNS = {
@@ -285,10 +285,6 @@ def stage_databases(spark: SparkSession, purpose: str) -> tuple[str, str, str]:
     return raw_db, out_db, folder
 
 
-def parquet_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_parquet_table(spark, tables_dir, name)
-
-
 # Reference SQL (DuckDB) for what the jobs publish; {as_of} is an ISO date.
 def _count_rows_sql(parts: dict[str, str]) -> str:
     return " UNION ALL ".join(

@@ -7,7 +7,6 @@ when it is unset, reports close the books on ``DEFAULT_AS_OF``.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 import uuid
 
@@ -48,9 +47,3 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent of a plain local path (no-op for URIs)."""
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path.rstrip("/")) or ".", exist_ok=True)
