@@ -22,6 +22,7 @@ from shopsignals.operators import (
     sales,
     sketches,
     spending,
+    usage,
 )
 from shopsignals.plans.settings import report_date
 from shopsignals.sources.quality import QUALITY_KEYS, quality_report
@@ -263,6 +264,11 @@ def country_monthly_revenue_report(spark: SparkSession, tables_dir: str) -> Data
     return sales.country_monthly_revenue(_lines(spark, tables_dir), _t(spark, tables_dir, "customers"))
 
 
+def feature_usage_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly usage of each product feature."""
+    return usage.feature_usage_monthly(_t(spark, tables_dir, "usage_history"))
+
+
 # Cleaning ---------------------------------------------------------------
 
 def clean_customers_report(spark: SparkSession, tables_dir: str) -> DataFrame:
