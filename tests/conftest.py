@@ -28,6 +28,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="shopsignals-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
