@@ -44,3 +44,16 @@ def test_top_spenders_limits_before_shuffle(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(reports.customer_spending_report(spark, sf001))
     assert "ReadSchema: struct<order_id:bigint,customer_id:bigint,order_date:timestamp,total_amount:double>" in plan
+
+
+GLOBAL_TOTALS = {"approx_top_products_report", "raw_quality_report"}
+
+
+@pytest.mark.parametrize("name", sorted(set(RUNNERS) - SKIP))
+def test_no_unpartitioned_window_or_single_partition(spark, sf001, name):
+    import re
+
+    plan = _plan(getattr(reports, name)(spark, sf001))
+    assert not re.search(r"Window \[[^\]]*\], \[\], ", plan), f"{name} has a window without partitioning"
+    if name not in GLOBAL_TOTALS:
+        assert "SinglePartition" not in plan, f"{name} moves data to one partition"
