@@ -215,18 +215,20 @@ def _clean_path(target_path: str, job_name: str, name: str) -> str:
     return _join(target_path, job_name, folder)
 
 
-def promote_tables(spark, tables: dict[str, DataFrame], target_path: str, output_db: str,
-                   names: list[str] = COPIED_TABLES) -> DataFrame:
-    """Copy tables unchanged (bag, schema, nesting) into the clean layer.
+def promote_tables(spark: SparkSession, names: list[str], src_db: str, dst_db: str, path: str) -> DataFrame:
+    """Copy catalog tables unchanged (bag, schema, nesting) into the clean layer.
 
-    Each is written once to ``<target_path>/<name>_clean`` (``product_clean``
-    for products) and registered under its own name. Returns table_name and
-    the row count read back.
+    Each of ``names`` is read from ``src_db``, written once to
+    ``<path>/<name>_clean`` (``product_clean`` for products) and registered
+    in ``dst_db`` under its own name. Returns table_name and the row count
+    read back.
     """
+    if src_db.lower() == dst_db.lower():
+        raise ValueError("tables must be promoted to a different database than they are read from")
     for name in names:
         folder = "product_clean" if name == "products" else f"{name}_clean"
-        write_table(tables[name], _join(target_path, folder), output_db, name)
-    return _published_counts(spark, output_db, {n: n for n in names})
+        write_table(read_table(spark, src_db, name), _join(path, folder), dst_db, name)
+    return _published_counts(spark, dst_db, {n: n for n in names})
 
 
 def clean_layer_job(spark, input_db, output_db, target_path, job_name="clean_layer", as_of=None,

@@ -63,9 +63,9 @@ def clean_layer_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def promote_tables_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the seven tables that need no cleaning into a clean layer."""
-    _, out, target = jobs.stage_databases(spark, "promote-tables")
-    tables = {n: read_parquet_table(spark, tables_dir, n) for n in jobs.COPIED_TABLES}
-    return jobs.promote_tables(spark, tables, target, out)
+    raw, out, target = jobs.stage_databases(spark, "promote-tables")
+    jobs.register_raw_layer(spark, tables_dir, raw, jobs.COPIED_TABLES)
+    return jobs.promote_tables(spark, jobs.COPIED_TABLES, raw, out, target)
 
 
 def clean_then_top_spenders_run(spark: SparkSession, tables_dir: str) -> DataFrame:

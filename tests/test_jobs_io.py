@@ -90,6 +90,17 @@ def test_sales_trends_job_counts(spark, sf0001, warehouse):
     assert segs["trends2_customer_segmented"] == reports.customer_segments_report(spark, sf0001).count()
 
 
+def test_promote_tables_copies_bags(spark, sf0001, warehouse):
+    raw, out, target = warehouse
+    names = ["products", "customersupport"]
+    jobs.register_raw_layer(spark, sf0001, raw, names)
+    counts = {r.table_name: r.row_count for r in jobs.promote_tables(spark, names, raw, out, target).collect()}
+    assert counts == {n: spark.read.parquet(f"{sf0001}/{n}.parquet").count() for n in names}
+    assert os.path.isdir(os.path.join(target, "product_clean"))
+    src = spark.read.parquet(f"{sf0001}/customersupport.parquet")
+    assert read_table(spark, out, "customersupport").exceptAll(src).count() == 0
+
+
 def test_write_table_append_overwrite_and_drop(spark, sf0001, warehouse, tmp_path):
     _, out, _ = warehouse
     items = spark.read.parquet(f"{sf0001}/order_items.parquet")

@@ -256,3 +256,65 @@ def test_segments(spark):
     )
     got = {r.customer_id: r.customer_segment for r in sales.customer_segments(lines).collect()}
     assert got == {1: "High-Value Customer", 2: "Regular Customer", 3: "Regular Customer", 4: "Occasional Buyer"}
+
+
+def test_churn_scenario_dates(spark):
+    orders = spark.createDataFrame(
+        [("cust1", "o1", "2024-01-01"), ("cust1", "o2", "2024-02-01"), ("cust1", "o3", "2024-03-01"),
+         ("cust2", "o4", "2024-01-01")],
+        "customer_id string, order_id string, order_date string",
+    ).withColumn("order_date", F.to_date("order_date"))
+    assert [r.customer_id for r in churn.churn_risk(orders, as_of="2024-06-01").collect()] == ["cust1"]
+
+
+def test_fraud_scenario_dataframe_variant(spark):
+    as_of = dt.date(2026, 6, 10)
+    when = dt.date(2026, 6, 5)
+    orders = spark.createDataFrame(
+        [("cust10", "o1", ts(2026, 6, 5), 6000.0), ("cust20", "o2", ts(2026, 6, 5), 100.0)],
+        "customer_id string, order_id string, order_date timestamp, total_amount double",
+    )
+    logins = spark.createDataFrame(
+        [("cust10", when, f"203.0.113.{i}") for i in range(4)],
+        "customer_id string, login_date date, ip_address string",
+    )
+    assert [r.customer_id for r in fraud.fraud_suspects(orders, logins, as_of).collect()] == ["cust10"]
+
+
+def test_unknown_products_current_versus_archive(spark):
+    orders = spark.createDataFrame([(1, 10, ts(2024, 5, 1))], "order_id long, customer_id long, order_date timestamp")
+    items = spark.createDataFrame(
+        [(1, 100, 2, Decimal("1.50")), (1, 999, 1, Decimal("9.00"))],
+        "order_id long, product_id long, quantity int, unit_price decimal(10,2)",
+    )
+    products = spark.createDataFrame([(100, "Pen", "office")], "product_id long, name string, category string")
+    history = spark.createDataFrame(
+        [(1, 10, dt.date(2024, 5, 1), 100, 2, 1.5, 3.0, 2024, 5), (2, 10, dt.date(2023, 1, 1), 999, 1, 9.0, 9.0, 2023, 1)],
+        "order_id long, customer_id long, order_date date, product_id long, quantity int, unit_price double, "
+        "sales_amount double, order_year int, order_month int",
+    )
+    lines = sales.sales_lines(orders, items, products)
+    assert [(r.product_id, r.sales_amount) for r in lines.collect()] == [(100, Decimal("3.00"))]
+    combined = sales.sales_history(lines, sales.conform_history(history))
+    got = sorted((r.order_id, r.product_id) for r in combined.collect())
+    assert got == [(1, 100), (1, 100), (2, 999)]
+
+
+def test_matching_keeps_only_united_countries(spark):
+    from shopsignals.operators import spending
+
+    orders = spark.createDataFrame(
+        [(i, i, ts(2026, 12, 1), 10.0 * i) for i in (1, 2, 3, 4)],
+        "order_id long, customer_id long, order_date timestamp, total_amount double",
+    )
+    c = _customers(spark, [
+        (1, "A", "B", "a@host.test", "1", "1", "X", None, 1, "United States", ts(2024, 1, 1)),
+        (2, "C", "D", "c@host.test", "1", "1", "X", None, 1, "Canada", ts(2024, 1, 1)),
+        (3, "E", "F", "e@host.test", "1", "1", "X", None, 1, "united states", ts(2024, 1, 1)),
+        (4, "G", "H", "g@host.test", "1", "1", "X", None, 1, "United Kingdom", ts(2024, 1, 1)),
+    ])
+    everyone = {r.country for r in spending.top_spenders(orders, c, "2026-12-31").collect()}
+    assert everyone == {"United States", "Canada", "united states", "United Kingdom"}
+    matching = spending.top_spenders_matching(orders, c, as_of="2026-12-31").collect()
+    assert sorted(r.country for r in matching) == ["United Kingdom", "United States"]
+    assert "full_name" not in matching[0].asDict() and matching[0].zip_code == 1
