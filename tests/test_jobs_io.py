@@ -44,6 +44,17 @@ def test_churn_job_publishes_reruns_and_audits(spark, sf0001, warehouse):
     assert all(r.start_time <= r.end_time <= r.log_ts for r in audit)
 
 
+def test_command_line_runs_a_job(spark, sf0001, warehouse):
+    from shopsignals.plans import cli
+
+    raw, out, target = warehouse
+    jobs.register_raw_layer(spark, sf0001, raw, ["shop_orders", "loginhistory"])
+    published = cli.run(spark, ["fraud_job", "--input-db", raw, "--output-db", out,
+                                "--target-path", target, "--as-of", AS_OF])
+    assert published.columns == ["customer_id"]
+    assert os.path.isdir(os.path.join(target, "fraud"))
+
+
 def test_clean_layer_rejects_same_database(spark, sf0001, warehouse):
     raw, _, target = warehouse
     jobs.register_raw_layer(spark, sf0001, raw)
