@@ -1,6 +1,6 @@
 """Command-line entry for the batch jobs, for use with ``spark-submit``.
 
-    spark-submit --py-files shopsignals.zip -m shopsignals.plans.cli churn_job \\
+    spark-submit --py-files shopsignals.zip shopsignals/plans/cli.py churn_job \\
         --input-db raw --output-db reports --target-path s3a://bucket/shop --as-of 2026-12-31
 
 The session comes from ``spark-submit`` (master, resources, checkpoint
