@@ -430,7 +430,9 @@ def rebuild_windows(daily: DataFrame, changed: DataFrame, span: int, aggregates:
     history = daily.join(bounds, "customer_id").where(
         (F.col("day") >= F.date_sub(F.col("_lo"), span - 1)) & (F.col("day") <= F.date_add(F.col("_hi"), span - 1))
     ).drop("_lo", "_hi")
-    touched = spread(history).join(ends, ["customer_id", "window_end"], "left_semi")
+    # ``ends`` comes out of an explode, whose size Spark's estimate does not
+    # multiply; a sort-merge join keeps it from being broadcast unchecked.
+    touched = spread(history).join(ends.hint("merge"), ["customer_id", "window_end"], "left_semi")
     return touched.groupBy("customer_id", "window_end").agg(*aggregates)
 
 
