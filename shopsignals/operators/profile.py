@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.operators.churn import churn_risk
-from shopsignals.operators.fraud import fraud_suspects
-from shopsignals.operators.sales import customer_segments, sales_lines
-from shopsignals.operators.spending import customer_spending
+from shopsignals.operators.churn import CHURN_RISK_SQL, churn_risk
+from shopsignals.operators.fraud import FRAUD_SUSPECTS_SQL, fraud_suspects
+from shopsignals.operators.sales import CUSTOMER_SEGMENTS_SQL, customer_segments, sales_lines
+from shopsignals.operators.spending import CUSTOMER_SPENDING_SQL, customer_spending
 
 
 def churn_by_segment(
@@ -71,3 +71,27 @@ def customer_profile_report(
             "customer_segment",
         )
     )
+
+
+# Reference SQL (DuckDB); {as_of} is an ISO date.
+CHURN_BY_SEGMENT_SQL = (
+    "WITH seg AS (" + CUSTOMER_SEGMENTS_SQL + "), risk AS (SELECT DISTINCT customer_id FROM ("
+    + CHURN_RISK_SQL + ") c WHERE customer_id IS NOT NULL) "
+    "SELECT s.customer_segment, COUNT(s.customer_id) AS customers, COUNT(r.customer_id) AS at_risk, "
+    "CAST(100 AS DOUBLE) * COUNT(r.customer_id) / COUNT(s.customer_id) AS at_risk_pct "
+    "FROM seg s LEFT JOIN risk r ON s.customer_id = r.customer_id "
+    "WHERE s.customer_id IS NOT NULL GROUP BY s.customer_segment"
+)
+
+CUSTOMER_PROFILE_REPORT_SQL = (
+    "WITH ids AS (SELECT DISTINCT customer_id FROM customers WHERE customer_id IS NOT NULL), "
+    "sp AS (" + CUSTOMER_SPENDING_SQL + "), ch AS (SELECT * FROM (" + CHURN_RISK_SQL + ") c), "
+    "fr AS (" + FRAUD_SUSPECTS_SQL + "), sg AS (" + CUSTOMER_SEGMENTS_SQL + ") "
+    "SELECT ids.customer_id, COALESCE(sp.total_spent, 0) AS total_spent, "
+    "COALESCE(sp.total_orders, 0) AS total_orders, ch.customer_id IS NOT NULL AS at_churn_risk, "
+    "fr.customer_id IS NOT NULL AS fraud_suspect, sg.customer_segment "
+    "FROM ids LEFT JOIN sp ON ids.customer_id = sp.customer_id "
+    "LEFT JOIN ch ON ids.customer_id = ch.customer_id "
+    "LEFT JOIN fr ON ids.customer_id = fr.customer_id "
+    "LEFT JOIN sg ON ids.customer_id = sg.customer_id"
+)

@@ -8,7 +8,7 @@ import os
 import pytest
 from compare import check_against_sql
 
-from shopsignals.operators import churn, cleaning, engagement, fraud, fraud_rings, orders, sales, spending, usage
+from shopsignals.operators import churn, cleaning, engagement, fraud, fraud_rings, orders, profile, sales, spending, usage
 from shopsignals.plans import reports
 
 AS_OF = "2026-12-31"
@@ -56,6 +56,8 @@ CASES = {
     "customer_segments": (reports.customer_segments_report, sales.CUSTOMER_SEGMENTS_SQL),
     "customer_lifetime_value": (reports.customer_lifetime_value_report, sales.CUSTOMER_LIFETIME_VALUE_SQL),
     "feature_usage_monthly": (reports.feature_usage_monthly_report, usage.FEATURE_USAGE_MONTHLY_SQL),
+    "churn_by_segment": (reports.churn_by_segment_report, profile.CHURN_BY_SEGMENT_SQL),
+    "customer_profile_report": (reports.customer_profile_summary, profile.CUSTOMER_PROFILE_REPORT_SQL),
     "country_monthly_revenue": (reports.country_monthly_revenue_report, sales.COUNTRY_MONTHLY_REVENUE_SQL),
     "clean_customers": (reports.clean_customers_report, cleaning.CLEAN_CUSTOMERS_SQL),
     "clean_customers_strict": (reports.clean_customers_strict_report, cleaning.CLEAN_CUSTOMERS_STRICT_SQL),
