@@ -10,6 +10,7 @@ from shopsignals.functions.dates import (
     year_month,
 )
 from shopsignals.functions.money import growth_pct, ratio_pct, yoy_growth_pct
+from shopsignals.functions.text import EMAIL_PATTERN, STRICT_EMAIL_PATTERN, digits_only, email_pattern, trim_spaces
 
 __all__ = [
     "as_of_date",
@@ -22,4 +23,9 @@ __all__ = [
     "growth_pct",
     "ratio_pct",
     "yoy_growth_pct",
+    "EMAIL_PATTERN",
+    "STRICT_EMAIL_PATTERN",
+    "digits_only",
+    "email_pattern",
+    "trim_spaces",
 ]

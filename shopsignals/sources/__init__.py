@@ -8,6 +8,13 @@ from shopsignals.sources.quality import (
     quality_report,
     require_columns,
 )
+from shopsignals.sources.snapshots import (
+    committed_versions,
+    merge_snapshot,
+    read_latest,
+    reduce_union,
+    replace_by_key,
+)
 from shopsignals.sources.tables import (
     load_folder_tables,
     read_files,
@@ -27,6 +34,11 @@ __all__ = [
     "check_quality",
     "quality_report",
     "require_columns",
+    "committed_versions",
+    "merge_snapshot",
+    "read_latest",
+    "reduce_union",
+    "replace_by_key",
     "load_folder_tables",
     "read_files",
     "read_parquet_table",
