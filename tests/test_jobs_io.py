@@ -183,3 +183,13 @@ def test_conform_history_rejects_int_overflow(spark):
     with pytest.raises(Exception, match="out of int range"):
         sales.conform_history(df).collect()
     assert sales.conform_history(df, id_type="bigint").first().order_id == 2**40
+
+
+def test_read_table_resolves_case_and_names_missing(spark, sf0001, warehouse):
+    raw, _, _ = warehouse
+    jobs.register_raw_layer(spark, sf0001, raw, ["shop_orders"])
+    stored = spark.read.parquet(f"{sf0001}/shop_orders.parquet")
+    back = read_table(spark, raw.upper(), "SHOP_ORDERS")
+    assert back.schema == stored.schema and back.count() == stored.count()
+    with pytest.raises(Exception, match="no_such_table"):
+        read_table(spark, raw, "no_such_table")
