@@ -133,6 +133,9 @@ def test_write_files_reports_count_and_replaces(spark, sf0001, tmp_path):
     assert write_files(logins, folder) == logins.count()
     write_files(logins, folder)
     assert spark.read.parquet(folder).count() == logins.count()
+    assert write_files(logins, folder, mode="append") == logins.count()
+    back = spark.read.parquet(folder)
+    assert back.count() == 2 * logins.count() and back.schema == logins.schema
 
 
 def test_read_files_keeps_header_default(spark, tmp_path):
