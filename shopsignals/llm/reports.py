@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopsignals.llm import decontamination, language, mixing, near_dedup, quality_rules, sharding, web_archive
+from shopsignals.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_dedup,
+    passages,
+    quality_rules,
+    sharding,
+    substrings,
+    surrogates,
+    web_archive,
+)
 from shopsignals.plans.settings import scratch_folder
 
 
@@ -16,6 +27,20 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: Secret of the stand-ins if the session sets none in ``shopsignals.surrogate_key``.
+SURROGATE_KEY = "rotate-me"
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that repeat strings of earlier ones."""
+    return substrings.repeated_substrings(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of each document that nearly repeat in earlier ones."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in passages of the benchmark."""
     return decontamination.benchmark_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
@@ -43,6 +68,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return web_archive.archived_pages(spark, archive)
 
 
+def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with stand-ins for personal data and secrets."""
+    key = spark.conf.get("shopsignals.surrogate_key", SURROGATE_KEY)
+    return surrogates.replace_personal_data(_table(spark, folder, "documents"), key)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of each document."""
     return language.document_languages(_table(spark, folder, "documents"))

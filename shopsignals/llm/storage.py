@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame
 
 from shopsignals.plans.settings import scratch_folder
 
+#: Lets Spark drop a query's shuffle files when the query ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` as Parquet under ``spark.checkpoint.dir`` and read it back.
 
     Cuts lineage: later stages survive lost executors without redoing the
-    work, and Spark knows the table's true size when it picks a join.
+    work, and Spark knows the table's true size when it picks a join. The
+    shuffle files behind the table go as soon as it is written.
     """
-    folder = scratch_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    spark, folder = frame.sparkSession, scratch_folder(frame.sparkSession, purpose)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        frame.write.parquet(folder)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(folder)
