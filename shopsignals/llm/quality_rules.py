@@ -97,35 +97,45 @@ COUNTS = (
 )
 
 
-def measure(documents: DataFrame) -> DataFrame:
-    """Add ``_measures``, a struct of the ``COUNTS`` and ratios of each text."""
-    text = F.coalesce(F.col("text"), F.lit(""))
+def measures(text: Column) -> Column:
+    """A struct of the ``COUNTS`` and ratios of a text.
+
+    Each step is bound to a name of its own (``_let``), so Spark computes it
+    once wherever the result is used, in filters too.
+    """
+    text = F.coalesce(text, F.lit(""))
     flat = text
     for space in SPACES:
         flat = F.replace(flat, F.lit(space), F.lit(" "))
-    frame = documents.withColumn("_flat", flat)
-    frame = frame.withColumn("_words", F.array_remove(F.split("_flat", " "), ""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    counts = {
-        "n_words": F.size("_words"),
-        "word_chars": F.length(F.replace("_flat", F.lit(" "), F.lit(""))),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-        "n_lines": _let(lines, lambda x: F.size(x)),
-        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
-        "n_repeat_words": _repeated_words(F.col("_words")),
-        "n_stop_words": F.size(F.array_intersect("_words", F.array(*map(F.lit, STOP_WORDS)))),
-    }
-    frame = frame.withColumn("_counts", F.struct(*(counts[k].cast("long").alias(k) for k in COUNTS)))
-    ratio = lambda part, whole: F.coalesce(F.try_divide(F.col(f"_counts.{part}").cast("double"), F.col(f"_counts.{whole}")), F.lit(0.0))
-    ratios = [ratio(*parts).alias(name) for name, parts in MEASURES.items()]
-    return frame.withColumn("_measures", F.struct("_counts.*", *ratios)).drop("_flat", "_words", "_counts")
-
-
-def broken(rules: tuple[Rule, ...]) -> Column:
+
+    def counted(flat: Column, words: Column, lines: Column) -> Column:
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.replace(flat, F.lit(" "), F.lit(""))),
+            "n_symbols": F.regexp_count(flat, F.lit(SYMBOLS)),
+            "n_lines": F.size(lines),
+            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": _repeated_words(words),
+            "n_stop_words": F.size(F.array_intersect(words, F.array(*map(F.lit, STOP_WORDS)))),
+        }
+        return F.struct(*(counts[k].cast("long").alias(k) for k in COUNTS))
+
+    def with_ratios(counts: Column) -> Column:
+        ratio = lambda part, whole: F.coalesce(F.try_divide(counts[part].cast("double"), counts[whole]), F.lit(0.0))
+        return F.struct(*(counts[k].alias(k) for k in COUNTS), *(ratio(*parts).alias(name) for name, parts in MEASURES.items()))
+
+    split = lambda flat: F.array_remove(F.split(flat, " "), "")
+    return _let(
+        _let(flat, lambda flat: _let(split(flat), lambda words: _let(lines, lambda lines: counted(flat, words, lines)))), with_ratios
+    )
+
+
+def broken(rules: tuple[Rule, ...], measured: Column) -> Column:
     """Names of the rules that a measured text breaks."""
     found = []
     for rule in rules:
-        value = F.col(f"_measures.{rule.measure}")
+        value = measured[rule.measure]
         outside = F.lit(False)
         if rule.least is not None:
             outside = outside | (value < rule.least)
@@ -148,15 +158,15 @@ def judge_quality(
     ``n_stop_words`` the different function words present. NULL and empty
     texts have no words and fail the base rules; repeated rows get equal answers.
     """
-    judged = measure(documents.select("doc_id", "text")).select(
-        "doc_id", "_measures", broken(base_rules).alias("_base"), broken(rules).alias("_other")
+    judged = documents.select("doc_id", measures(F.col("text")).alias("m")).select(
+        "doc_id", "m", broken(base_rules, F.col("m")).alias("base"), broken(rules, F.col("m")).alias("other")
     )
     return judged.select(
         "doc_id",
-        *(F.col(f"_measures.{k}").alias(k) for k in COUNTS),
-        (F.size("_base") > 0).alias("base_failed"),
-        (F.size("_base") + F.size("_other") == 0).alias("kept"),
-        F.concat("_base", "_other").alias("broken_rules"),
+        *(F.col(f"m.{k}").alias(k) for k in COUNTS),
+        (F.size("base") > 0).alias("base_failed"),
+        (F.size("base") + F.size("other") == 0).alias("kept"),
+        F.concat("base", "other").alias("broken_rules"),
     )
 
 
@@ -164,4 +174,4 @@ def drop_low_quality(
     documents: DataFrame, rules: tuple[Rule, ...] = RULES, base_rules: tuple[Rule, ...] = BASE_RULES
 ) -> DataFrame:
     """The document rows that break no rule, all columns kept."""
-    return measure(documents).where(F.size(broken(base_rules + rules)) == 0).drop("_measures")
+    return documents.where(_let(measures(F.col("text")), lambda m: F.size(broken(base_rules + rules, m))) == 0)
