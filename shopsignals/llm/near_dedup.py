@@ -8,9 +8,11 @@ An empty bin borrows from the first filled bin in an order of its own
 buckets in all but about 5 of a million cases.
 
 Inside a bucket, members are not paired with each other but with a hub (star
-edges). Hubs are added, four times as many each round, only for buckets whose
-members are not yet all in one component, until every pair that could still
-join two components has been compared. All links are confirmed on full sets.
+edges). The hub is the member with the most neighbours in all its buckets: of a
+text and its edited copies, the text that the others are closest to. Buckets
+whose members are still in several components get further hubs, two at a time,
+until those bring no link, so the pairs stay in proportion to the members. All
+links are confirmed on full sets.
 """
 
 from __future__ import annotations
@@ -132,37 +134,35 @@ def _components(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     ``buckets``: (bucket, node), at least two nodes in each bucket.
     """
-    hubs = buckets.groupBy("bucket").agg(F.min("node").alias("src"))
-    pairs = buckets.join(hubs, "bucket").where("node > src").select("src", F.col("node").alias("dst")).distinct()
-    links, done, wanted = staged(_linked(pairs, sets, percent), "near-links"), 1, 4
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("_n"))
+    central = buckets.join(sizes, "bucket").groupBy("node").agg(F.sum("_n").alias("central"))
+    members = staged(buckets.join(central, "node"), "near-members")
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("central"), "node"))
+    links, components = None, sets.select(F.col("node").alias("vertex"), F.col("node").alias("component")).limit(0)
+    done, wanted = 0, 1
     while True:
-        components = staged(connected_components(links), "near-components")
-        labelled = buckets.join(components, buckets["node"] == components["vertex"], "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("label")
+        labelled = members.join(components, members["node"] == components["vertex"], "left").select(
+            "bucket", "node", "central", F.coalesce("component", "node").alias("label")
         )
         several = (
             labelled.groupBy("bucket")
             .agg(F.min("label").alias("_lo"), F.max("label").alias("_hi"), F.count("*").alias("_n"))
-            .where((F.col("_lo") < F.col("_hi")) & (F.col("_n") > done + 1))
+            .where((F.col("_lo") < F.col("_hi")) & (F.col("_n") > done))
         )
-        open_buckets = staged(labelled.join(several.select("bucket"), "bucket", "left_semi"), "near-open")
-        if open_buckets.isEmpty():
-            return components
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        unsettled = staged(labelled.join(several.select("bucket"), "bucket", "left_semi"), "near-unsettled")
         hubs = (
-            open_buckets.withColumn("_rank", rank)
+            unsettled.withColumn("_rank", rank)
             .where(F.col("_rank") <= wanted)
             .where(F.col("_rank") > done)
             .select("bucket", F.col("node").alias("src"), F.col("label").alias("_own"))
         )
-        pairs = (
-            open_buckets.join(hubs, "bucket")
-            .where("node > src AND label <> _own")
-            .select("src", F.col("node").alias("dst"))
-            .distinct()
-        )
-        links = staged(links.unionByName(_linked(pairs, sets, percent)), "near-links")
-        done, wanted = wanted, 4 * wanted
+        pairs = unsettled.join(hubs, "bucket").where("label <> _own").select("src", F.col("node").alias("dst")).distinct()
+        found = staged(_linked(pairs, sets, percent), "near-links")
+        if found.isEmpty():
+            return components
+        links = found if links is None else staged(links.unionByName(found), "near-links")
+        components = staged(connected_components(links), "near-components")
+        done, wanted = wanted, wanted + 2
 
 
 #: Rows without an id are named above all ids, by their text.
