@@ -9,10 +9,12 @@ sort goes no deeper, and a difference cover keeps most suffixes out of it:
    bytes, at most 20. The samples are named by their first ``length - 20``
    bytes and sorted by name; names that occur in one text only drop out.
 2. The remaining suffixes are those that reach a sample with a repeated name.
-   They are named by their first ``length`` bytes, which are three shorter names
-   in a row, and sorted. Next to each other, equal ones tell which is first.
+   They are named by their first ``length`` bytes and sorted. Next to each other,
+   equal ones tell which is first.
 
-Names are 64-bit hashes, so no ranks have to be dealt out between the steps.
+Names are 64-bit hashes that any task can compute, so ranks need not be dealt
+out between the steps. Copies of a whole text are set aside first: they are
+repeated from end to end and add no new strings.
 Texts are worked on in blocks of ascending ids: a smaller block means a smaller
 id, and each block sends every name once, however often it holds it.
 """
@@ -34,6 +36,8 @@ PERIOD, COVER = 21, (0, 1, 4, 14, 16)
 #: Text in a block, and names that are sorted together (both on average).
 BLOCK_TEXT, SORTED_NAMES = 8 << 20, 1 << 20
 _ANSWER = "block int, kind int, bucket int, names binary"
+#: Kinds of names that a block gets back: repeated samples, suffixes of earlier blocks, and its own copies of earlier texts.
+SAMPLES, SUFFIXES, COPIES = range(3)
 
 
 def sampled_positions(offsets: np.ndarray, length: int) -> np.ndarray:
@@ -81,12 +85,33 @@ def _member(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
+def _of_kind(answers: pa.Table, kind: int) -> pa.Table:
+    return answers.filter(pa.array(answers["kind"].to_numpy() == kind, pa.bool_()))
+
+
+def _is_copy(texts: pa.Table, answers: pa.Table) -> np.ndarray:
+    """Which rows of a block are copies of an earlier text."""
+    parts = [np.frombuffer(x, np.int64) for x in _of_kind(answers, COPIES)["names"].to_pylist()]
+    return _member(texts["row_key"].to_numpy(), np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.int64))
+
+
+def _originals(texts: pa.Table, answers: pa.Table) -> pa.Array:
+    """The texts of a block without copies."""
+    return texts["text"].combine_chunks().filter(pa.array(~_is_copy(texts, answers)))
+
+
+def _packed_copies(rows: pa.Table) -> pa.Table:
+    one = lambda value: pa.array([value], pa.int32())
+    names = pa.array([rows["row_key"].to_numpy().tobytes()], pa.binary())
+    return pa.table([one(rows["block"][0].as_py()), one(COPIES), one(0), names], ["block", "kind", "bucket", "names"])
+
+
 def _sample_names(length: int, codec: _Names):
     """Each sample name of a block, twice if several of its texts hold it."""
 
-    def run(texts: pa.Table) -> pa.Table:
-        found = []
-        for _, data, offsets in K.text_blocks(texts["text"].combine_chunks()):
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        found = [np.zeros(0, np.uint64)]
+        for _, data, offsets in K.text_blocks(_originals(texts, answers)):
             at = sampled_positions(offsets, length - PERIOD + 1)
             rows, names = K.row_of(offsets, at), K.RangeHasher(data)(at, at + length - PERIOD + 1)
             order = np.lexsort((rows, names))
@@ -94,7 +119,7 @@ def _sample_names(length: int, codec: _Names):
             found.append(names[(np.diff(names, prepend=0) != 0) | (np.diff(rows, prepend=-1) != 0)])
         names = np.sort(np.concatenate(found))
         third = np.concatenate([[False, False], names[2:] == names[:-2]])[: len(names)]
-        return codec.packed(texts["block"][0].as_py(), 0, names[~third])
+        return codec.packed(texts["block"][0].as_py(), SAMPLES, names[~third])
 
     return run
 
@@ -132,25 +157,24 @@ def _suffixes(data: np.ndarray, offsets: np.ndarray, length: int, codec: _Names,
     hasher, short = K.RangeHasher(data), length - PERIOD + 1
     at = sampled_positions(offsets, short)
     at = at[_member(codec.comparable(hasher(at, at + short)), shared)]
-    change = np.zeros(len(data) + 2, np.int32)
-    np.add.at(change, np.maximum(at - PERIOD + 1, offsets[K.row_of(offsets, at)]), 1)
-    np.add.at(change, at + 1, -1)
-    found = np.flatnonzero(np.cumsum(change)[: len(data)] > 0)
-    found = found[found + length <= offsets[K.row_of(offsets, found) + 1]]
-    third = length // 3
-    names = np.zeros(len(found), np.uint64)
-    for first, last in ((0, third), (third, 2 * third), (2 * third, length)):
-        names = K.mix(names * np.uint64(0x9E3779B97F4A7C15) + hasher(found + first, found + last))
-    return found, names
+    # A suffix counts from the earliest start that reaches the sample to the sample itself, if its row has the length.
+    first = np.maximum(at - PERIOD + 1, offsets[K.row_of(offsets, at)])
+    ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
+    near = _between(first, at + 1, len(data))
+    found = np.flatnonzero(near & _between(offsets[:-1], ends, len(data)))
+    return found, hasher(found, found + length)
+
+
+def _between(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` positions lie in one of the ranges."""
+    return np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1))[:n] > 0
 
 
 def _suffix_names(length: int, codec: _Names, wide: _Names):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        if not texts.num_rows or not answers.num_rows:
-            return wide.packed(0, 1, np.zeros(0, np.uint64))
-        shared = codec.unpacked(answers)
-        found = [np.unique(_suffixes(data, offsets, length, codec, shared)[1]) for _, data, offsets in K.text_blocks(texts["text"].combine_chunks())]
-        return wide.packed(texts["block"][0].as_py(), 1, np.unique(np.concatenate(found)))
+        shared = codec.unpacked(_of_kind(answers, SAMPLES))
+        found = [_suffixes(data, offsets, length, codec, shared)[1] for _, data, offsets in K.text_blocks(_originals(texts, answers))]
+        return wide.packed(texts["block"][0].as_py(), SUFFIXES, np.unique(np.concatenate([np.zeros(0, np.uint64), *found])))
 
     return run
 
@@ -160,11 +184,13 @@ def _removed(length: int, codec: _Names, wide: _Names):
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         texts = texts.sort_by("node")
-        kinds = answers["kind"].to_numpy()
-        shared, earlier = codec.unpacked(answers.filter(pa.array(kinds == 0))), wide.unpacked(answers.filter(pa.array(kinds == 1)))
+        copy = _is_copy(texts, answers)
+        shared, earlier = codec.unpacked(_of_kind(answers, SAMPLES)), wide.unpacked(_of_kind(answers, SUFFIXES))
         nodes, column, parts, names, rows = texts["node"].to_numpy(), texts["text"].combine_chunks(), [], [], []
         for first, data, offsets in K.text_blocks(column):
             at, named = _suffixes(data, offsets, length, codec, shared)
+            original = ~copy[first + K.row_of(offsets, at)]
+            at, named = at[original], named[original]
             parts.append(at)
             names.append(named)
             rows.append(first + K.row_of(offsets, at))
@@ -177,14 +203,13 @@ def _removed(length: int, codec: _Names, wide: _Names):
         gone[order] = nodes[rows[order]] > smallest
         gone |= _member(names, earlier)
         sizes, spans, digests, done = [], [], [], 0
-        for at, (_, data, offsets) in zip(parts, K.text_blocks(column), strict=True):
+        for at, (first, data, offsets) in zip(parts, K.text_blocks(column), strict=True):
             starts = at[gone[done : done + len(at)]]
             done += len(at)
-            change = np.zeros(len(data) + 1, np.int32)
-            change[starts] += 1
-            change[starts + length] -= 1
-            lost = np.cumsum(change)[:-1] > 0
-            for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+            lost = _between(starts, starts + length, len(data))
+            for row, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True), first):
+                if copy[row] and b - a >= length:
+                    lost[a:b] = True
                 own = lost[a:b]
                 sizes.append(int(own.sum()))
                 spans.append(int(own[:1].sum() + (own[1:] & ~own[:-1]).sum()))
@@ -229,16 +254,21 @@ def repeated_substrings(documents: DataFrame, length: int = 50) -> DataFrame:
     def block_of(nodes: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, nodes.to_numpy(), side="right").astype(np.int32))
 
-    texts = texts.withColumn("block", block_of("node"))
+    texts = texts.withColumn("block", block_of("node")).withColumn("row_key", F.xxhash64("node", "text"))
     codec, wide = _Names(_bits(total * len(COVER) / PERIOD), np.uint32), _Names(_bits(total / 4), np.uint64)
-    samples = texts.select("block", "text").groupBy("block").applyInArrow(_sample_names(length, codec), _ANSWER)
-    shared = staged(samples.groupBy("bucket").applyInArrow(_repeated_names(codec), _ANSWER), "substring-samples")
-    suffixes = (
-        texts.select("block", "text").groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_suffix_names(length, codec, wide), _ANSWER)
-    )
+    slim = staged(texts.select("block", "node", "row_key", F.md5("text").alias("text_key")), "substring-texts")
+    firsts = slim.groupBy("text_key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    copies = slim.join(firsts, "text_key").where("node > first").select("block", "row_key")
+    copies = staged(copies.groupBy("block").applyInArrow(_packed_copies, _ANSWER), "substring-copies")
+
+    def by_block(frame: DataFrame, answers: DataFrame):
+        return frame.groupBy("block").cogroup(answers.groupBy("block"))
+
+    plain = texts.select("block", "row_key", "text")
+    samples = by_block(plain, copies).applyInArrow(_sample_names(length, codec), _ANSWER)
+    shared = staged(samples.groupBy("bucket").applyInArrow(_repeated_names(codec), _ANSWER), "substring-samples").unionByName(copies)
+    suffixes = by_block(plain, shared).applyInArrow(_suffix_names(length, codec, wide), _ANSWER)
     later = staged(suffixes.groupBy("bucket").applyInArrow(_later_names, _ANSWER), "substring-suffixes")
-    return (
-        texts.groupBy("block")
-        .cogroup(shared.unionByName(later).groupBy("block"))
-        .applyInArrow(_removed(length, codec, wide), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return by_block(texts, shared.unionByName(later)).applyInArrow(
+        _removed(length, codec, wide), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
