@@ -6,6 +6,11 @@ Readers take the highest committed version. Writing a version again (after
 a restart, or replaying a batch) recomputes it from the versions below it,
 so the result is the same and replays are idempotent. Any Hadoop file
 system works, so the base folder can live on shared storage.
+
+A stream numbers its versions by batch within a generation of its own. A
+stream with a new checkpoint reads its feed from the start, so it begins a new
+generation with an empty table instead of numbers that are taken already.
+Versions written by this process are removed once ``KEPT`` newer ones exist.
 """
 
 from __future__ import annotations
@@ -15,7 +20,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_PREFIX = "v="
+_PREFIX, _QUERY = "v=", "_query="
+#: Versions that stay for readers, and batches that a generation has numbers for.
+KEPT, _GENERATION = 5, 10**9
+_written: dict[str, list[str]] = {}
 
 
 def _fs(spark: SparkSession, base: str):
@@ -43,11 +51,24 @@ def version_path(base: str, version: int) -> str:
     return f"{base.rstrip('/')}/{_PREFIX}{version:012d}"
 
 
+def stream_version(spark: SparkSession, base: str, batch_id: int) -> int:
+    """Version number of a batch of the streaming query that runs now."""
+    fs, path, jvm = _fs(spark, base)
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    known = dict(reversed(n[len(_QUERY):].split("@")) for n in names if n.startswith(_QUERY))
+    if query not in known:
+        taken = [int(g) for g in known.values()] + [v // _GENERATION for v in committed_versions(spark, base)]
+        known[query] = str(max(taken, default=-1) + 1)
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(path, f"{_QUERY}{known[query]}@{query}"))
+    return int(known[query]) * _GENERATION + batch_id
+
+
 def read_snapshot(
-    spark: SparkSession, base: str, schema: T.StructType, before: int | None = None
+    spark: SparkSession, base: str, schema: T.StructType, before: int | None = None, since: int = 0
 ) -> DataFrame:
-    """Latest committed snapshot (below ``before`` if given); empty if none."""
-    versions = [v for v in committed_versions(spark, base) if before is None or v < before]
+    """Latest committed snapshot (from ``since``, below ``before`` if given); empty if none."""
+    versions = [v for v in committed_versions(spark, base) if v >= since and (before is None or v < before)]
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(version_path(base, versions[-1]))
@@ -58,21 +79,31 @@ def merge_snapshot(
     base: str,
     updates: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-    version: int | None = None,
+    batch_id: int | None = None,
     schema: T.StructType | None = None,
 ) -> int:
     """Merge ``updates`` into the keyed table at ``base``; return the version written.
 
-    ``combine(current, updates)`` returns the new table. With ``version``
-    given (a stream's batch id) the merge reads the snapshot just below it,
-    so replaying that batch after a restart rewrites the same content.
+    ``combine(current, updates)`` returns the new table. With a stream's
+    ``batch_id`` the merge reads the snapshot of the batch before, so replaying
+    a batch after a restart rewrites the same content.
     """
-    if version is None:
+    since = 0
+    if batch_id is not None:
+        version = stream_version(spark, base, batch_id)
+        since = version - batch_id
+    else:
         existing = committed_versions(spark, base)
         version = (existing[-1] + 1) if existing else 0
-    current = read_snapshot(spark, base, schema or updates.schema, before=version)
+    current = read_snapshot(spark, base, schema or updates.schema, before=version, since=since)
     merged = combine(current, updates)
     merged.write.mode("overwrite").parquet(version_path(base, version))
+    own = _written.setdefault(base, [])
+    if version_path(base, version) not in own:
+        own.append(version_path(base, version))
+    while len(own) > KEPT:
+        fs, _, jvm = _fs(spark, base)
+        fs.delete(jvm.org.apache.hadoop.fs.Path(own.pop(0)), True)
     return version
 
 

@@ -37,7 +37,7 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def _upsert_sink(base: str, combine, schema: T.StructType):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_snapshot(batch.sparkSession, base, batch, combine, version=batch_id, schema=schema)
+        merge_snapshot(batch.sparkSession, base, batch, combine, batch_id=batch_id, schema=schema)
 
     return sink
 
@@ -309,7 +309,7 @@ def start_latest_ticket_status(
             F.col("Timestamp").alias("last_update"),
         )
         updates = _ticket_state(rows, F.lit(1))
-        merge_snapshot(batch.sparkSession, table_base, updates, _merge_tickets, version=batch_id,
+        merge_snapshot(batch.sparkSession, table_base, updates, _merge_tickets, batch_id=batch_id,
                        schema=TICKET_STATE_SCHEMA)
 
     return _start(tickets.writeStream.foreachBatch(sink), checkpoint, available_now)
@@ -374,14 +374,14 @@ def start_high_spend_windows(
     def sink(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
         version = merge_snapshot(session, daily_base, changed, replace_by_key(["customer_id", "day"]),
-                                 version=batch_id, schema=SPEND_DAILY_SCHEMA)
+                                 batch_id=batch_id, schema=SPEND_DAILY_SCHEMA)
         current = session.read.schema(SPEND_DAILY_SCHEMA).parquet(version_path(daily_base, version))
         windows = rebuild_windows(current, changed, days, [
             F.sum("orders").cast("long").alias("order_count"),
             F.sum("spent").alias("total_spent"),
         ])
         merge_snapshot(session, windows_base, windows, replace_by_key(["customer_id", "window_end"], keep),
-                       version=batch_id, schema=SPEND_WINDOWS_SCHEMA)
+                       batch_id=batch_id, schema=SPEND_WINDOWS_SCHEMA)
 
     return _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
@@ -497,7 +497,7 @@ def start_fraud_suspects(
     def sink(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
         version = merge_snapshot(session, daily_base, changed, replace_by_key(["customer_id", "day"]),
-                                 version=batch_id, schema=DAILY_ACTIVITY_SCHEMA)
+                                 batch_id=batch_id, schema=DAILY_ACTIVITY_SCHEMA)
         current = session.read.schema(DAILY_ACTIVITY_SCHEMA).parquet(version_path(daily_base, version))
         windows = rebuild_windows(current, changed, days + 1, [
             F.size(F.array_distinct(F.flatten(F.collect_list("ips")))).cast("long").alias("unique_ips"),
@@ -506,7 +506,7 @@ def start_fraud_suspects(
             F.sum("spent").alias("total_spent"),
         ])
         merge_snapshot(session, flags_base, windows, replace_by_key(["customer_id", "window_end"], keep),
-                       version=batch_id, schema=FRAUD_WINDOWS_SCHEMA)
+                       batch_id=batch_id, schema=FRAUD_WINDOWS_SCHEMA)
 
     return _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
