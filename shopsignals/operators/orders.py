@@ -35,11 +35,13 @@ def latest_orders(feed: DataFrame) -> DataFrame:
 
 
 def sample_orders(orders: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with ``fraction``.
+    """Bernoulli sample: each row of a Parquet table kept independently with ``fraction``.
 
-    The same seed over the same input files gives the same rows.
+    A row is drawn by its file and its place in it, so the same seed and files
+    give the same rows however Spark splits the files into tasks.
     """
-    return orders.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return orders.where(F.pmod(place, F.lit(1 << 40)) < round(fraction * (1 << 40)))
 
 
 # Reference SQL (DuckDB).

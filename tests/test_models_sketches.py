@@ -81,27 +81,34 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
     assert abs(a.count() - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99)
 
 
-def test_forecast_matches_least_squares(spark, sf001):
-    fact = reports._fact(spark, sf001)
-    got = {r.product_id: r for r in models.product_demand_forecast(fact, AS_OF).collect()}
-    pid = 1000091
-    month = F.year("order_date") * 12 + F.month("order_date") - 1
-    rows = fact.where((F.col("product_id") == pid) & (F.col("order_date") < F.lit("2027-01-01").cast("timestamp")))
-    hist = {r.m: r.q for r in rows.groupBy(month.alias("m")).agg(F.sum("quantity").alias("q")).collect()}
-    last = 2026 * 12 + 11
-    first = max(min(hist), last - 11)
-    xs = np.arange(first - last, 1, dtype=float)
-    ys = np.array([float(hist.get(last + int(x), 0)) for x in xs])
-    slope, intercept = np.polyfit(xs, ys, 1)
-    assert got[pid].forecast_month == "2027-01"
-    assert abs(got[pid].forecast_quantity - max(0.0, intercept + slope)) < 1e-6
-
-
-def test_rfm_clusters_ordered_by_value(spark, sf001):
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    samples = []
+    for size in ("128k", "1m", "64m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        samples.append(sorted(map(str, orders.sample_orders(spark.read.parquet(f"{sf001}/shop_orders.parquet")).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert samples[0] == samples[1] == samples[2] and samples[0]
+
+
+def test_forecast_beats_last_month(spark, sf001):
+    fact = reports._fact(spark, sf001).cache()
+    month = F.date_format("order_date", "yyyy-MM")
+    sold = {(r.product_id, r.m): float(r.q or 0) for r in fact.groupBy("product_id", month.alias("m")).agg(F.sum("quantity").alias("q")).collect()}
+    for day, now, after in (("2026-09-30", "2026-09", "2026-10"), ("2026-10-31", "2026-10", "2026-11"), ("2026-11-30", "2026-11", "2026-12")):
+        rows = models.product_demand_forecast(fact, day).collect()
+        assert {r.forecast_month for r in rows} == {after}
+        actual = lambda r: sold.get((r.product_id, after), 0.0)
+        ours = sum(abs(r.forecast_quantity - actual(r)) for r in rows)
+        naive = sum(abs(sold.get((r.product_id, now), 0.0) - actual(r)) for r in rows)
+        assert ours < naive, (after, ours, naive)
+    fact.unpersist()
+
+
+def test_rfm_clusters_ascend_by_value(spark, sf001):
     o = spark.read.parquet(f"{sf001}/shop_orders.parquet")
-    clusters = models.rfm_clusters(o, AS_OF, k=4)
+    clusters = models.rfm_clusters(o, AS_OF)
     means = [r.m for r in clusters.groupBy("cluster").agg(F.avg("monetary").alias("m")).orderBy("cluster").collect()]
-    assert len(means) == 4
+    assert len(means) == 5 and means == sorted(means)
 
 
 def test_anomaly_scores_rank_heavy_activity(spark, sf001):
