@@ -27,7 +27,7 @@ def order_gaps(orders: DataFrame) -> DataFrame:
     day = utc_day(orders, "order_date")
     keyed = orders.select("customer_id", "order_id", "order_date", day.alias("_day")).select(
         "*",
-        F.coalesce(F.col("customer_id"), F.lit(0).cast("long")).alias("_kc"),
+        F.coalesce("customer_id", F.lit("0").cast(orders.schema["customer_id"].dataType)).alias("_kc"),
         F.col("customer_id").isNull().alias("_kcn"),
         F.coalesce(F.col("_day"), F.lit(dt.date(1970, 1, 1))).alias("_kd"),
         F.col("_day").isNull().alias("_kdn"),
@@ -88,12 +88,13 @@ def churn_risk(
     """Customers silent for more than ``multiplier`` times their mean gap.
 
     A single order (NULL gap) is never flagged; orders all on one day (gap 0)
-    are flagged from the next day on. Longest silence first.
+    are flagged from the next day on. Longest silence first; the id as second
+    sort key keeps the many customers of one day apart.
     """
     cadence = purchase_cadence(orders, as_of)
     return cadence.where(
         F.col("days_since_last_purchase") > F.lit(multiplier) * F.col("avg_order_gap")
-    ).orderBy(F.col("days_since_last_purchase").desc())
+    ).orderBy(F.col("days_since_last_purchase").desc(), "customer_id")
 
 
 # Reference SQL (DuckDB); {as_of} is an ISO date.

@@ -60,8 +60,7 @@ def run(spark: SparkSession, argv: list[str]):
 def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName("shopsignals").getOrCreate()
     published = run(spark, sys.argv[1:] if argv is None else argv)
-    for row in published.limit(50).collect():
-        print(row.asDict())
+    print(f"{published.count()} rows")
     return 0
 
 

@@ -229,6 +229,11 @@ def yearly_retention_previous_report(spark: SparkSession, tables_dir: str) -> Da
     return sales.yearly_retention(_fact(spark, tables_dir), base="previous")
 
 
+def product_price_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit prices per product and month over current and archived sales."""
+    return sales.product_price_trend(_fact(spark, tables_dir))
+
+
 def product_mom_growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly product sales with growth against the previous month with sales."""
     return sales.product_mom_growth(_fact(spark, tables_dir), _t(spark, tables_dir, "products"))

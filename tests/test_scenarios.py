@@ -18,20 +18,16 @@ def ts(y, m, d, h=0):
     return dt.datetime(y, m, d, h, tzinfo=UTC)
 
 
-def test_churn_scenario_strings(spark):
-    orders = spark.createDataFrame(
-        [
-            ("cust1", "o1", "2024-01-01"), ("cust1", "o2", "2024-02-01"), ("cust1", "o3", "2024-03-01"),
-            ("cust2", "o4", "2024-01-01"),
-            ("cust3", "o5", "2024-01-01"), ("cust3", "o6", "2024-01-10"),
-        ],
-        "customer_id string, order_id string, order_date string",
-    )
-    rows = churn.churn_risk(orders, as_of="2024-06-01").collect()
-    assert [(r.customer_id, r.days_since_last_purchase, r.avg_order_gap) for r in rows] == [
-        ("cust3", 143, 9.0),
-        ("cust1", 92, 30.0),
-    ]
+def test_churn_of_weekly_and_yearly_buyers(spark):
+    # Made-up rhythm: the weekly buyer is late after 40 days, the half-yearly one isn't; one order says nothing.
+    days = {"weekly": ["2025-09-01", "2025-09-08", "2025-09-15", "2025-09-22"], "halfyear": ["2025-01-10", "2025-07-10"], "once": ["2023-05-05"]}
+    rows = [(who, f"{who}-{k}", day) for who, dates in days.items() for k, day in enumerate(dates)]
+    text = spark.createDataFrame(rows, "customer_id string, order_id string, order_date string")
+    for orders in (text, text.withColumn("order_date", F.to_date("order_date"))):
+        found = churn.churn_risk(orders, as_of="2025-11-01").collect()
+        assert [(r.customer_id, r.days_since_last_purchase, r.avg_order_gap) for r in found] == [("weekly", 40, 7.0)]
+    gaps = {(r.order_id, r.prev_order_date) for r in churn.order_gaps(text).collect()}
+    assert ("weekly-2", "2025-09-08") in gaps and ("halfyear-0", None) in gaps and ("once-0", None) in gaps
 
 
 def test_churn_boundary_and_same_day(spark):
@@ -68,19 +64,20 @@ def test_order_gaps_buckets_match_plain_lag(spark):
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 
-def test_fraud_scenario(spark):
-    as_of = dt.date(2026, 6, 10)
-    recent = dt.date(2026, 5, 31)
+def test_fraud_needs_both_flags(spark):
+    # Made-up activity: only "both" logs in from many addresses and spends a lot.
+    day, as_of = dt.date(2026, 3, 14), dt.date(2026, 3, 20)
+    spent = {"both": [2600.0, 2700.0], "spender": [7100.0], "roamer": [15.0]}
     orders = spark.createDataFrame(
-        [("cust1", "o1", ts(2026, 5, 31), 6000.0), ("cust2", "o2", ts(2026, 5, 31), 100.0),
-         ("cust3", "o3", ts(2026, 5, 31), 2000.0)],
+        [(who, f"{who}{k}", ts(2026, 3, 14), v) for who, amounts in spent.items() for k, v in enumerate(amounts)],
         "customer_id string, order_id string, order_date timestamp, total_amount double",
     )
+    visits = {"both": 6, "roamer": 9, "spender": 2}
     logins = spark.createDataFrame(
-        [("cust1", recent, f"192.0.2.{i}") for i in range(4)] + [("cust2", recent, "192.0.2.9")],
+        [(who, day, f"10.1.{k}.7") for who, n in visits.items() for k in range(n)],
         "customer_id string, login_date date, ip_address string",
     )
-    assert [r.customer_id for r in fraud.fraud_suspects(orders, logins, as_of).collect()] == ["cust1"]
+    assert [r.customer_id for r in fraud.fraud_suspects(orders, logins, as_of).collect()] == ["both"]
 
 
 def test_fraud_thresholds_are_strict(spark):
@@ -258,27 +255,31 @@ def test_segments(spark):
     assert got == {1: "High-Value Customer", 2: "Regular Customer", 3: "Regular Customer", 4: "Occasional Buyer"}
 
 
-def test_churn_scenario_dates(spark):
-    orders = spark.createDataFrame(
-        [("cust1", "o1", "2024-01-01"), ("cust1", "o2", "2024-02-01"), ("cust1", "o3", "2024-03-01"),
-         ("cust2", "o4", "2024-01-01")],
-        "customer_id string, order_id string, order_date string",
-    ).withColumn("order_date", F.to_date("order_date"))
-    assert [r.customer_id for r in churn.churn_risk(orders, as_of="2024-06-01").collect()] == ["cust1"]
+def test_retention_of_worked_years(spark):
+    bought = {1: [2021, 2022, 2024], 2: [2022, 2023], 3: [2022], None: [2025]}
+    lines = spark.createDataFrame([(c, y) for c, years in bought.items() for y in years for _ in range(2)], "customer_id long, order_year int")
+    year = lambda base: [(r[0], r[1], r[2], None if r[3] is None else float(r[3])) for r in sales.yearly_retention(lines, base).collect()]
+    assert year("current") == [(2021, 1, 0, 0.0), (2022, 3, 1, 33.33), (2023, 1, 1, 100.0), (2024, 1, 0, 0.0), (2025, 0, 0, None)]
+    assert [r[3] for r in year("previous")] == [None, 100.0, 33.33, 0.0, 0.0]
 
 
-def test_fraud_scenario_dataframe_variant(spark):
-    as_of = dt.date(2026, 6, 10)
-    when = dt.date(2026, 6, 5)
-    orders = spark.createDataFrame(
-        [("cust10", "o1", ts(2026, 6, 5), 6000.0), ("cust20", "o2", ts(2026, 6, 5), 100.0)],
-        "customer_id string, order_id string, order_date timestamp, total_amount double",
-    )
-    logins = spark.createDataFrame(
-        [("cust10", when, f"203.0.113.{i}") for i in range(4)],
-        "customer_id string, login_date date, ip_address string",
-    )
-    assert [r.customer_id for r in fraud.fraud_suspects(orders, logins, as_of).collect()] == ["cust10"]
+def test_price_trend_skips_months_without_prices(spark):
+    prices = [(1, 2025, 11, "10.00"), (1, 2025, 11, "10.00"), (1, 2025, 11, "10.01"), (1, 2025, 12, None), (1, 2026, 2, "12.00"), (2, 2026, 1, "0.00"), (2, 2026, 2, "3.00"), (None, 2026, 1, "1.00")]
+    lines = spark.createDataFrame([(p, y, m, v and Decimal(v)) for p, y, m, v in prices], "product_id long, order_year int, order_month int, unit_price decimal(10,2)")
+    columns = ("product_id", "order_year", "order_month", "priced_lines", "avg_unit_price", "previous_avg_unit_price", "price_change_pct")
+    found = sorted(tuple(r[c] for c in columns) for r in sales.product_price_trend(lines).collect())
+    assert found == [
+        (1, 2025, 11, 3, Decimal("10.003333"), None, None), (1, 2026, 2, 1, Decimal(12), Decimal("10.003333"), Decimal("19.96")),
+        (2, 2026, 1, 1, Decimal(0), None, None), (2, 2026, 2, 1, Decimal(3), Decimal(0), None),
+    ]
+
+
+def test_scorecards_take_text_ids(spark):
+    orders = spark.createDataFrame([("b-1", "o", ts(2026, 12, 1), 5.0)], "customer_id string, order_id string, order_date timestamp, total_amount double")
+    interactions = spark.createDataFrame([], "CustomerID string, CampaignID string, Opens int, Clicks int, InteractionID string, Timestamp timestamp, Channel string, Action string")
+    tickets = spark.createDataFrame([("t-2", "T", ts(2026, 12, 2), ("Open",))], "CustomerID string, TicketID string, Timestamp timestamp, Issue struct<Status:string>")
+    for make, ids in ((engagement.engagement_scorecard_chained, ["b-1", None]), (engagement.engagement_scorecard_sparse, ["b-1", "t-2"])):
+        assert [r.customer_id for r in make(orders, interactions, tickets, "2026-12-31").collect()] == ids
 
 
 def test_unknown_products_current_versus_archive(spark):
