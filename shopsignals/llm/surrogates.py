@@ -32,7 +32,8 @@ PATTERNS = {
     "card": r"(?<![\d])\d(?:[ -]?\d){12,18}(?![\d])",
     "name": rf"(?<!\p{{L}})(?:{_TITLES})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?",
 }
-ANY_ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Entities start a word or with a digit, so positions inside words are passed over at once.
+ANY_ENTITY = r"(?:(?<![\p{L}\p{N}])|(?=\d))(?:" + "|".join(PATTERNS.values()) + ")"
 _SYLLABLES = {
     "latin": "ba be lo du ka mi no ra sa to ve wi li mo na ru".split(),
     "cyrillic": "ба бе ло ду ка ми но ра са то ве ви ли мо на ру".split(),
