@@ -47,7 +47,7 @@ def test_budgets_flow_to_siblings_first(spark, budget):
     sources = {
         ("web", "en", "a"): 700, ("web", "en", "b"): 40, ("web", None, "c"): 300, ("web", "de", None): 10,
         ("forum", "en", "d"): 5, ("forum", "fr", "e"): 900, ("archive", "xx", "f"): 1500, ("archive", "xx", "g"): 0,
-    }
+    }
     frame = spark.createDataFrame([(*k, v) for k, v in sources.items()], "domain string, lang string, source string, tokens long")
     found = {(r.domain, r.lang, r.source): r.budget for r in budget_sources(frame, budget, 2, WEIGHTS).collect()}
     assert found == pytest.approx(expected(sources, budget, 2))
