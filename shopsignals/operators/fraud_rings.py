@@ -103,7 +103,9 @@ def shared_ip_customer_groups(
 ) -> DataFrame:
     """One row per customer in a group of two or more linked customers:
     ``customer_id``, ``group_id`` (smallest id in the group), ``group_size``."""
-    components = connected_components(shared_ip_links(logins, as_of, days, max_sharing))
+    shared_root(logins.sparkSession)
+    links = shared_ip_links(logins, as_of, days, max_sharing).checkpoint()  # read again in each round
+    components = connected_components(links)
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return components.join(sizes, "component").select(
         F.col("vertex").alias("customer_id"),

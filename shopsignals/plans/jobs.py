@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.functions.dates import as_of_date
 from shopsignals.operators import churn, cleaning, engagement, fraud, sales, spending
-from shopsignals.plans.settings import scratch_folder
+from shopsignals.plans.settings import scratch_folder, scratch_table
 from shopsignals.sources.audit import append_audit
 from shopsignals.sources.quality import require_columns
 from shopsignals.sources.tables import read_table, register_external_table, write_table
@@ -176,6 +176,7 @@ def sales_trends_job(spark, input_db, output_db, target_path, job_name="sales_tr
     The combined fact is written once to the shared checkpoint folder and
     every report scans that copy, so joins run once, each report reads only
     the columns it needs, and a lost executor never forces the joins again.
+    The copy is removed at the end.
     With ``with_segments`` the customer segments of current sales are also
     published, as ``<job_name>_customer_segmented``.
     """
@@ -185,26 +186,24 @@ def sales_trends_job(spark, input_db, output_db, target_path, job_name="sales_tr
         t = _inputs(spark, input_db, ["shop_orders", "order_items", "products", "historical_customer_sales"])
         lines = sales.sales_lines(t["shop_orders"], t["order_items"], t["products"])
         fact = sales.sales_history(lines, sales.conform_history(t["historical_customer_sales"]))
-        stage = scratch_folder(spark, f"{job_name}-fact")
-        fact.write.mode("overwrite").parquet(stage)
-        fact = spark.read.parquet(stage)
         products = t["products"]
-        reports = {
-            "peak_sales_months": sales.peak_sales_months(fact),
-            "top_customers": sales.top_customer_products(fact, products),
-            "customer_purchase_trend": sales.customer_purchase_trend(fact),
-            "retention_rate_pct": sales.yearly_retention(fact),
-            "month_over_month_growth_pct": sales.product_mom_growth(fact, products),
-            "yoy_comparison": sales.top_customer_yoy(fact, products),
-        }
-        if with_segments:
-            reports["customer_segmented"] = sales.customer_segments(lines)
-        total = 0
-        for name, report in reports.items():
-            table = f"{job_name}_{name}"
-            total += write_table(report, _join(target_path, job_name, name), output_db, table)
-            published[table] = table
-        return total
+        with scratch_table(fact, f"{job_name}-fact") as fact:
+            reports = {
+                "peak_sales_months": sales.peak_sales_months(fact),
+                "top_customers": sales.top_customer_products(fact, products),
+                "customer_purchase_trend": sales.customer_purchase_trend(fact),
+                "retention_rate_pct": sales.yearly_retention(fact),
+                "month_over_month_growth_pct": sales.product_mom_growth(fact, products),
+                "yoy_comparison": sales.top_customer_yoy(fact, products),
+            }
+            if with_segments:
+                reports["customer_segmented"] = sales.customer_segments(lines)
+            total = 0
+            for name, report in reports.items():
+                table = f"{job_name}_{name}"
+                total += write_table(report, _join(target_path, job_name, name), output_db, table)
+                published[table] = table
+            return total
 
     audited(spark, job_name, target_path, body)
     return _published_counts(spark, output_db, published)

@@ -9,8 +9,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Closing date of the shop's current books, used when no date is configured.
 DEFAULT_AS_OF = "2026-12-31"
@@ -47,3 +49,19 @@ def shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``frame`` written once to a new scratch folder and read from there.
+
+    The folder is gone when the block ends, also after a failure.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, purpose)
+    try:
+        frame.write.parquet(folder)
+        yield spark.read.parquet(folder)
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)

@@ -175,6 +175,16 @@ LOGIN_ALERTS_SCHEMA = T.StructType(
 )
 
 
+LOGIN_ADDRESSES_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("login_date", T.DateType()),
+        T.StructField("ip_address", T.StringType()),
+        T.StructField("logins", T.LongType()),
+    ]
+)
+
+
 def start_login_daily_alerts(
     spark: SparkSession,
     feed: str,
@@ -187,22 +197,37 @@ def start_login_daily_alerts(
 ) -> StreamingQuery:
     """Per customer and day, alert when addresses or logins cross a limit.
 
-    The state per (customer, day) is a login count and the set of addresses
-    seen; counts only grow, so an alert once raised stays raised.
+    The state holds one login count per customer, day and address, so a day
+    with any number of addresses spreads over many rows. Changed counts go to
+    an address table, from which the touched days are counted again.
     """
     logins = read_feed(spark, feed, LOGINS_FEED, max_files_per_trigger)
-    daily = (
-        logins.groupBy("customer_id", "login_date")
-        .agg(F.count(F.lit(1)).alias("logins"), F.collect_set("ip_address").alias("_ips"))
-        .select("customer_id", "login_date", "logins", F.size("_ips").cast("long").alias("unique_ips"))
-    )
+    by_address = logins.groupBy("customer_id", "login_date", "ip_address").agg(F.count(F.lit(1)).alias("logins"))
+    addresses_base, alerts_base = f"{table_base.rstrip('/')}/addresses", f"{table_base.rstrip('/')}/alerts"
     keep = (F.col("unique_ips") > max_ips) | (F.col("logins") > max_attempts)
-    sink = _upsert_sink(table_base, replace_by_key(["customer_id", "login_date"], keep), LOGIN_ALERTS_SCHEMA)
-    return _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        session, changed = changed.sparkSession, changed.persist()
+        version = merge_snapshot(session, addresses_base, changed,
+                                 replace_by_key(["customer_id", "login_date", "ip_address"]),
+                                 batch_id=batch_id, schema=LOGIN_ADDRESSES_SCHEMA)
+        current = session.read.schema(LOGIN_ADDRESSES_SCHEMA).parquet(version_path(addresses_base, version))
+        days = changed.select(F.col("customer_id").alias("_customer"), F.col("login_date").alias("_day")).distinct()
+        touched = F.col("customer_id").eqNullSafe(F.col("_customer")) & F.col("login_date").eqNullSafe(F.col("_day"))
+        daily = (
+            current.join(days, touched, "left_semi")
+            .groupBy("customer_id", "login_date")
+            .agg(F.sum("logins").alias("logins"), F.count("ip_address").alias("unique_ips"))
+        )
+        merge_snapshot(session, alerts_base, daily, replace_by_key(["customer_id", "login_date"], keep),
+                       batch_id=batch_id, schema=LOGIN_ALERTS_SCHEMA)
+        changed.unpersist()
+
+    return _start(by_address.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 def read_login_daily_alerts(spark: SparkSession, table_base: str) -> DataFrame:
-    return read_latest(spark, table_base, LOGIN_ALERTS_SCHEMA)
+    return read_latest(spark, f"{table_base.rstrip('/')}/alerts", LOGIN_ALERTS_SCHEMA)
 
 
 # Interaction counts ---------------------------------------------------------------
@@ -372,7 +397,7 @@ def start_high_spend_windows(
     keep = (F.col("total_spent") > max_spent) | (F.col("order_count") > max_orders)
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        session = changed.sparkSession
+        session, changed = changed.sparkSession, changed.persist()
         version = merge_snapshot(session, daily_base, changed, replace_by_key(["customer_id", "day"]),
                                  batch_id=batch_id, schema=SPEND_DAILY_SCHEMA)
         current = session.read.schema(SPEND_DAILY_SCHEMA).parquet(version_path(daily_base, version))
@@ -382,6 +407,7 @@ def start_high_spend_windows(
         ])
         merge_snapshot(session, windows_base, windows, replace_by_key(["customer_id", "window_end"], keep),
                        batch_id=batch_id, schema=SPEND_WINDOWS_SCHEMA)
+        changed.unpersist()
 
     return _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
@@ -408,8 +434,8 @@ DAILY_ACTIVITY_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),
         T.StructField("day", T.DateType()),
+        T.StructField("ip_address", T.StringType()),
         T.StructField("attempts", T.LongType()),
-        T.StructField("ips", T.ArrayType(T.StringType())),
         T.StructField("orders", T.LongType()),
         T.StructField("spent", T.DoubleType()),
     ]
@@ -454,12 +480,12 @@ def start_fraud_suspects(
     a trailing window ending on each day (``days + 1`` calendar days, as a
     batch report run on its end day with a ``days``-day look-back).
 
-    Both feeds are merged into one event stream aggregated per (customer,
-    UTC day) in the state store: logins, the set of addresses, orders and
-    spend. Each micro-batch upserts the changed days into a daily activity
-    table and rebuilds only the windows those days touch, from the daily
-    rows of the customers involved, so state grows with active customer-days
-    rather than with customer-days times the window length.
+    Both feeds are merged into one event stream aggregated per customer, UTC
+    day and address in the state store: logins, orders and spend (orders have
+    no address). Each micro-batch upserts the changed rows into a daily
+    activity table and rebuilds only the windows those days touch, from the
+    daily rows of the customers involved, so state grows with what customers
+    do in a day rather than with that times the window length.
     """
     orders = read_feed(spark, orders_feed, ORDERS_FEED, max_files_per_trigger)
     orders = orders.select(
@@ -481,10 +507,9 @@ def start_fraud_suspects(
     daily = (
         orders.unionByName(logins)
         .where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
-        .groupBy("customer_id", "day")
+        .groupBy("customer_id", "day", "ip_address")
         .agg(
             F.sum("is_login").cast("long").alias("attempts"),
-            F.collect_set("ip_address").alias("ips"),
             F.count("order_id").alias("orders"),
             F.sum("total_amount").alias("spent"),
         )
@@ -495,18 +520,19 @@ def start_fraud_suspects(
     )
 
     def sink(changed: DataFrame, batch_id: int) -> None:
-        session = changed.sparkSession
-        version = merge_snapshot(session, daily_base, changed, replace_by_key(["customer_id", "day"]),
+        session, changed = changed.sparkSession, changed.persist()
+        version = merge_snapshot(session, daily_base, changed, replace_by_key(["customer_id", "day", "ip_address"]),
                                  batch_id=batch_id, schema=DAILY_ACTIVITY_SCHEMA)
         current = session.read.schema(DAILY_ACTIVITY_SCHEMA).parquet(version_path(daily_base, version))
         windows = rebuild_windows(current, changed, days + 1, [
-            F.size(F.array_distinct(F.flatten(F.collect_list("ips")))).cast("long").alias("unique_ips"),
+            F.count_distinct("ip_address").alias("unique_ips"),
             F.sum("attempts").cast("long").alias("total_attempts"),
             F.sum("orders").cast("long").alias("order_count"),
             F.sum("spent").alias("total_spent"),
         ])
         merge_snapshot(session, flags_base, windows, replace_by_key(["customer_id", "window_end"], keep),
                        batch_id=batch_id, schema=FRAUD_WINDOWS_SCHEMA)
+        changed.unpersist()
 
     return _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.operators import churn, cleaning, orders, sales
 from shopsignals.plans import jobs, reports
+from shopsignals.plans.settings import shared_root
 from shopsignals.sources.audit import audit_path
 from shopsignals.sources.quality import DataQualityError, MissingColumnsError, check_quality, quality_report
 from shopsignals.sources.snapshots import committed_versions, merge_snapshot, read_latest, reduce_union
@@ -99,6 +100,8 @@ def test_sales_trends_job_counts(spark, sf0001, warehouse):
     with_segments = jobs.sales_trends_job(spark, raw, out, target, "trends2", with_segments=True)
     segs = {r.table_name: r.row_count for r in with_segments.collect()}
     assert segs["trends2_customer_segmented"] == reports.customer_segments_report(spark, sf0001).count()
+    shared = os.listdir(shared_root(spark).removeprefix("file:"))
+    assert not [name for name in shared if name.startswith(("trends-fact", "trends2-fact"))]
 
 
 def test_promote_tables_copies_bags(spark, sf0001, warehouse):
