@@ -11,8 +11,10 @@ Inside a bucket, members are not paired with each other but with a hub (star
 edges). The hub is the member with the most neighbours in all its buckets: of a
 text and its edited copies, the text that the others are closest to. Buckets
 whose members are still in several components get further hubs, two at a time,
-until those bring no link, so the pairs stay in proportion to the members. All
-links are confirmed on full sets.
+until those bring no link. The members that are left are then joined on their
+rarest shingles: two similar sets share one of those, so no link is lost, and
+what many texts have in common makes no pairs. All links are confirmed on full
+sets.
 """
 
 from __future__ import annotations
@@ -129,6 +131,24 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("src", "dst")
 
 
+def _rare_shingle_pairs(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different components that can reach the similarity.
+
+    Similar sets differ in so few shingles that one of the rarest in each is
+    in both. As many are looked at as the smallest possible overlap leaves out,
+    and one more.
+    """
+    nodes = unsettled.select("node", "label").distinct()
+    each = staged(sets.join(nodes, "node").select("node", "label", F.size("hashes").alias("n"), F.explode("hashes").alias("hash")), "near-shingles")
+    held = each.groupBy("hash").agg(F.count("*").alias("_held"), F.min("label").alias("_lo"), F.max("label").alias("_hi"))
+    rarest = F.row_number().over(Window.partitionBy("node").orderBy("_held", "hash"))
+    first = each.join(held, "hash").withColumn("_rank", rarest).where((F.col("n") - F.col("_rank") + 1) * 100 >= F.col("n") * percent)
+    first = staged(first.where("_lo < _hi").select("hash", "node", "label", "n"), "near-rarest")
+    other = first.select("hash", F.col("node").alias("dst"), F.col("label").alias("_label"), F.col("n").alias("_n"))
+    alike = (F.col("n") * 100 >= F.col("_n") * percent) & (F.col("_n") * 100 >= F.col("n") * percent)
+    return first.join(other, "hash").where((F.col("node") < F.col("dst")) & (F.col("label") != F.col("_label")) & alike).select(F.col("node").alias("src"), "dst").distinct()
+
+
 def _components(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components of the confirmed links: (vertex, component).
 
@@ -158,10 +178,15 @@ def _components(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         )
         pairs = unsettled.join(hubs, "bucket").where("label <> _own").select("src", F.col("node").alias("dst")).distinct()
         found = staged(_linked(pairs, sets, percent), "near-links")
-        if found.isEmpty():
-            return components
+        settled = found.isEmpty()
+        if settled:
+            found = staged(_linked(_rare_shingle_pairs(unsettled, sets, percent), sets, percent), "near-links")
+            if found.isEmpty():
+                return components
         links = found if links is None else staged(links.unionByName(found), "near-links")
         components = staged(connected_components(links), "near-components")
+        if settled:
+            return components
         done, wanted = wanted, wanted + 2
 
 
