@@ -7,6 +7,10 @@ names keep gender, script and case. The same entity gets the same stand-in
 everywhere, in whatever form it is written. Stand-ins that meet another one or
 a real entity are drawn again, so different entities stay different.
 
+Each word of a name has a stand-in of its own, so "Mr. John Smith" and
+"Mr. Smith" share a surname. Names found after a title are also replaced where
+the same text mentions them without one.
+
 Texts are cut at the entities and put together again around the stand-ins. All
 of it is Spark expressions; only texts with entities are joined.
 """
@@ -22,6 +26,10 @@ FEMALE_TITLES = ("Mrs", "Ms", "Frau", "Madame", "Mme", "Señora", "Sra", "гос
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин")
 _TITLES = "|".join(sorted(FEMALE_TITLES + MALE_TITLES, key=len, reverse=True))
 
+#: A capitalised word without a possessive "'s", or an initial before another one.
+_NAME_WORD = r"\p{Lu}(?:(?:[\p{L}-]|'(?!s(?!\p{L})))++|\.(?= \p{Lu}))"
+_PLAIN_NAME = rf"(?<!\p{{L}}){_NAME_WORD}"
+
 #: Kinds of entities by pattern. The first that fits counts. Possessive runs after a check of the character before keep long texts linear.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+[\p{L}\p{N}-]*[\p{L}\p{N}]",
@@ -30,7 +38,7 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "card": r"(?<![\d])\d(?:[ -]?\d){12,18}(?![\d])",
-    "name": rf"(?<!\p{{L}})(?:{_TITLES})\.? \p{{Lu}}[\p{{L}}'-]++(?: \p{{Lu}}[\p{{L}}'-]++)?",
+    "name": rf"(?<!\p{{L}})(?:{_TITLES})\.?(?: {_NAME_WORD})++",
 }
 #: Entities start a word or with a digit, so positions inside words are passed over at once.
 ANY_ENTITY = r"(?:(?<![\p{L}\p{N}])|(?=\d))(?:" + "|".join(PATTERNS.values()) + ")"
@@ -80,13 +88,12 @@ def _stand_in(key: str, attempt: int) -> Column:
     digest = _hash(key, F.col("kind"), F.col("canonical"), F.lit(str(attempt)))
     digits = F.translate(F.concat(digest, F.reverse(digest)), "abcdef", "493827")
     octets = F.concat_ws(".", *(F.conv(F.substring(digest, 1 + 2 * k, 2), 16, 10) for k in range(4)))
-    given = _hash(key, F.lit("given"), F.element_at(F.split("canonical", " "), 2))
     ending = F.when(F.col("alphabet")[0] == "ba", F.when(F.col("female"), "na").otherwise("ro")).otherwise(F.when(F.col("female"), "на").otherwise("ро"))
     return (
         F.when(F.col("kind") == "email", F.concat(_word(digest, 1, 3 + attempt), F.lit("."), F.substring(digits, 20, 3 + attempt), F.lit("@"), _word(digest, 40, 3), F.lit(".example.org")))
         .when(F.col("kind") == "secret", F.substr(F.repeat(digest, F.ceil(F.length("canonical") / 64).cast("int")), F.lit(1), F.length("canonical")))
         .when(F.col("kind") == "ip", octets)
-        .when(F.col("kind") == "name", F.concat_ws(" ", F.initcap(_word(digest, 1, 4 + attempt)), F.when(F.size(F.split("canonical", " ")) > 1, F.initcap(F.concat(_word(given, 1, 2), ending)))))
+        .when(F.col("kind") == "name", F.when(F.col("given"), F.concat(_word(digest, 1, 3 + attempt), ending)).otherwise(_word(digest, 1, 4 + attempt)))
         .when(F.col("kind") == "phone", F.concat(F.substring("canonical", 1, 1), F.substring(digits, 1, 40)))
         .when(F.col("kind") == "card", F.concat(F.substring("canonical", 1, 1), F.substring(digits, 1, 40)))
         .otherwise(F.substring(digits, 1, 40))
@@ -94,28 +101,42 @@ def _stand_in(key: str, attempt: int) -> Column:
 
 
 def _described(entities: DataFrame) -> DataFrame:
-    """``entity`` with its kind and what makes two entities the same."""
+    """``entity`` with its kind and what makes two entities the same. A name has a row for each word after the title."""
     words = F.split(F.col("entity"), " ")
-    name = F.when(F.size(words) > 2, F.concat_ws(" ", words[2], words[1])).otherwise(words[1])
+    parts = F.when(F.col("kind") == "name", F.slice(words, 2, F.size(words) - 1)).otherwise(F.array("entity"))
     cyrillic = F.col("entity").rlike(r"\p{IsCyrillic}")
     pools = {k: F.array(*map(F.lit, v)) for k, v in _SYLLABLES.items()}
-    return entities.withColumn("kind", _kind()).select(
+    return entities.withColumn("kind", _kind()).select("*", F.posexplode(parts).alias("position", "part")).select(
         "entity",
         "kind",
+        "position",
+        "part",
         F.when(F.col("kind").isin("phone", "card", "ssn"), _digits("entity"))
-        .when(F.col("kind") == "name", F.lower(name))
+        .when(F.col("kind") == "name", F.lower("part"))
         .when(F.col("kind") == "ip", F.col("entity"))
         .otherwise(F.lower("entity"))
         .alias("canonical"),
         ((F.col("kind") == "name") & F.regexp_replace(words[0], r"\.", "").isin(*FEMALE_TITLES)).alias("female"),
+        ((F.col("kind") == "name") & (F.col("position") < F.size(words) - 2)).alias("given"),
         F.when(cyrillic & (F.col("kind") == "name"), pools["cyrillic"]).otherwise(pools["latin"]).alias("alphabet"),
     )
 
 
+def _cased(word: Column, stand_in: Column) -> Column:
+    """A name's stand-in in capitals if the word is."""
+    return F.when((F.length(word) > 1) & (F.upper(word) == word), F.upper(stand_in)).otherwise(F.initcap(stand_in))
+
+
+def _without_names(gap: Column) -> Column:
+    """Text between entities with the words in ``names`` replaced."""
+    new = lambda before, word: F.concat(before, F.coalesce(_cased(word, F.col("names")[F.lower(word)]), word, F.lit("")))
+    return F.array_join(F.zip_with(F.split(gap, _PLAIN_NAME, -1), F.regexp_extract_all(gap, F.lit(_PLAIN_NAME), 0), new), "")
+
+
 def draw_stand_ins(entities: DataFrame, key: str) -> DataFrame:
-    """A different stand-in for each different entity: ``entity``, ``kind``, ``replacement``."""
+    """A different stand-in for each different entity: ``entity``, ``kind``, ``replacement``, and ``names`` with that of each word of a name."""
     described = staged(_described(entities), "surrogate-entities")
-    pending = described.groupBy("kind", "canonical").agg(F.bool_or("female").alias("female"), F.min("alphabet").alias("alphabet"))
+    pending = described.groupBy("kind", "canonical").agg(F.bool_or("female").alias("female"), F.bool_or("given").alias("given"), F.min("alphabet").alias("alphabet"))
     pending = real = staged(pending, "surrogate-pending")
     drawn, attempt = None, 0
     while True:
@@ -129,17 +150,16 @@ def draw_stand_ins(entities: DataFrame, key: str) -> DataFrame:
         if pending.isEmpty():
             break
         attempt += 1
-    words = F.split("entity", " ")
-    named = F.concat_ws(" ", words[0], F.get(F.split("stand_in", " "), F.lit(1)), F.split("stand_in", " ")[0])
-    formed = (
-        F.when(F.col("kind").isin("phone", "card", "ssn"), _filled("entity", F.col("stand_in")))
-        .when(F.col("kind") == "name", named)
-        .otherwise(F.col("stand_in"))
-    )
+    formed = F.when(F.col("kind").isin("phone", "card", "ssn"), _filled("entity", F.col("stand_in"))).otherwise(F.col("stand_in"))
     capitals = (F.upper("entity") == F.col("entity")) & (F.lower("entity") != F.col("entity"))
-    return described.join(drawn, ["kind", "canonical"]).select(
-        "entity", "kind", F.when(capitals, F.upper(formed)).otherwise(formed).alias("replacement")
+    each = described.join(drawn, ["kind", "canonical"])
+    no_names = F.array().cast("array<struct<word:string,stand_in:string>>")
+    others = each.where("kind <> 'name'").select("entity", "kind", F.when(capitals, F.upper(formed)).otherwise(formed).alias("replacement"), no_names.alias("names"))
+    words = F.array_sort(F.collect_list(F.struct("position", _cased(F.col("part"), F.col("stand_in")).alias("new"))))
+    names = each.where("kind = 'name'").groupBy("entity", "kind").agg(
+        F.array_join(words["new"], " ").alias("_new"), F.collect_set(F.struct(F.col("canonical").alias("word"), "stand_in")).alias("names")
     )
+    return others.unionByName(names.select("entity", "kind", F.concat_ws(" ", F.split("entity", " ")[0], "_new").alias("replacement"), "names"))
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
@@ -160,9 +180,14 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     )
     stand_ins = staged(draw_stand_ins(held.select("entity").distinct(), key), "surrogate-replacements")
     per_text = held.join(stand_ins, "entity").groupBy("text_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "replacement"))).alias("replacements")
+        F.map_from_entries(F.collect_list(F.struct("entity", "replacement"))).alias("replacements"),
+        F.map_from_entries(F.array_distinct(F.flatten(F.collect_list("names")))).alias("names"),
     )
-    gaps = F.split("row.text", ANY_ENTITY, -1)
+    between = F.split("row.text", ANY_ENTITY, -1)
+    named = F.size("names") > 0
+    gaps = F.when(named, F.transform(between, _without_names)).otherwise(between)
+    known = lambda gap: F.size(F.filter(F.regexp_extract_all(gap, F.lit(_PLAIN_NAME), 0), lambda word: F.col("names")[F.lower(word)].isNotNull()))
+    plain = F.when(named, F.aggregate(between, F.lit(0), lambda n, gap: n + known(gap))).otherwise(0)
     new = F.array_join(F.zip_with(gaps, "entities", lambda gap, e: F.concat(gap, F.coalesce(F.col("replacements")[e], F.lit("")))), "")
     columns = [F.col(f"row.`{c}`") if c.lower() != "text" else F.col("_new").alias(c) for c in own]
     changed = (
@@ -170,7 +195,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         .withColumn("text_key", text_key)
         .join(per_text, "text_key")
         .withColumn("_new", new)
-        .select(*columns, F.size("entities").alias("n_replaced"))
+        .select(*columns, (F.size("entities") + plain).alias("n_replaced"))
     )
     same = found.where(F.coalesce(F.size("entities"), F.lit(0)) <= 0).select("row.*", F.lit(0).alias("n_replaced"))
     return same.unionByName(changed)

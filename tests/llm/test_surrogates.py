@@ -42,6 +42,17 @@ def test_same_entity_in_other_forms_and_with_other_keys(spark):
     assert all(a != b for a, b in zip(new, replaced(spark, texts, "other"), strict=True))
 
 
+def test_one_person_keeps_one_name(spark):
+    # Made-up persons.
+    texts = ["Mr. John Smith came. Smith's car, said John Smith to SMITH and Smithson.", "Mr. Smith", "Mr. Martin Luther King spoke", "Mr. J. Doe", "Smith alone"]
+    first, second, third, fourth, fifth = replaced(spark, texts)
+    given, surname = first.split()[1:3]
+    assert first == f"Mr. {given} {surname} came. {surname}'s car, said {given} {surname} to {surname.upper()} and Smithson."
+    assert second == f"Mr. {surname}" and surname != "Smith" and given != "John"
+    assert re.fullmatch(r"Mr\. \w+ \w+ \w+ spoke", third) and not set(third.split()) & {"Martin", "Luther", "King"}
+    assert "Doe" not in fourth and fifth == "Smith alone"
+
+
 def test_clean_and_odd_texts_stay(spark):
     texts = [None, "", "Version 2.0. CC BY-NC 4.0", "on 2026-12-31 at 12:30", "1.2.3", "a @ b", "x" * 300_000, "1 2 3 4 5", "Mr and Mrs"]
     assert replaced(spark, texts) == texts
