@@ -6,13 +6,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignals.llm import (
+    alignment,
     decontamination,
     language,
     mixing,
     near_dedup,
+    packing,
     passages,
     quality_rules,
     sharding,
@@ -82,3 +86,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents chosen for the training mix, by epoch."""
     return mixing.source_mix(_table(spark, folder, "documents"))
+
+
+def _tokenizer(name: str) -> str:
+    """A file of the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in each document."""
+    documents = _table(spark, folder, "documents")
+    return alignment.align_tokens(documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents and their places in training sequences."""
+    return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), with_ids=False)
