@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shopsignals.llm import kernels as K
 from shopsignals.llm.tokens import token_ids
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 24
 CONTEXTS = (2048, 1024, 512)
 
 

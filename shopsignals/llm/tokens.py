@@ -8,6 +8,7 @@ space and between letters and punctuation.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -16,8 +17,8 @@ import pyarrow as pa
 
 from shopsignals.llm import kernels as K
 
-#: Stretches remembered by one worker.
-REMEMBERED = 400_000
+#: Stretches remembered by one worker, and those worked out at a time.
+REMEMBERED, AT_ONCE = 400_000, 1 << 14
 
 _ASCII = K.byte_set((0x21, 0x7F))
 #: First bytes of characters of two, three and four bytes of which none is white space.
@@ -47,16 +48,18 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray
 class Remembered:
     """Results of a function of many stretches, each worked out once."""
 
-    def __init__(self, work_out: Callable[[list[bytes]], list]):
-        self._work_out, self._known = work_out, {}
+    def __init__(self, work_out: Callable[[list[bytes]], list], most: int = REMEMBERED):
+        self._work_out, self._most, self._known = work_out, most, {}
 
     def __call__(self, distinct: pa.Array) -> list:
         keys = distinct.to_pylist()
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > self._most:
             self._known = {}
         known = self._known
         new = [key for key in keys if key not in known]
-        known.update(zip(new, self._work_out(new) if new else (), strict=True))
+        for first in range(0, len(new), AT_ONCE):
+            some = new[first : first + AT_ONCE]
+            known.update(zip(some, self._work_out(some), strict=True))
         return [known[key] for key in keys]
 
 
@@ -71,10 +74,23 @@ def _id_bytes(path: str) -> Remembered:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    splits, lowers = tokenizer.pre_tokenizer, tokenizer.normalizer
+    #: Whether a plain word after a space reaches the model in lower case, alone and without the space.
+    direct = bool(splits and lowers) and [w for w, _ in splits.pre_tokenize_str(lowers.normalize_str(" Word"))] == ["word"]
 
     def work_out(pieces: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch([piece.decode() for piece in pieces], add_special_tokens=False)
-        return [np.array(one.ids, np.uint32).tobytes() for one in found]
+        texts = [piece.decode() for piece in pieces]
+        found: list = [None] * len(texts)
+        if direct:
+            for k, text in enumerate(texts):
+                word = text.strip(" ")
+                if word.isascii() and word.isalpha():
+                    found[k] = array("I", [token.id for token in tokenizer.model.tokenize(word.lower())]).tobytes()
+        others = [k for k, ids in enumerate(found) if ids is None]
+        encoded = tokenizer.encode_batch([texts[k] for k in others], add_special_tokens=False)
+        for k, one in zip(others, encoded, strict=True):
+            found[k] = array("I", one.ids).tobytes()
+        return found
 
     return Remembered(work_out)
 
