@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ from shopsignals.llm.storage import staged
 from shopsignals.llm.tokens import Remembered, spread, stretches
 
 BLOCK_BYTES = 1 << 22
+#: Stretches that one worker remembers.
+REMEMBERED = 250_000
 
 
 def byte_level_values() -> dict[str, int]:
@@ -82,40 +84,43 @@ def _aligned(byte_model: str, piece_model: str) -> Remembered:
     b_bytes = [_piece_bytes(b_model.id_to_piece(k)) for k in range(b_model.get_piece_size())]
     a_size, b_size = (np.array([len(t) for t in table]) for table in (a_bytes, b_bytes))
 
+    #: Each id with what may follow it: A's by "," or "|", then B's by "," or ";".
+    shown = [f"{k}{mark}" for table, marks in ((a_bytes, ",|"), (b_bytes, ",;")) for k in range(len(table)) for mark in marks]
+
     def work_out(pieces: list[bytes]) -> list[tuple | None]:
         texts = [piece.decode() for piece in pieces]
         a_ids = [one.ids for one in a_model.encode_batch(texts, add_special_tokens=False)]
         # The model puts a space before a text. A line break keeps that space apart; both are cut off.
         b_ids = [ids[2:] for ids in b_model.encode(["\n" + text for text in texts], num_threads=1)]
-        whole = [
-            b"".join([a_bytes[k] for k in a]) == piece == b"".join([b_bytes[k] for k in b])
-            for piece, a, b in zip(pieces, a_ids, b_ids, strict=True)
-        ]
-        a_ids = [ids if ok else [] for ids, ok in zip(a_ids, whole, strict=True)]
-        b_ids = [ids if ok else [] for ids, ok in zip(b_ids, whole, strict=True)]
-        a, b = (np.fromiter((k for ids in x for k in ids), np.int64) for x in (a_ids, b_ids))
+        written = lambda table, ids: b"".join([table[k] for k in ids])
+        if written(a_bytes, chain(*a_ids)) == b"".join(pieces) == written(b_bytes, chain(*b_ids)):
+            whole = [True] * len(pieces)
+        else:
+            whole = [written(a_bytes, a) == piece == written(b_bytes, b) for piece, a, b in zip(pieces, a_ids, b_ids, strict=True)]
+            a_ids, b_ids = ([ids if ok else [] for ids, ok in zip(x, whole, strict=True)] for x in (a_ids, b_ids))
+        a, b = (np.array(list(chain(*x)), np.int64) for x in (a_ids, b_ids))
         end_a, end_b = np.cumsum(a_size[a]), np.cumsum(b_size[b])
         start_a, start_b = end_a - a_size[a], end_b - b_size[b]
         in_a, in_b = groups_of([start_a, start_b], [end_a, end_b])
         left, right = linked_tokens(start_a, end_a, start_b, end_b)
         links = (a[left] << 32 | b[right]).tobytes()
-        n = int(in_a[-1]) + 1 if len(in_a) else 0
-        numbers = np.arange(n + 1)
-        cuts_a, cuts_b = np.searchsorted(in_a, numbers).tolist(), np.searchsorted(in_b, numbers).tolist()
-        name_a, name_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        shown = [
-            f"{','.join(name_a[p:q])}|{','.join(name_b[r:s])}"
-            for (p, q), (r, s) in zip(pairwise(cuts_a), pairwise(cuts_b), strict=True)
-        ]
-        to_a = np.cumsum([0, *map(len, a_ids)])
-        to_group = np.searchsorted(cuts_a, to_a).tolist()
+
+        last = lambda group: np.diff(group, append=-1) != 0
+        marked = np.concatenate([2 * a + last(in_a), 2 * (b + len(a_bytes)) + last(in_b)])
+        order = np.argsort(np.concatenate([2 * in_a, 2 * in_b + 1]), kind="stable")
+        names = [shown[k] for k in marked[order].tolist()]
+        n_a, n_b = (np.array([len(ids) for ids in x]) for x in (a_ids, b_ids))
+        to_a, to_name = np.cumsum([0, *n_a]), np.cumsum([0, *(n_a + n_b)]).tolist()
+        n_groups = np.diff(np.append(0, np.cumsum(last(in_a)))[to_a]).tolist()
         to_link = (8 * np.searchsorted(left, to_a)).tolist()
         return [
-            (len(a_ids[k]), len(b_ids[k]), to_group[k + 1] - to_group[k], links[to_link[k] : to_link[k + 1]], ";".join(shown[to_group[k] : to_group[k + 1]]).encode()) if whole[k] else None
-            for k in range(len(pieces))
+            (a, b, groups, links[p:q], "".join(names[r:s]).encode()) if ok else None
+            for ok, a, b, groups, (p, q), (r, s) in zip(
+                whole, n_a.tolist(), n_b.tolist(), n_groups, pairwise(to_link), pairwise(to_name), strict=True
+            )
         ]
 
-    return Remembered(work_out)
+    return Remembered(work_out, REMEMBERED)
 
 
 _TOTALS = ["n_a", "n_b", "n_groups", "n_links"]
@@ -140,7 +145,7 @@ def _block(texts: Remembered, ids: pa.Array, data: np.ndarray, offsets: np.ndarr
     tiles = texts(pieces.dictionary)
     which = pieces.indices.to_numpy().astype(np.int64)
     document = np.repeat(np.arange(n_docs), np.diff(bounds))
-    broken = np.zeros(n_docs, bool)
+    broken = np.diff(offsets) <= 1  # no text after the space
     broken[document[np.array([t is None for t in tiles], bool)[which]]] = True
     tiles = [t or (0, 0, 0, b"", b"") for t in tiles]
     sizes = np.array([(a, b, g, len(links) // 8) for a, b, g, links, _ in tiles], np.int64).reshape(-1, 4)
@@ -152,7 +157,7 @@ def _block(texts: Remembered, ids: pa.Array, data: np.ndarray, offsets: np.ndarr
     names = [t[4] for t in tiles]
     order = which.tolist()
     shown = [
-        "" if bad or p == q else hashlib.sha256(b";".join([names[k] for k in order[p:q]])).hexdigest()
+        "" if bad or p == q else hashlib.sha256(b"".join([names[k] for k in order[p:q]])[:-1]).hexdigest()
         for p, q, bad in zip(bounds[:-1].tolist(), bounds[1:].tolist(), broken.tolist(), strict=True)
     ]
     own, times = np.unique((document * len(tiles) + which)[~broken[document]], return_counts=True)
@@ -174,8 +179,7 @@ def _blocks(byte_model: str, piece_model: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, number = _aligned(byte_model, piece_model), TaskContext.get().partitionId() << 32
         for batch in batches:
-            filled = pc.if_else(pc.equal(pc.binary_length(batch["text"]), 0), None, batch["text"])
-            spaced = pc.binary_join_element_wise(" ", filled, "")
+            spaced = pc.binary_join_element_wise(" ", batch["text"], "")
             for first, data, offsets in K.text_blocks(spaced, BLOCK_BYTES):
                 columns = _block(texts, batch["doc_id"][first : first + len(offsets) - 1], data, offsets, number)
                 yield pa.RecordBatch.from_arrays(columns, list(_BLOCK))
