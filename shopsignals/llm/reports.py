@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopsignals.llm import (
     alignment,
+    collocations,
     decontamination,
     language,
     mixing,
@@ -102,3 +103,8 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents and their places in training sequences."""
     return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), with_ids=False)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
