@@ -28,11 +28,11 @@ from pyspark.sql import functions as F
 
 from shopsignals.llm import kernels as K
 from shopsignals.llm.storage import staged
-from shopsignals.llm.tokens import Remembered, spread, stretches
+from shopsignals.llm.tokens import Remembered, encoder, spread, stretches
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 #: Stretches that one worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 160_000
 
 
 def byte_level_values() -> dict[str, int]:
@@ -77,6 +77,7 @@ def _aligned(byte_model: str, piece_model: str) -> Remembered:
 
     a_model, b_model = Tokenizer.from_file(byte_model), SentencePieceProcessor(model_file=piece_model)
     a_model.encode_special_tokens = True
+    encode = encoder(a_model)
     value = byte_level_values()
     a_bytes = [b""] * a_model.get_vocab_size()
     for token, k in a_model.get_vocab().items():
@@ -89,7 +90,7 @@ def _aligned(byte_model: str, piece_model: str) -> Remembered:
 
     def work_out(pieces: list[bytes]) -> list[tuple | None]:
         texts = [piece.decode() for piece in pieces]
-        a_ids = [one.ids for one in a_model.encode_batch(texts, add_special_tokens=False)]
+        a_ids = encode(texts)
         # The model puts a space before a text. A line break keeps that space apart; both are cut off.
         b_ids = [ids[2:] for ids in b_model.encode(["\n" + text for text in texts], num_threads=1)]
         written = lambda table, ids: b"".join([table[k] for k in ids])

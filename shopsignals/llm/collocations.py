@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from shopsignals.llm import kernels as K
 from shopsignals.llm.storage import staged
 
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: ``.,;:!?`` and line ends close a piece.
 _STOP = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _WORD = ~(_STOP | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8)))
@@ -89,7 +89,10 @@ def phrase_counts(documents: DataFrame, words: int = 3, least: int = 10) -> tupl
     table, frequent = rows.mapInArrow(_grams(words), "lang string, phrase string, f long"), None
     for k in range(words, 0, -1):
         # Grams shorter than k end a piece; they stay as they are until their turn.
-        table = staged(table.groupBy("lang", _first(k).alias("phrase")).agg(F.sum("f").alias("f")), f"phrases-{k}")
+        table = table.select("lang", _first(k).alias("phrase"), "f")
+        if k == words:  # each task's grams are counted by then, and nearly all differ
+            table = table.repartition("lang", "phrase")
+        table = staged(table.groupBy("lang", "phrase").agg(F.sum("f").alias("f")), f"phrases-{k}")
         own = table.where((F.col("f") >= least) & (_length() == k))
         frequent = own if frequent is None else frequent.unionByName(own)
     return staged(frequent, "phrases-frequent"), table.groupBy("lang").agg(F.sum("f").alias("n"))

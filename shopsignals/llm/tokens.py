@@ -69,30 +69,33 @@ def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)
 
 
-@lru_cache(maxsize=2)
-def _id_bytes(path: str) -> Remembered:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    splits, lowers = tokenizer.pre_tokenizer, tokenizer.normalizer
-    #: Whether a plain word after a space reaches the model in lower case, alone and without the space.
-    direct = bool(splits and lowers) and [w for w, _ in splits.pre_tokenize_str(lowers.normalize_str(" Word"))] == ["word"]
-
-    def work_out(pieces: list[bytes]) -> list[bytes]:
-        texts = [piece.decode() for piece in pieces]
+def encoder(tokenizer) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes many texts; plain words after a space go straight to the tokenizer's model, which is faster."""
+    lowers, splits, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+    probe = [word for word, _ in splits.pre_tokenize_str(lowers.normalize_str(" Word") if lowers else " Word")] if splits else []
+    direct = len(probe) == 1 and probe[0][-4:] in ("word", "Word")
+    before, lower = (probe[0][:-4], probe[0].endswith("word")) if direct else ("", False)
+
+    def encode(texts: list[str]) -> list[list[int]]:
         found: list = [None] * len(texts)
-        if direct:
-            for k, text in enumerate(texts):
-                word = text.strip(" ")
-                if word.isascii() and word.isalpha():
-                    found[k] = array("I", [token.id for token in tokenizer.model.tokenize(word.lower())]).tobytes()
+        for k, text in enumerate(texts) if direct else ():
+            word = text[1:]
+            if text[:1] == " " and word.isascii() and word.isalpha():
+                found[k] = [token.id for token in model.tokenize(before + (word.lower() if lower else word))]
         others = [k for k, ids in enumerate(found) if ids is None]
-        encoded = tokenizer.encode_batch([texts[k] for k in others], add_special_tokens=False)
-        for k, one in zip(others, encoded, strict=True):
-            found[k] = array("I", one.ids).tobytes()
+        for k, one in zip(others, tokenizer.encode_batch([texts[k] for k in others], add_special_tokens=False), strict=True):
+            found[k] = one.ids
         return found
 
-    return Remembered(work_out)
+    return encode
+
+
+@lru_cache(maxsize=2)
+def _id_bytes(path: str) -> Remembered:
+    from tokenizers import Tokenizer
+
+    encode = encoder(Tokenizer.from_file(path))
+    return Remembered(lambda pieces: [array("I", ids).tobytes() for ids in encode([piece.decode() for piece in pieces])])
 
 
 def token_ids(path: str, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
