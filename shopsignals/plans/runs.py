@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopsignals.operators.orders import ORDER_COLUMNS, latest_orders
 from shopsignals.plans import jobs
 from shopsignals.plans.settings import report_date, scratch_folder
-from shopsignals.sources.snapshots import committed_versions, merge_snapshot, reduce_union, version_path
+from shopsignals.sources.changes import append_changes, read_changes
 from shopsignals.sources.tables import read_parquet_table, read_table, write_files, write_table
 
 
@@ -101,8 +101,8 @@ def write_table_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_upsert_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the order feed into a stored latest-version table and read it back."""
+    """Add the order feed to a stored table and read the latest version of each order."""
     base = scratch_folder(spark, "orders-latest")
-    feed = read_parquet_table(spark, tables_dir, "shop_orders")
-    merge_snapshot(spark, base, feed.select(*ORDER_COLUMNS), reduce_union(latest_orders))
-    return spark.read.parquet(version_path(base, committed_versions(spark, base)[-1]))
+    feed = read_parquet_table(spark, tables_dir, "shop_orders").select(*ORDER_COLUMNS)
+    append_changes(latest_orders(feed), base, 0)
+    return latest_orders(read_changes(spark, base, feed.schema))

@@ -1,12 +1,13 @@
 """Run settings shared by the report runners and jobs.
 
-The reporting date is read from the Spark conf key ``shopsignals.as_of``;
-when it is unset, reports close the books on ``DEFAULT_AS_OF``.
+Reports are as of the ISO date in the Spark conf key ``shopsignals.as_of``, or
+else in the environment variable ``SHOPSIGNALS_AS_OF``; with neither, as of today.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,15 +15,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Closing date of the shop's current books, used when no date is configured.
-DEFAULT_AS_OF = "2026-12-31"
-AS_OF_CONF = "shopsignals.as_of"
+from shopsignals.functions.dates import as_of_date
+
+AS_OF_CONF, AS_OF_VARIABLE = "shopsignals.as_of", "SHOPSIGNALS_AS_OF"
 
 
 def report_date(spark: SparkSession) -> dt.date:
-    """Reporting date configured on the session, else ``DEFAULT_AS_OF``."""
-    value = spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
-    return dt.date.fromisoformat(value[:10])
+    """Reporting date of the session, else of the environment, else today in UTC."""
+    return as_of_date(spark.conf.get(AS_OF_CONF, None) or os.environ.get(AS_OF_VARIABLE) or None)
 
 
 def shared_root(spark: SparkSession) -> str:

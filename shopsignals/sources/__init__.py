@@ -1,6 +1,7 @@
 """Table sources and sinks: catalog tables, file folders, quality gates, audit log."""
 
 from shopsignals.sources.audit import AUDIT_SCHEMA, append_audit, audit_path
+from shopsignals.sources.changes import append_changes, create_changes, read_changes
 from shopsignals.sources.quality import (
     QUALITY_KEYS,
     MissingColumnsError,
@@ -8,13 +9,6 @@ from shopsignals.sources.quality import (
     quality_report,
     require_columns,
 )
-from shopsignals.sources.snapshots import (
-    committed_versions,
-    merge_snapshot,
-    read_latest,
-    reduce_union,
-    replace_by_key,
-)
 from shopsignals.sources.tables import (
     load_folder_tables,
     read_files,
@@ -34,11 +28,9 @@ __all__ = [
     "check_quality",
     "quality_report",
     "require_columns",
-    "committed_versions",
-    "merge_snapshot",
-    "read_latest",
-    "reduce_union",
-    "replace_by_key",
+    "append_changes",
+    "create_changes",
+    "read_changes",
     "load_folder_tables",
     "read_files",
     "read_parquet_table",

@@ -2,7 +2,7 @@
 
 Each job reads a folder of arriving Parquet files with a declared schema,
 keeps its progress in a checkpoint folder (so a restart resumes where it
-stopped), and writes either an exactly-once append sink or a keyed table of
-numbered snapshots updated per micro-batch (idempotent when a batch is
-replayed after a restart).
+stopped), and writes either an exactly-once append sink or a table of changes
+with one partition for each micro-batch (replaced when a batch is replayed
+after a restart).
 """

@@ -1,20 +1,19 @@
 """Streaming jobs. Each ``start_*`` function returns a started StreamingQuery;
 each ``read_*`` function returns the job's current result table.
 
-Keyed results are stored with :mod:`shopsignals.sources.snapshots`: every
-micro-batch writes snapshot ``v=<batch id>`` computed from the snapshot
-below it, so a batch replayed after a restart produces the same table.
-Aggregations run in update mode with their state in Spark's state store
-(checkpointed, partitioned by key), and only changed keys reach the sink.
+Every micro-batch is summed up by key and appended to a table of changes
+(:mod:`shopsignals.sources.changes`); reading it adds the batches up. A batch
+costs what has arrived, whatever the table holds by then, and a batch replayed
+after a restart gives the same table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.dates import as_of_date, utc_day
@@ -22,7 +21,7 @@ from shopsignals.operators.cleaning import CLEAN_ORDER_COLUMNS
 from shopsignals.operators.engagement import flatten_interactions
 from shopsignals.operators.orders import ORDER_COLUMNS, latest_orders
 from shopsignals.plans.settings import shared_root
-from shopsignals.sources.snapshots import merge_snapshot, read_latest, reduce_union, replace_by_key, version_path
+from shopsignals.sources.changes import append_changes, create_changes, read_changes
 from shopsignals.streaming.feeds import CAMPAIGNS_FEED, LOGINS_FEED, ORDERS_FEED, TICKETS_FEED, read_feed
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -35,11 +34,13 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _upsert_sink(base: str, combine, schema: T.StructType):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_snapshot(batch.sparkSession, base, batch, combine, batch_id=batch_id, schema=schema)
-
-    return sink
+def _append(
+    rows: DataFrame, summed: Callable[[DataFrame], DataFrame], folder: str, schema: str, checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Append what ``summed`` makes of each batch to the changes in ``folder``."""
+    create_changes(rows.sparkSession, folder, schema)
+    sink = lambda batch, batch_id: append_changes(summed(batch), folder, batch_id)
+    return _start(rows.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def _day_micros(day: Column) -> Column:
@@ -110,25 +111,19 @@ def start_orders_latest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Merge each arriving batch into the latest-version-per-order table."""
+    """Keep the latest version of each order: each batch adds the latest of its own."""
     orders = read_feed(spark, feed, ORDERS_FEED, max_files_per_trigger).select(*ORDER_COLUMNS)
-    sink = _upsert_sink(table_base, reduce_union(latest_orders), LATEST_ORDERS_SCHEMA)
-    return _start(orders.writeStream.foreachBatch(sink), checkpoint, available_now)
+    return _append(orders, latest_orders, table_base, LATEST_ORDERS_SCHEMA, checkpoint, available_now)
 
 
 def read_orders_latest(spark: SparkSession, table_base: str) -> DataFrame:
-    return read_latest(spark, table_base, LATEST_ORDERS_SCHEMA)
+    return latest_orders(read_changes(spark, table_base, LATEST_ORDERS_SCHEMA))
 
 
 # Daily revenue ----------------------------------------------------------------
 
-DAILY_REVENUE_SCHEMA = T.StructType(
-    [
-        T.StructField("order_day", T.DateType()),
-        T.StructField("orders", T.LongType()),
-        T.StructField("revenue", T.DoubleType()),
-    ]
-)
+_DAILY_PARTS = "order_day date, orders long, revenue double, latest timestamp"
+DAILY_REVENUE_SCHEMA = "order_day date, orders long, revenue double"
 
 
 def start_daily_revenue(
@@ -140,49 +135,63 @@ def start_daily_revenue(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Daily orders and revenue, counting rows that arrive before the end of
-    the ``late_days``-th day after their order day.
+    """Publish the orders and revenue of each day once, when it can no longer change.
 
-    Whether a row is too late depends only on the row itself, so the totals
-    do not depend on batch boundaries or restarts.
+    A row counts if it arrives before the end of the ``late_days``-th day after
+    its order day. The feed is read in order of arrival; so a day is closed as
+    soon as some row has arrived after its deadline, and the batch that brings
+    it publishes the day.
     """
     orders = read_feed(spark, feed, ORDERS_FEED, max_files_per_trigger)
-    day = utc_day(orders, "order_date")
-    deadline = _day_micros(day) + F.lit((late_days + 1) * _MICROS_PER_DAY)
-    daily = (
-        orders.withColumn("order_day", day)
-        .where(F.unix_micros("ingested_at") < deadline)
-        .groupBy("order_day")
-        .agg(F.count("order_id").alias("orders"), F.sum("total_amount").alias("revenue"))
-    )
-    sink = _upsert_sink(table_base, replace_by_key(["order_day"]), DAILY_REVENUE_SCHEMA)
-    return _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    parts, closed = f"{table_base}/parts", f"{table_base}/closed"
+    create_changes(spark, parts, _DAILY_PARTS)
+    create_changes(spark, closed, DAILY_REVENUE_SCHEMA)
+    deadline = _day_micros(F.col("order_day")) + F.lit((late_days + 1) * _MICROS_PER_DAY)
+    timely = F.unix_micros("ingested_at") < deadline
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        summed = (
+            batch.withColumn("order_day", utc_day(batch, "order_date"))
+            .groupBy("order_day")
+            .agg(
+                F.count(F.when(timely, F.col("order_id"))).alias("orders"),
+                F.sum(F.when(timely, F.col("total_amount"))).alias("revenue"),
+                F.max("ingested_at").alias("latest"),
+                F.count_if(timely).alias("_timely"),
+            )
+        )
+        # A row without a day carries the arrival time of rows that came too late.
+        day = F.when(F.col("_timely") > 0, F.col("order_day")).alias("order_day")
+        append_changes(summed.select(day, "orders", "revenue", "latest"), parts, batch_id)
+        so_far = read_changes(session, parts, _DAILY_PARTS).where(F.col("batch") <= batch_id)
+        clock = lambda rows: rows.agg(F.max(F.unix_micros("latest"))).first()[0]
+        now, before = clock(so_far), clock(so_far.where(F.col("batch") < batch_id))
+        newly = deadline <= F.lit(now)
+        if before is not None:
+            newly &= deadline > F.lit(before)
+        append_changes(_days(so_far.where(newly)), closed, batch_id)
 
-def read_daily_revenue(spark: SparkSession, table_base: str) -> DataFrame:
-    return read_latest(spark, table_base, DAILY_REVENUE_SCHEMA)
+    return _start(orders.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
-# Login alerts -------------------------------------------------------------------
+def _days(parts: DataFrame) -> DataFrame:
+    rows = parts.where(F.col("order_day").isNotNull())
+    return rows.groupBy("order_day").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
 
-LOGIN_ALERTS_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("login_date", T.DateType()),
-        T.StructField("logins", T.LongType()),
-        T.StructField("unique_ips", T.LongType()),
-    ]
-)
 
+def read_daily_revenue(spark: SparkSession, table_base: str, open_days: bool = False) -> DataFrame:
+    """The published days; with ``open_days`` also those that can still change, as they stand."""
+    closed = read_changes(spark, f"{table_base}/closed", DAILY_REVENUE_SCHEMA).drop("batch")
+    if not open_days:
+        return closed
+    parts = _days(read_changes(spark, f"{table_base}/parts", _DAILY_PARTS))
+    return closed.unionByName(parts.join(closed.select("order_day"), "order_day", "left_anti"))
 
-LOGIN_ADDRESSES_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("login_date", T.DateType()),
-        T.StructField("ip_address", T.StringType()),
-        T.StructField("logins", T.LongType()),
-    ]
-)
+
+# Login alerts -------------------------------------------------------------------
+
+_LOGIN_PARTS = "customer_id long, login_date date, ip_address string, logins long"
 
 
 def start_login_daily_alerts(
@@ -190,56 +199,32 @@ def start_login_daily_alerts(
     feed: str,
     table_base: str,
     checkpoint: str,
-    max_ips: int = 3,
-    max_attempts: int = 10,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Per customer and day, alert when addresses or logins cross a limit.
+    """Count arriving logins per customer, day and address, for alerts on busy days.
 
-    The state holds one login count per customer, day and address, so a day
-    with any number of addresses spreads over many rows. Changed counts go to
-    an address table, from which the touched days are counted again.
+    A day with any number of addresses spreads over many rows.
     """
     logins = read_feed(spark, feed, LOGINS_FEED, max_files_per_trigger)
-    by_address = logins.groupBy("customer_id", "login_date", "ip_address").agg(F.count(F.lit(1)).alias("logins"))
-    addresses_base, alerts_base = f"{table_base.rstrip('/')}/addresses", f"{table_base.rstrip('/')}/alerts"
-    keep = (F.col("unique_ips") > max_ips) | (F.col("logins") > max_attempts)
-
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        session, changed = changed.sparkSession, changed.persist()
-        version = merge_snapshot(session, addresses_base, changed,
-                                 replace_by_key(["customer_id", "login_date", "ip_address"]),
-                                 batch_id=batch_id, schema=LOGIN_ADDRESSES_SCHEMA)
-        current = session.read.schema(LOGIN_ADDRESSES_SCHEMA).parquet(version_path(addresses_base, version))
-        days = changed.select(F.col("customer_id").alias("_customer"), F.col("login_date").alias("_day")).distinct()
-        touched = F.col("customer_id").eqNullSafe(F.col("_customer")) & F.col("login_date").eqNullSafe(F.col("_day"))
-        daily = (
-            current.join(days, touched, "left_semi")
-            .groupBy("customer_id", "login_date")
-            .agg(F.sum("logins").alias("logins"), F.count("ip_address").alias("unique_ips"))
-        )
-        merge_snapshot(session, alerts_base, daily, replace_by_key(["customer_id", "login_date"], keep),
-                       batch_id=batch_id, schema=LOGIN_ALERTS_SCHEMA)
-        changed.unpersist()
+    summed = lambda rows: rows.groupBy("customer_id", "login_date", "ip_address").agg(F.count(F.lit(1)).alias("logins"))
+    return _append(logins, summed, table_base, _LOGIN_PARTS, checkpoint, available_now)
 
-    return _start(by_address.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
-
-def read_login_daily_alerts(spark: SparkSession, table_base: str) -> DataFrame:
-    return read_latest(spark, f"{table_base.rstrip('/')}/alerts", LOGIN_ALERTS_SCHEMA)
+def read_login_daily_alerts(spark: SparkSession, table_base: str, max_ips: int = 3, max_attempts: int = 10) -> DataFrame:
+    """Customers and days with more addresses or logins than the limits."""
+    by_address = read_changes(spark, table_base, _LOGIN_PARTS).groupBy("customer_id", "login_date", "ip_address")
+    daily = (
+        by_address.agg(F.sum("logins").alias("logins"))
+        .groupBy("customer_id", "login_date")
+        .agg(F.sum("logins").alias("logins"), F.count("ip_address").alias("unique_ips"))
+    )
+    return daily.where((F.col("unique_ips") > max_ips) | (F.col("logins") > max_attempts))
 
 
 # Interaction counts ---------------------------------------------------------------
 
-INTERACTION_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("Channel", T.StringType()),
-        T.StructField("Action", T.StringType()),
-        T.StructField("interactions", T.LongType()),
-    ]
-)
+_INTERACTION_PARTS = "window_start timestamp, Channel string, Action string, interactions long"
 
 
 def start_interaction_counts(
@@ -258,35 +243,24 @@ def start_interaction_counts(
     """
     campaigns = read_feed(spark, feed, CAMPAIGNS_FEED, max_files_per_trigger)
     micros = F.unix_micros("Timestamp")
-    hourly = (
+    distinct = (
         flatten_interactions(campaigns)
         .where(F.col("InteractionID").isNotNull() & F.col("Timestamp").isNotNull())
         .withColumn("window_start", F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR))))
         .dropDuplicates(["window_start", "Channel", "Action", "InteractionID"])
-        .groupBy("window_start", "Channel", "Action")
-        .agg(F.count(F.lit(1)).alias("interactions"))
-    )
-    sink = _upsert_sink(
-        table_base, replace_by_key(["window_start", "Channel", "Action"]), INTERACTION_COUNTS_SCHEMA
     )
-    return _start(hourly.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    summed = lambda rows: rows.groupBy("window_start", "Channel", "Action").agg(F.count(F.lit(1)).alias("interactions"))
+    return _append(distinct, summed, table_base, _INTERACTION_PARTS, checkpoint, available_now)
 
 
 def read_interaction_counts(spark: SparkSession, table_base: str) -> DataFrame:
-    return read_latest(spark, table_base, INTERACTION_COUNTS_SCHEMA)
+    parts = read_changes(spark, table_base, _INTERACTION_PARTS)
+    return parts.groupBy("window_start", "Channel", "Action").agg(F.sum("interactions").alias("interactions"))
 
 
 # Ticket status ---------------------------------------------------------------------
 
-TICKET_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("TicketID", T.StringType()),
-        T.StructField("CustomerID", T.LongType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("last_update", T.TimestampType()),
-        T.StructField("log_rows", T.LongType()),
-    ]
-)
+_TICKET_PARTS = "TicketID string, CustomerID long, status string, last_update timestamp, log_rows long"
 
 
 def _ticket_state(rows: DataFrame, weight: Column) -> DataFrame:
@@ -307,10 +281,6 @@ def _ticket_state(rows: DataFrame, weight: Column) -> DataFrame:
     )
 
 
-def _merge_tickets(current: DataFrame, updates: DataFrame) -> DataFrame:
-    return _ticket_state(current.unionByName(updates), F.col("log_rows"))
-
-
 def start_latest_ticket_status(
     spark: SparkSession,
     feed: str,
@@ -319,51 +289,62 @@ def start_latest_ticket_status(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Upsert the current status of each ticket from its status feed.
+    """Keep the current status of each ticket from its status feed.
 
     A row becomes current when its time is later, or equal with a greater
     status; every row of a ticket counts in ``log_rows``.
     """
     tickets = read_feed(spark, feed, TICKETS_FEED, max_files_per_trigger)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def summed(batch: DataFrame) -> DataFrame:
         rows = batch.where(F.col("TicketID").isNotNull()).select(
             "TicketID",
             "CustomerID",
             F.col("Issue.Status").alias("status"),
             F.col("Timestamp").alias("last_update"),
         )
-        updates = _ticket_state(rows, F.lit(1))
-        merge_snapshot(batch.sparkSession, table_base, updates, _merge_tickets, batch_id=batch_id,
-                       schema=TICKET_STATE_SCHEMA)
+        return _ticket_state(rows, F.lit(1))
 
-    return _start(tickets.writeStream.foreachBatch(sink), checkpoint, available_now)
+    return _append(tickets, summed, table_base, _TICKET_PARTS, checkpoint, available_now)
 
 
 def read_latest_ticket_status(spark: SparkSession, table_base: str) -> DataFrame:
-    return read_latest(spark, table_base, TICKET_STATE_SCHEMA).where(F.col("last_update").isNotNull())
+    tickets = _ticket_state(read_changes(spark, table_base, _TICKET_PARTS), F.col("log_rows"))
+    return tickets.where(F.col("last_update").isNotNull())
 
 
 # Sliding spend windows -----------------------------------------------------------------
 
-SPEND_WINDOWS_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("window_end", T.DateType()),
-        T.StructField("order_count", T.LongType()),
-        T.StructField("total_spent", T.DoubleType()),
-    ]
-)
+_SPEND_PARTS = "customer_id long, day date, orders long, spent double"
 
 
-SPEND_DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("orders", T.LongType()),
-        T.StructField("spent", T.DoubleType()),
-    ]
-)
+def _trailing(
+    daily: DataFrame, span: int, over_limit: Column, sums: dict[str, Column], running: dict[str, Column] | None = None
+) -> DataFrame:
+    """The days on which a customer's last ``span`` days are over a limit, as ``window_end``.
+
+    ``sums`` cover the window, ``running`` sums everything up to its end.
+    ``daily`` has one value at most for each customer, day and column. What a window holds
+    changes only when a day enters it or leaves it. So there are two rows for
+    each active day; only the days in between that are over the limit are
+    written out.
+    """
+    columns = [name for name in daily.columns if name not in ("customer_id", "day")]
+    leaving = daily.select("customer_id", F.date_add("day", span).alias("day"))
+    changes = daily.unionByName(leaving, allowMissingColumns=True).groupBy("customer_id", "day").agg(*(F.max(c).alias(c) for c in columns))
+    by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("day"))
+    last, so_far = by_day.rangeBetween(1 - span, 0), by_day.rangeBetween(Window.unboundedPreceding, 0)
+    found = changes.select(
+        "customer_id",
+        "day",
+        F.lead(F.date_sub("day", 1)).over(by_day).alias("_until"),
+        *(F.coalesce(value.over(so_far), F.lit(0)).alias(name) for name, value in (running or {}).items()),
+        *(value.over(last).alias(name) for name, value in sums.items()),
+    )
+    # The last change of a customer leaves an empty window.
+    return found.where(F.col("_until").isNotNull() & over_limit).select(
+        "customer_id", F.explode(F.sequence("day", "_until")).alias("window_end"), *(running or {}), *sums
+    )
 
 
 def start_high_spend_windows(
@@ -371,95 +352,35 @@ def start_high_spend_windows(
     feed: str,
     table_base: str,
     checkpoint: str,
-    max_spent: float = 5000,
-    max_orders: int = 5,
-    days: int = 30,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Sliding ``days``-day spend and order counts per customer, one window
-    per end day, keeping windows over either limit.
-
-    The state store keeps one row per (customer, UTC day); each micro-batch
-    upserts the changed days into a daily table and rebuilds only the
-    windows they touch. Amounts can be negative, so a window can fall back
-    under the limits; a rebuilt window always replaces its stored row and is
-    kept only while it is over a limit. No row is dropped for lateness.
-    """
+    """Sum arriving orders per customer and UTC day. No row is dropped for lateness."""
     orders = read_feed(spark, feed, ORDERS_FEED, max_files_per_trigger)
-    daily = (
-        orders.select("customer_id", utc_day(orders, "order_date").alias("day"), "order_id", "total_amount")
-        .where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
-        .groupBy("customer_id", "day")
-        .agg(F.count("order_id").alias("orders"), F.sum("total_amount").alias("spent"))
-    )
-    daily_base, windows_base = f"{table_base.rstrip('/')}/daily", f"{table_base.rstrip('/')}/windows"
-    keep = (F.col("total_spent") > max_spent) | (F.col("order_count") > max_orders)
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        session, changed = changed.sparkSession, changed.persist()
-        version = merge_snapshot(session, daily_base, changed, replace_by_key(["customer_id", "day"]),
-                                 batch_id=batch_id, schema=SPEND_DAILY_SCHEMA)
-        current = session.read.schema(SPEND_DAILY_SCHEMA).parquet(version_path(daily_base, version))
-        windows = rebuild_windows(current, changed, days, [
-            F.sum("orders").cast("long").alias("order_count"),
-            F.sum("spent").alias("total_spent"),
-        ])
-        merge_snapshot(session, windows_base, windows, replace_by_key(["customer_id", "window_end"], keep),
-                       batch_id=batch_id, schema=SPEND_WINDOWS_SCHEMA)
-        changed.unpersist()
+    def summed(batch: DataFrame) -> DataFrame:
+        rows = batch.withColumn("day", utc_day(batch, "order_date")).where("customer_id IS NOT NULL AND day IS NOT NULL")
+        return rows.groupBy("customer_id", "day").agg(F.count("order_id").alias("orders"), F.sum("total_amount").alias("spent"))
 
-    return _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    return _append(orders, summed, table_base, _SPEND_PARTS, checkpoint, available_now)
 
 
-def read_high_spend_windows(spark: SparkSession, table_base: str) -> DataFrame:
-    return read_latest(spark, f"{table_base.rstrip('/')}/windows", SPEND_WINDOWS_SCHEMA)
+def read_high_spend_windows(
+    spark: SparkSession, table_base: str, max_spent: float = 5000, max_orders: int = 5, days: int = 30
+) -> DataFrame:
+    """Sliding windows of ``days`` days per customer, by end day, over either limit."""
+    daily = (
+        read_changes(spark, table_base, _SPEND_PARTS)
+        .groupBy("customer_id", "day")
+        .agg(F.sum("orders").alias("orders"), F.sum("spent").alias("spent"))
+    )
+    over = (F.col("total_spent") > max_spent) | (F.col("order_count") > max_orders)
+    return _trailing(daily, days, over, {"order_count": F.sum("orders"), "total_spent": F.sum("spent")})
 
 
 # Fraud suspects over both feeds -------------------------------------------------------------
 
-FRAUD_WINDOWS_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("window_end", T.DateType()),
-        T.StructField("unique_ips", T.LongType()),
-        T.StructField("total_attempts", T.LongType()),
-        T.StructField("order_count", T.LongType()),
-        T.StructField("total_spent", T.DoubleType()),
-    ]
-)
-
-
-DAILY_ACTIVITY_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("ip_address", T.StringType()),
-        T.StructField("attempts", T.LongType()),
-        T.StructField("orders", T.LongType()),
-        T.StructField("spent", T.DoubleType()),
-    ]
-)
-
-
-def rebuild_windows(daily: DataFrame, changed: DataFrame, span: int, aggregates: list) -> DataFrame:
-    """Trailing windows of ``span`` days ending on the days that ``changed``
-    (customer, day) rows can influence, rebuilt from the daily rows of the
-    customers involved that fall within ``span`` days of their changed
-    days. Each daily row is spread over the ``span`` windows that contain
-    it, so even a very active customer costs ``span`` rows per active day."""
-    def spread(df: DataFrame) -> DataFrame:
-        return df.select("*", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), span - 1))).alias("window_end"))
-
-    ends = spread(changed.select("customer_id", "day")).select("customer_id", "window_end").distinct()
-    bounds = changed.groupBy("customer_id").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
-    history = daily.join(bounds, "customer_id").where(
-        (F.col("day") >= F.date_sub(F.col("_lo"), span - 1)) & (F.col("day") <= F.date_add(F.col("_hi"), span - 1))
-    ).drop("_lo", "_hi")
-    # ``ends`` comes out of an explode, whose size Spark's estimate does not
-    # multiply; a sort-merge join keeps it from being broadcast unchecked.
-    touched = spread(history).join(ends.hint("merge"), ["customer_id", "window_end"], "left_semi")
-    return touched.groupBy("customer_id", "window_end").agg(*aggregates)
+_ACTIVITY_PARTS = "customer_id long, day date, ip_address string, attempts long, orders long, spent double"
 
 
 def start_fraud_suspects(
@@ -468,25 +389,10 @@ def start_fraud_suspects(
     logins_feed: str,
     table_base: str,
     checkpoint: str,
-    days: int = 30,
-    max_ips: int = 3,
-    max_attempts: int = 10,
-    max_spent: float = 5000,
-    max_orders: int = 5,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Flag customers whose logins and orders both cross the fraud limits in
-    a trailing window ending on each day (``days + 1`` calendar days, as a
-    batch report run on its end day with a ``days``-day look-back).
-
-    Both feeds are merged into one event stream aggregated per customer, UTC
-    day and address in the state store: logins, orders and spend (orders have
-    no address). Each micro-batch upserts the changed rows into a daily
-    activity table and rebuilds only the windows those days touch, from the
-    daily rows of the customers involved, so state grows with what customers
-    do in a day rather than with that times the window length.
-    """
+    """Sum both feeds per customer, UTC day and address (orders have none)."""
     orders = read_feed(spark, orders_feed, ORDERS_FEED, max_files_per_trigger)
     orders = orders.select(
         "customer_id",
@@ -504,41 +410,52 @@ def start_fraud_suspects(
         "ip_address",
         F.lit(1).alias("is_login"),
     )
-    daily = (
-        orders.unionByName(logins)
-        .where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
-        .groupBy("customer_id", "day", "ip_address")
-        .agg(
-            F.sum("is_login").cast("long").alias("attempts"),
-            F.count("order_id").alias("orders"),
-            F.sum("total_amount").alias("spent"),
-        )
+    activity = orders.unionByName(logins).where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
+    summed = lambda rows: rows.groupBy("customer_id", "day", "ip_address").agg(
+        F.sum("is_login").cast("long").alias("attempts"),
+        F.count("order_id").alias("orders"),
+        F.sum("total_amount").alias("spent"),
+    )
+    return _append(activity, summed, table_base, _ACTIVITY_PARTS, checkpoint, available_now)
+
+
+def read_fraud_suspects(
+    spark: SparkSession,
+    table_base: str,
+    days: int = 30,
+    max_ips: int = 3,
+    max_attempts: int = 10,
+    max_spent: float = 5000,
+    max_orders: int = 5,
+) -> DataFrame:
+    """Customers whose logins and orders both cross the fraud limits, by end day of the window.
+
+    A window has ``days + 1`` calendar days, as a report that looks back
+    ``days`` days from its own. An address counts from its first day in a row
+    of close days until ``days`` days after the last, so each stay adds one row
+    where it begins and one where it ends.
+    """
+    span = days + 1
+    activity = read_changes(spark, table_base, _ACTIVITY_PARTS)
+    daily = activity.groupBy("customer_id", "day").agg(
+        F.sum("attempts").alias("attempts"), F.sum("orders").alias("orders"), F.sum("spent").alias("spent")
+    )
+    seen = activity.where(F.col("ip_address").isNotNull()).select("customer_id", "ip_address", "day").distinct()
+    order = Window.partitionBy("customer_id", "ip_address").orderBy("day")
+    stays = seen.select(
+        "customer_id",
+        "day",
+        (F.coalesce(F.date_diff("day", F.lag("day").over(order)), F.lit(span + 1)) > span).alias("_begins"),
+        (F.coalesce(F.date_diff(F.lead("day").over(order), "day"), F.lit(span + 1)) > span).alias("_ends"),
     )
-    daily_base, flags_base = f"{table_base.rstrip('/')}/daily", f"{table_base.rstrip('/')}/flags"
-    keep = ((F.col("unique_ips") > max_ips) | (F.col("total_attempts") > max_attempts)) & (
+    begins = stays.where("_begins").select("customer_id", "day", F.lit(1).alias("_step"))
+    ends = stays.where("_ends").select("customer_id", F.date_add("day", span).alias("day"), F.lit(-1).alias("_step"))
+    steps = begins.unionByName(ends).groupBy("customer_id", "day").agg(F.sum("_step").alias("addresses"))
+    over = ((F.col("unique_ips") > max_ips) | (F.col("total_attempts") > max_attempts)) & (
         (F.col("total_spent") > max_spent) | (F.col("order_count") > max_orders)
     )
-
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        session, changed = changed.sparkSession, changed.persist()
-        version = merge_snapshot(session, daily_base, changed, replace_by_key(["customer_id", "day", "ip_address"]),
-                                 batch_id=batch_id, schema=DAILY_ACTIVITY_SCHEMA)
-        current = session.read.schema(DAILY_ACTIVITY_SCHEMA).parquet(version_path(daily_base, version))
-        windows = rebuild_windows(current, changed, days + 1, [
-            F.count_distinct("ip_address").alias("unique_ips"),
-            F.sum("attempts").cast("long").alias("total_attempts"),
-            F.sum("orders").cast("long").alias("order_count"),
-            F.sum("spent").alias("total_spent"),
-        ])
-        merge_snapshot(session, flags_base, windows, replace_by_key(["customer_id", "window_end"], keep),
-                       batch_id=batch_id, schema=FRAUD_WINDOWS_SCHEMA)
-        changed.unpersist()
-
-    return _start(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
-
-
-def read_fraud_suspects(spark: SparkSession, table_base: str) -> DataFrame:
-    return read_latest(spark, f"{table_base.rstrip('/')}/flags", FRAUD_WINDOWS_SCHEMA)
+    sums = {"total_attempts": F.sum("attempts"), "order_count": F.sum("orders"), "total_spent": F.sum("spent")}
+    return _trailing(daily.unionByName(steps, allowMissingColumns=True), span, over, sums, {"unique_ips": F.sum("addresses")})
 
 
 # Reference SQL (DuckDB) for the final results of the streams above.

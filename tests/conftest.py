@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 os.environ["TZ"] = "UTC"
+os.environ["SHOPSIGNALS_AS_OF"] = "2026-12-31"  # the tables end on this day
 time.tzset()
 
 

@@ -13,8 +13,8 @@ from shopsignals.operators import churn, cleaning, orders, sales
 from shopsignals.plans import jobs, reports
 from shopsignals.plans.settings import shared_root
 from shopsignals.sources.audit import audit_path
+from shopsignals.sources.changes import append_changes, create_changes, read_changes
 from shopsignals.sources.quality import DataQualityError, MissingColumnsError, check_quality, quality_report
-from shopsignals.sources.snapshots import committed_versions, merge_snapshot, read_latest, reduce_union
 from shopsignals.sources.tables import read_files, read_table, write_files, write_table
 
 AS_OF = "2026-12-31"
@@ -172,12 +172,13 @@ def test_upsert_laws(spark, sf001, tmp_path):
     parts = [feed.where(F.col("ingested_at") < cut1),
              feed.where((F.col("ingested_at") >= cut1) & (F.col("ingested_at") < cut2)),
              feed.where(F.col("ingested_at") >= cut2)]
-    for part in parts:
-        merge_snapshot(spark, base, part, reduce_union(orders.latest_orders))
-    merge_snapshot(spark, base, parts[1], reduce_union(orders.latest_orders))
-    got = sorted(tuple(r) for r in read_latest(spark, base, feed.schema).collect())
-    assert got == expected
-    assert committed_versions(spark, base) == [0, 1, 2, 3]
+    create_changes(spark, base, feed.schema)
+    assert read_changes(spark, base, feed.schema).isEmpty()
+    for batch in (0, 1, 2, 1):  # a batch is repeated
+        append_changes(parts[batch], base, batch)
+    stored = read_changes(spark, base, feed.schema)
+    assert stored.count() == feed.count()
+    assert sorted(tuple(r) for r in orders.latest_orders(stored).collect()) == expected
 
 
 def test_conform_history_rejects_int_overflow(spark):
