@@ -97,6 +97,53 @@ def churn_risk(
     ).orderBy(F.col("days_since_last_purchase").desc(), "customer_id")
 
 
+def churn_rule_backtest(
+    orders: DataFrame, as_of: str | dt.date | None = None, days: int = 90, multiplier: float = 2
+) -> DataFrame:
+    """How well :func:`churn_risk` would have told, at each past month end, who orders again within ``days``.
+
+    One row for each month with orders whose ``days`` are over by ``as_of``. The
+    orders are read once: they are summed up by customer and month, and a
+    customer's state at a month end runs on from one active month to the next.
+    """
+    day = utc_day(orders, "order_date")
+    months = (
+        orders.where(F.col("customer_id").isNotNull())
+        .select("customer_id", day.alias("_day"))
+        .where(F.col("_day").isNotNull())
+        .groupBy("customer_id", F.trunc("_day", "month").alias("_month"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("_day").alias("_from"), F.max("_day").alias("_last"))
+    )
+    order = Window.partitionBy("customer_id").orderBy("_month")
+    state = months.select(
+        "_month",
+        "_last",
+        F.sum("_n").over(order).alias("_n"),
+        F.min("_from").over(order).alias("_first"),
+        F.lead("_from").over(order).alias("_next"),
+    )
+    closed = F.trunc(F.date_sub(F.lit(as_of_date(as_of)), days - 1), "month")  # the first month that is too young
+    until = F.add_months(F.least(F.coalesce(F.trunc("_next", "month"), closed), closed), -1)
+    held = state.where(F.col("_month") <= until).withColumn("_at", F.explode(F.sequence("_month", until, F.expr("INTERVAL 1 MONTH"))))
+    end = F.last_day("_at")
+    gap = F.datediff("_last", "_first").cast("double") / (F.col("_n") - 1).cast("double")
+    flagged = (F.col("_n") > 1) & (F.datediff(end, "_last") > F.lit(multiplier) * F.when(F.col("_n") > 1, gap))
+    returned = F.coalesce(F.datediff("_next", end) <= days, F.lit(False))
+    told = held.select(end.alias("month_end"), F.coalesce(flagged, F.lit(False)).alias("_flagged"), returned.alias("_returned"), (F.col("_at") == F.col("_month")).alias("_own"))
+    return (
+        told.groupBy("month_end")
+        .agg(
+            F.count_if("_flagged").alias("flagged"),
+            F.count_if(F.col("_flagged") & F.col("_returned")).alias("flagged_returned"),
+            F.count_if(~F.col("_flagged")).alias("others"),
+            F.count_if(~F.col("_flagged") & F.col("_returned")).alias("others_returned"),
+            F.bool_or("_own").alias("_ordered"),
+        )
+        .where("_ordered")
+        .drop("_ordered")
+    )
+
+
 # Reference SQL (DuckDB); {as_of} is an ISO date.
 ORDER_GAPS_SQL = """
 SELECT customer_id, order_id, order_date,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount", "ingested_at"]
@@ -34,6 +34,22 @@ def latest_orders(feed: DataFrame) -> DataFrame:
     )
 
 
+def order_status_history(feed: DataFrame) -> DataFrame:
+    """Each status an order has had: ``order_id``, ``status``, ``valid_from`` and ``valid_to`` (NULL: still).
+
+    Rows that arrive at the same time count as one version, the one that
+    :func:`latest_orders` keeps. A status that comes back gets a new row.
+    """
+    version = F.max(F.struct("status", "total_amount", "customer_id", "order_date")).alias("_v")
+    versions = feed.where(F.col("order_id").isNotNull()).groupBy("order_id", "ingested_at").agg(version)
+    order = Window.partitionBy("order_id").orderBy("ingested_at")
+    before = F.lag(F.struct("_v.status")).over(order)
+    starts = versions.withColumn("_before", before).where(F.col("_before").isNull() | ~F.col("_before.status").eqNullSafe(F.col("_v.status")))
+    return starts.select(
+        "order_id", F.col("_v.status").alias("status"), F.col("ingested_at").alias("valid_from"), F.lead("ingested_at").over(order).alias("valid_to")
+    )
+
+
 def sample_orders(orders: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each row of a Parquet table kept independently with ``fraction``.
 

@@ -209,6 +209,23 @@ def sales_trends_job(spark, input_db, output_db, target_path, job_name="sales_tr
     return _published_counts(spark, output_db, published)
 
 
+def nightly_run(spark, raw_db, clean_db, reports_db, target_path, as_of=None) -> DataFrame:
+    """Publish the clean layer, then all report jobs on it.
+
+    Returns ``layer`` (clean or reports), ``table_name`` and ``row_count`` of
+    each published table. A job that fails ends the run; a rerun replaces all
+    tables.
+    """
+    day = as_of_date(as_of)
+    published = clean_layer_job(spark, raw_db, clean_db, target_path, as_of=day).select(F.lit("clean").alias("layer"), "table_name", "row_count")
+    names = {"top_spenders": top_spenders_job, "churn": churn_job, "fraud": fraud_job, "engagement": engagement_job}
+    for name, job in names.items():
+        job(spark, clean_db, reports_db, target_path, name, day)
+    trends = sales_trends_job(spark, clean_db, reports_db, target_path)
+    reports = _published_counts(spark, reports_db, {name: name for name in names}).unionByName(trends)
+    return published.unionByName(reports.select(F.lit("reports").alias("layer"), "table_name", "row_count"))
+
+
 def _clean_path(target_path: str, job_name: str, name: str) -> str:
     folder = "product_clean" if name == "products" else f"{name}_clean"
     return _join(target_path, job_name, folder)
@@ -304,9 +321,12 @@ SALES_TRENDS_JOB_SQL = _count_rows_sql(
     {
         "sales_trends_peak_sales_months": sales.PEAK_SALES_MONTHS_SQL,
         "sales_trends_top_customers": sales.TOP_CUSTOMER_PRODUCTS_SQL,
-        "sales_trends_customer_purchase_trend": sales.CUSTOMER_PURCHASE_TREND_SQL,
+        "sales_trends_customer_purchase_trend": f"SELECT DISTINCT customer_id, order_year, order_month FROM ({sales.SALES_HISTORY_SQL}) h",
         "sales_trends_retention_rate_pct": sales.YEARLY_RETENTION_SQL,
-        "sales_trends_month_over_month_growth_pct": sales.PRODUCT_MOM_GROWTH_SQL,
+        "sales_trends_month_over_month_growth_pct": (
+            "SELECT h.order_year FROM (SELECT DISTINCT product_id, order_year, order_month "
+            f"FROM ({sales.SALES_HISTORY_SQL}) s) h JOIN products p ON p.product_id = h.product_id"
+        ),
         "sales_trends_yoy_comparison": sales.TOP_CUSTOMER_YOY_SQL,
     }
 )

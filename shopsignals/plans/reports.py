@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopsignals.operators import (
+    attribution,
+    baskets,
     churn,
     cleaning,
     engagement,
@@ -350,6 +352,50 @@ def customer_profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Purchases in context -----------------------------------------------------
+
+def products_bought_together_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share an order, with their lift."""
+    return baskets.products_bought_together(
+        sales.sales_lines(*(_t(spark, tables_dir, name) for name in ("shop_orders", "order_items", "products")))
+    )
+
+
+def _interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.flatten_interactions(_t(spark, tables_dir, "enterprisecampaigns"))
+
+
+def campaign_attributed_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, buyers and revenue by the campaign that was clicked last."""
+    latest = orders.latest_orders(_t(spark, tables_dir, "shop_orders"))
+    return attribution.campaign_attributed_revenue(latest, _interactions(spark, tables_dir))
+
+
+def interaction_sessions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each customer, by 30 minutes of silence."""
+    return attribution.interaction_sessions(_interactions(spark, tables_dir))
+
+
+def churn_rule_backtest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The churn rule at each past month end against who ordered again."""
+    return churn.churn_rule_backtest(_t(spark, tables_dir, "shop_orders"), report_date(spark))
+
+
+def open_tickets_over_time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known, open and resolved tickets at the end of every hour."""
+    return engagement.open_tickets_over_time(_t(spark, tables_dir, "customersupport"))
+
+
+def order_status_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status of each order, and when it held."""
+    return orders.order_status_history(_t(spark, tables_dir, "shop_orders"))
+
+
+def revenue_cube_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and buyers by country, category and year, with subtotals."""
+    return sales.revenue_cube(_fact(spark, tables_dir), _t(spark, tables_dir, "customers"), _t(spark, tables_dir, "products"))
+
+
 # Models -----------------------------------------------------------------
 
 def churn_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:

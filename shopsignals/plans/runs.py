@@ -79,6 +79,15 @@ def clean_then_top_spenders_run(spark: SparkSession, tables_dir: str) -> DataFra
     return jobs.top_spenders_job(spark, clean, reports_db, target, "top_spenders", as_of)
 
 
+def nightly_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the clean layer and every report from a raw layer over ``tables_dir``."""
+    raw, clean, target = jobs.stage_databases(spark, "nightly-run")
+    reports_db = f"{clean}_reports"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{reports_db}` LOCATION '{target}/{reports_db}.db'")
+    jobs.register_raw_layer(spark, tables_dir, raw)
+    return jobs.nightly_run(spark, raw, clean, reports_db, target, report_date(spark))
+
+
 def read_table_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the order table back from a catalog database by name."""
     raw, _, _ = jobs.stage_databases(spark, "read-table")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopsignals.functions.dates import as_of_date, utc_day
+from shopsignals.operators.attribution import attributed_orders, campaign_clicks
 from shopsignals.operators.cleaning import CLEAN_ORDER_COLUMNS
 from shopsignals.operators.engagement import flatten_interactions
 from shopsignals.operators.orders import ORDER_COLUMNS, latest_orders
@@ -222,6 +223,37 @@ def read_login_daily_alerts(spark: SparkSession, table_base: str, max_ips: int =
     return daily.where((F.col("unique_ips") > max_ips) | (F.col("logins") > max_attempts))
 
 
+# Attributed orders --------------------------------------------------------------
+
+_CLICK_PARTS = "customer_id long, clicked_at timestamp, CampaignID string"
+
+
+def start_attributed_orders(
+    spark: SparkSession,
+    orders_feed: str,
+    campaigns_feed: str,
+    table_base: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Collect order versions and campaign clicks, each feed at its own pace.
+
+    Orders are credited on reading, so a click or an order update that arrives
+    late corrects what was credited before, however late it is.
+    """
+    latest = start_orders_latest(spark, orders_feed, f"{table_base}/orders", f"{checkpoint}/orders", max_files_per_trigger, available_now)
+    campaigns = read_feed(spark, campaigns_feed, CAMPAIGNS_FEED, max_files_per_trigger)
+    summed = lambda batch: campaign_clicks(flatten_interactions(batch))
+    return [latest, _append(campaigns, summed, f"{table_base}/clicks", _CLICK_PARTS, f"{checkpoint}/clicks", available_now)]
+
+
+def read_attributed_orders(spark: SparkSession, table_base: str, days: int = 30) -> DataFrame:
+    """Each paid order with the campaign its customer last clicked in the ``days`` before."""
+    clicks = read_changes(spark, f"{table_base}/clicks", _CLICK_PARTS).groupBy("customer_id", "clicked_at").agg(F.min("CampaignID").alias("CampaignID"))
+    return attributed_orders(read_orders_latest(spark, f"{table_base}/orders"), clicks, days)
+
+
 # Interaction counts ---------------------------------------------------------------
 
 _INTERACTION_PARTS = "window_start timestamp, Channel string, Action string, interactions long"

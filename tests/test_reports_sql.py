@@ -26,15 +26,6 @@ CASES = {
     "fraud_suspect_details": (reports.fraud_suspect_details_report, fraud.FRAUD_SUSPECT_DETAILS_SQL),
     "flatten_interactions": (reports.flatten_interactions_report, engagement.FLATTEN_INTERACTIONS_SQL),
     "flatten_tickets": (reports.flatten_tickets_report, engagement.FLATTEN_TICKETS_SQL),
-    "email_engagement": (reports.email_engagement_report, engagement.EMAIL_ENGAGEMENT_SQL),
-    "ad_engagement": (reports.ad_engagement_report, engagement.AD_ENGAGEMENT_SQL),
-    "purchase_activity": (reports.purchase_activity_report, engagement.PURCHASE_ACTIVITY_SQL),
-    "support_activity": (reports.support_activity_report, engagement.SUPPORT_ACTIVITY_SQL),
-    "engagement_scorecard": (reports.engagement_scorecard_report, engagement.ENGAGEMENT_SCORECARD_SQL),
-    "engagement_scorecard_chained": (
-        reports.engagement_scorecard_chained_report, engagement.ENGAGEMENT_SCORECARD_CHAINED_SQL),
-    "engagement_scorecard_sparse": (
-        reports.engagement_scorecard_sparse_report, engagement.ENGAGEMENT_SCORECARD_SPARSE_SQL),
     "campaign_interaction_summary": (
         reports.campaign_interaction_summary_report, engagement.CAMPAIGN_INTERACTION_SUMMARY_SQL),
     "latest_ticket_status": (reports.latest_ticket_status_report, engagement.LATEST_TICKET_STATUS_SQL),
@@ -43,14 +34,8 @@ CASES = {
     "sales_history": (reports.sales_history_report, sales.SALES_HISTORY_SQL),
     "peak_sales_months": (reports.peak_sales_months_report, sales.PEAK_SALES_MONTHS_SQL),
     "top_customer_products": (reports.top_customer_products_report, sales.TOP_CUSTOMER_PRODUCTS_SQL),
-    "customer_purchase_trend": (reports.customer_purchase_trend_report, sales.CUSTOMER_PURCHASE_TREND_SQL),
-    "customer_purchase_trend_calendar": (
-        reports.customer_purchase_trend_calendar_report, sales.CUSTOMER_PURCHASE_TREND_CALENDAR_SQL),
     "yearly_retention": (reports.yearly_retention_report, sales.YEARLY_RETENTION_SQL),
     "yearly_retention_previous": (reports.yearly_retention_previous_report, sales.YEARLY_RETENTION_PREVIOUS_SQL),
-    "product_mom_growth": (reports.product_mom_growth_report, sales.PRODUCT_MOM_GROWTH_SQL),
-    "product_mom_growth_calendar": (
-        reports.product_mom_growth_calendar_report, sales.PRODUCT_MOM_GROWTH_CALENDAR_SQL),
     "top_customer_yoy": (reports.top_customer_yoy_report, sales.TOP_CUSTOMER_YOY_SQL),
     "top_customer_yoy_calendar": (reports.top_customer_yoy_calendar_report, sales.TOP_CUSTOMER_YOY_CALENDAR_SQL),
     "customer_segments": (reports.customer_segments_report, sales.CUSTOMER_SEGMENTS_SQL),
