@@ -280,7 +280,11 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, span: int = 10
     """Documents without any benchmark passage, all columns kept.
 
     Judged by text, so repeated rows and rows without an id are treated alike.
+    Items of fewer than ``span`` words ("yes", a city's name) occur by chance and
+    drop nothing.
     """
+    words = F.regexp_count(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
+    benchmark = benchmark.where(words >= span)
     marked = find_benchmark_passages(
         documents.select(F.md5(F.coalesce("text", F.lit(""))).alias("doc_id"), "text"), benchmark, span, gram
     )

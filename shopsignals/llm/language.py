@@ -93,9 +93,34 @@ def learn_languages(labelled: DataFrame) -> dict[str, np.ndarray]:
     return {lang: vectors[lang] / (np.linalg.norm(vectors[lang]) or 1) for lang in sorted(vectors)}
 
 
+class _Vectors:
+    """Vectors of the three-letter codes in use, each bound once."""
+
+    def __init__(self, room: int = 1 << 14):
+        self._vectors, self._codes, self._rows = np.empty((room, DIMENSIONS), np.float32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def total(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The sum of the vectors of ``grams`` (sorted), each taken ``counts`` times."""
+        room, total = len(self._vectors), np.zeros(DIMENSIONS, np.float32)
+        for k in range(0, len(grams), room):
+            total += counts[k : k + room].astype(np.float32) @ self._vectors[self._places(grams[k : k + room])]
+        return total
+
+    def _places(self, grams: np.ndarray) -> np.ndarray:
+        new = np.setdiff1d(grams, self._codes, assume_unique=True)
+        if len(self._codes) + len(new) > len(self._vectors):
+            self._codes, self._rows, new = self._codes[:0], self._rows[:0], grams
+        if len(new):
+            rows = np.arange(len(self._codes), len(self._codes) + len(new))
+            self._vectors[rows] = _bound(new)
+            at = np.searchsorted(self._codes, new)
+            self._codes, self._rows = np.insert(self._codes, at, new), np.insert(self._rows, at, rows)
+        return self._rows[np.searchsorted(self._codes, grams)]
+
+
 def _predict(names: list[str], prototypes: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, vectors = np.zeros(0, np.int64), np.zeros((0, DIMENSIONS), np.float32)
+        vectors = _Vectors()
         for batch in batches:
             langs, scores = [], []
             for text in batch["text"]:
@@ -104,12 +129,7 @@ def _predict(names: list[str], prototypes: np.ndarray):
                     langs.append("und")
                     scores.append(0.0)
                     continue
-                places = np.searchsorted(known, grams)
-                if len(known) == 0 or (known[np.minimum(places, len(known) - 1)] != grams).any():
-                    # Vectors in use are kept, up to 16,000 beyond the present text's own.
-                    known = np.union1d(known, grams) if len(known) < 16_000 else grams
-                    vectors, places = _bound(known).astype(np.float32), np.searchsorted(known, grams)
-                total = counts.astype(np.float32) @ vectors[places]
+                total = vectors.total(grams, counts)
                 cosines = prototypes @ total / (np.linalg.norm(total) or 1)
                 best = int(cosines.argmax())
                 langs.append(names[best])

@@ -47,8 +47,11 @@ def _shared_out(nodes: DataFrame, parent: list[str], level: str) -> DataFrame:
     """Split each parent's ``budget`` among its nodes by weight, none above its ``room``.
 
     Nodes are taken by room per weight. Those that fill up at the common rate
-    take all their room; the rest share what is left by weight.
+    take all their room; the rest share what is left by weight. A node without
+    weight gets nothing.
     """
+    wanted = F.col("weight") > 0
+    nodes = nodes.withColumns({"room": F.when(wanted, F.col("room")).otherwise(0.0), "weight": F.when(wanted, F.col("weight")).otherwise(1.0)})
     order = Window.partitionBy(*(parent or [F.lit(0)])).orderBy(F.col("room") / F.col("weight"), F.col(level).asc_nulls_first())
     before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
     all_of_it = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignals.llm import kernels as K
+from shopsignals.llm.components import connected_components
 from shopsignals.llm.storage import staged
-from shopsignals.operators.fraud_rings import connected_components
 
 BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
@@ -134,19 +134,26 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _rare_shingle_pairs(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All pairs of different components that can reach the similarity.
 
-    Similar sets differ in so few shingles that one of the rarest in each is
-    in both. As many are looked at as the smallest possible overlap leaves out,
-    and one more.
+    Similar sets differ in so few shingles that one of the rarest is in both: in
+    the smaller set among those that the overlap with a set of its own size
+    leaves out, in the larger one among those that the overlap with the
+    smallest possible set leaves out. And what comes after a shared shingle in
+    both must be enough for the rest of the overlap. So texts that have much in
+    common, but not enough, make no pairs.
     """
     nodes = unsettled.select("node", "label").distinct()
     each = staged(sets.join(nodes, "node").select("node", "label", F.size("hashes").alias("n"), F.explode("hashes").alias("hash")), "near-shingles")
     held = each.groupBy("hash").agg(F.count("*").alias("_held"), F.min("label").alias("_lo"), F.max("label").alias("_hi"))
     rarest = F.row_number().over(Window.partitionBy("node").orderBy("_held", "hash"))
-    first = each.join(held, "hash").withColumn("_rank", rarest).where((F.col("n") - F.col("_rank") + 1) * 100 >= F.col("n") * percent)
-    first = staged(first.where("_lo < _hi").select("hash", "node", "label", "n"), "near-rarest")
-    other = first.select("hash", F.col("node").alias("dst"), F.col("label").alias("_label"), F.col("n").alias("_n"))
-    alike = (F.col("n") * 100 >= F.col("_n") * percent) & (F.col("_n") * 100 >= F.col("n") * percent)
-    return first.join(other, "hash").where((F.col("node") < F.col("dst")) & (F.col("label") != F.col("_label")) & alike).select(F.col("node").alias("src"), "dst").distinct()
+    first = each.join(held, "hash").withColumn("left", F.col("n") - rarest + 1).where(F.col("left") * 100 >= F.col("n") * percent)
+    larger = staged(first.where("_lo < _hi").select("hash", "node", "label", "n", "left"), "near-rarest")
+    smaller = larger.where(F.col("left") * (100 + percent) >= F.col("n") * 2 * percent).select(
+        "hash", F.col("node").alias("dst"), F.col("label").alias("_label"), F.col("n").alias("_n"), F.col("left").alias("_left")
+    )
+    ordered = (F.col("_n") < F.col("n")) | (F.col("_n") == F.col("n")) & (F.col("dst") < F.col("node"))
+    enough = F.least("left", "_left") * (100 + percent) >= (F.col("n") + F.col("_n")) * percent
+    pairs = larger.join(smaller, "hash").where(ordered & (F.col("label") != F.col("_label")) & enough)
+    return pairs.select(F.col("node").alias("src"), "dst").distinct()
 
 
 def _components(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -184,7 +191,7 @@ def _components(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             if found.isEmpty():
                 return components
         links = found if links is None else staged(links.unionByName(found), "near-links")
-        components = staged(connected_components(links), "near-components")
+        components = connected_components(links)
         if settled:
             return components
         done, wanted = wanted, wanted + 2

@@ -28,12 +28,13 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """Texts pass if the measure lies within the bounds (``None``: no bound)."""
+    """Texts pass if the measure lies within the bounds (``None``: no bound), or if their ``lang`` is none of ``langs``."""
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
+    langs: tuple[str, ...] = ()
 
 
 #: Minimum size and repetition; a text that fails one of these is rejected outright.
@@ -45,7 +46,7 @@ RULES = (
     Rule("word_length", "mean_word_chars", least=2.5, most=12),
     Rule("symbols", "symbol_ratio", most=0.1),
     Rule("duplicate_lines", "dup_line_ratio", most=0.3),
-    Rule("stop_words", "n_stop_words", least=2),
+    Rule("stop_words", "n_stop_words", least=2, langs=("en", "de", "fr", "es")),
 )
 
 
@@ -117,7 +118,7 @@ def measures(text: Column) -> Column:
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
-            "n_stop_words": F.size(F.array_intersect(words, F.array(*map(F.lit, STOP_WORDS)))),
+            "n_stop_words": F.size(F.array_intersect(F.split(F.lower(flat), " "), F.array(*map(F.lit, STOP_WORDS)))),
         }
         return F.struct(*(counts[k].cast("long").alias(k) for k in COUNTS))
 
@@ -131,7 +132,7 @@ def measures(text: Column) -> Column:
     )
 
 
-def broken(rules: tuple[Rule, ...], measured: Column) -> Column:
+def broken(rules: tuple[Rule, ...], measured: Column, lang: Column | None = None) -> Column:
     """Names of the rules that a measured text breaks."""
     found = []
     for rule in rules:
@@ -141,10 +142,16 @@ def broken(rules: tuple[Rule, ...], measured: Column) -> Column:
             outside = outside | (value < rule.least)
         if rule.most is not None:
             outside = outside | (value > rule.most)
+        if rule.langs and lang is not None:
+            outside = outside & F.coalesce(lang.isin(*rule.langs), F.lit(False))
         found.append(F.when(outside, F.lit(rule.name)))
     return F.array_compact(F.array(*found))
 
 
+def _lang(documents: DataFrame) -> Column | None:
+    return F.col("lang").cast("string") if "lang" in documents.columns else None
+
+
 def judge_quality(
     documents: DataFrame, rules: tuple[Rule, ...] = RULES, base_rules: tuple[Rule, ...] = BASE_RULES
 ) -> DataFrame:
@@ -155,11 +162,14 @@ def judge_quality(
     space. ``word_chars`` counts the characters in words, ``n_dup_lines`` the
     lines with a word that equal an earlier one, ``n_repeat_words`` the words
     in three-word windows that occur twice or more in the text, and
-    ``n_stop_words`` the different function words present. NULL and empty
+    ``n_stop_words`` the different function words present, in any case. These
+    are asked for only where a column ``lang``, if there is one, names a language
+    whose function words are known. NULL and empty
     texts have no words and fail the base rules; repeated rows get equal answers.
     """
-    judged = documents.select("doc_id", measures(F.col("text")).alias("m")).select(
-        "doc_id", "m", broken(base_rules, F.col("m")).alias("base"), broken(rules, F.col("m")).alias("other")
+    lang = _lang(documents)
+    judged = documents.select("doc_id", measures(F.col("text")).alias("m"), (F.lit(None) if lang is None else lang).alias("lang")).select(
+        "doc_id", "m", broken(base_rules, F.col("m")).alias("base"), broken(rules, F.col("m"), None if lang is None else F.col("lang")).alias("other")
     )
     return judged.select(
         "doc_id",
@@ -174,4 +184,4 @@ def drop_low_quality(
     documents: DataFrame, rules: tuple[Rule, ...] = RULES, base_rules: tuple[Rule, ...] = BASE_RULES
 ) -> DataFrame:
     """The document rows that break no rule, all columns kept."""
-    return documents.where(_let(measures(F.col("text")), lambda m: F.size(broken(base_rules + rules, m))) == 0)
+    return documents.where(_let(measures(F.col("text")), lambda m: F.size(broken(base_rules + rules, m, _lang(documents)))) == 0)

@@ -32,10 +32,6 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-#: Secret of the stand-ins if the session sets none in ``shopsignals.surrogate_key``.
-SURROGATE_KEY = "rotate-me"
-
-
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of each document that repeat strings of earlier ones."""
     return substrings.repeated_substrings(_table(spark, folder, "documents"))
@@ -74,8 +70,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with stand-ins for personal data and secrets."""
-    key = spark.conf.get("shopsignals.surrogate_key", SURROGATE_KEY)
+    """Documents with stand-ins for personal data and secrets.
+
+    The secret key comes from the Spark conf ``shopsignals.surrogate_key`` or the
+    environment variable ``SHOPSIGNALS_SURROGATE_KEY``; there is no default.
+    """
+    key = spark.conf.get("shopsignals.surrogate_key", None) or os.environ["SHOPSIGNALS_SURROGATE_KEY"]
     return surrogates.replace_personal_data(_table(spark, folder, "documents"), key)
 
 

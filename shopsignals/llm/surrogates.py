@@ -5,7 +5,8 @@ keys, and names after a title are found by pattern. Each gets a stand-in of its
 own kind, drawn with a secret key: digits stay digits in the same grouping,
 names keep gender, script and case. The same entity gets the same stand-in
 everywhere, in whatever form it is written. Stand-ins that meet another one or
-a real entity are drawn again, so different entities stay different.
+a real entity are drawn again, so different entities stay different; where too
+many numbers share a form, some stand-ins get more digits.
 
 Each word of a name has a stand-in of its own, so "Mr. John Smith" and
 "Mr. Smith" share a surname. Names found after a title are also replaced where
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from shopsignals.llm.storage import staged
 
-FEMALE_TITLES = ("Mrs", "Ms", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа")
-MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин")
+FEMALE_TITLES = ("Mrs", "Ms", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа", "κυρία")
+MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "господин", "κύριος")
 _TITLES = "|".join(sorted(FEMALE_TITLES + MALE_TITLES, key=len, reverse=True))
 
 #: A capitalised word without a possessive "'s", or an initial before another one.
@@ -34,7 +35,7 @@ _PLAIN_NAME = rf"(?<!\p{{L}}){_NAME_WORD}"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+[\p{L}\p{N}-]*[\p{L}\p{N}]",
     "secret": r"(?<![\p{L}\p{N}_])(?:[0-9a-fA-F]{32,}+|(?:AKIA|ghp_|sk-)[A-Za-z0-9]{16,}+)(?![\p{L}\p{N}_])",
-    "phone": r"(?<![\p{L}\p{N}])\+[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<![\p{L}\p{N}])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
+    "phone": r"(?<![\p{L}\p{N}])\+(?=(?:[ .()-]{0,2}\d){8})[1-9]\d{0,2}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)|(?<![\p{L}\p{N}])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "card": r"(?<![\d])\d(?:[ -]?\d){12,18}(?![\d])",
@@ -45,7 +46,12 @@ ANY_ENTITY = r"(?:(?<![\p{L}\p{N}])|(?=\d))(?:" + "|".join(PATTERNS.values()) +
 _SYLLABLES = {
     "latin": "ba be lo du ka mi no ra sa to ve wi li mo na ru".split(),
     "cyrillic": "ба бе ло ду ка ми но ра са то ве ви ли мо на ру".split(),
+    "greek": "βα βε λο δυ κα μι νο ρα σα το φε φι λι μο να ρυ".split(),
 }
+#: How given names of women and men end, by first syllable of the alphabet.
+_ENDINGS = {"ba": ("na", "ro"), "ба": ("на", "ро"), "βα": ("να", "ρος")}
+#: Draws for a number before its stand-ins get longer than the number.
+_DRAWS = 8
 
 
 def _kind() -> Column:
@@ -74,13 +80,11 @@ def _word(digest: Column, first: int, syllables: Column | int) -> Column:
     return F.array_join(picked, "")
 
 
-def _filled(shape: str, digits: Column, kept: Column | int = 0) -> Column:
-    """``shape`` with its digits replaced, but for the first ``kept``."""
-    old = _digits(shape)
-    new = F.concat(F.substr(old, F.lit(1), F.lit(kept) if isinstance(kept, int) else kept), digits)
-    return F.array_join(
-        F.zip_with(F.split(shape, r"\d", -1), F.split(F.substr(new, F.lit(1), F.length(old)), ""), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), ""
-    )
+def _filled(shape: str, digits: Column) -> Column:
+    """``shape`` with its digits replaced. Digits that have no place in it are put at its end."""
+    n = F.length(_digits(shape))
+    parts = F.zip_with(F.split(shape, r"\d", -1), F.split(F.substr(digits, F.lit(1), n), ""), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return F.concat(F.array_join(parts, ""), F.substr(digits, n + 1))
 
 
 def _stand_in(key: str, attempt: int) -> Column:
@@ -88,7 +92,9 @@ def _stand_in(key: str, attempt: int) -> Column:
     digest = _hash(key, F.col("kind"), F.col("canonical"), F.lit(str(attempt)))
     digits = F.translate(F.concat(digest, F.reverse(digest)), "abcdef", "493827")
     octets = F.concat_ws(".", *(F.conv(F.substring(digest, 1 + 2 * k, 2), 16, 10) for k in range(4)))
-    ending = F.when(F.col("alphabet")[0] == "ba", F.when(F.col("female"), "na").otherwise("ro")).otherwise(F.when(F.col("female"), "на").otherwise("ро"))
+    ending = F.lit("")
+    for first, (woman, man) in _ENDINGS.items():
+        ending = F.when(F.col("alphabet")[0] == first, F.when(F.col("female"), woman).otherwise(man)).otherwise(ending)
     return (
         F.when(F.col("kind") == "email", F.concat(_word(digest, 1, 3 + attempt), F.lit("."), F.substring(digits, 20, 3 + attempt), F.lit("@"), _word(digest, 40, 3), F.lit(".example.org")))
         .when(F.col("kind") == "secret", F.substr(F.repeat(digest, F.ceil(F.length("canonical") / 64).cast("int")), F.lit(1), F.length("canonical")))
@@ -97,15 +103,17 @@ def _stand_in(key: str, attempt: int) -> Column:
         .when(F.col("kind") == "phone", F.concat(F.substring("canonical", 1, 1), F.substring(digits, 1, 40)))
         .when(F.col("kind") == "card", F.concat(F.substring("canonical", 1, 1), F.substring(digits, 1, 40)))
         .otherwise(F.substring(digits, 1, 40))
-    ).substr(F.lit(1), F.when(F.col("kind").isin("phone", "card", "ssn"), F.length("canonical")).otherwise(1000))
+    ).substr(F.lit(1), F.when(F.col("kind").isin("phone", "card", "ssn"), F.length("canonical") + max(0, attempt - _DRAWS)).otherwise(1000))
 
 
 def _described(entities: DataFrame) -> DataFrame:
     """``entity`` with its kind and what makes two entities the same. A name has a row for each word after the title."""
     words = F.split(F.col("entity"), " ")
     parts = F.when(F.col("kind") == "name", F.slice(words, 2, F.size(words) - 1)).otherwise(F.array("entity"))
-    cyrillic = F.col("entity").rlike(r"\p{IsCyrillic}")
     pools = {k: F.array(*map(F.lit, v)) for k, v in _SYLLABLES.items()}
+    alphabet = pools["latin"]
+    for script in ("cyrillic", "greek"):
+        alphabet = F.when((F.col("kind") == "name") & F.col("part").rlike(rf"\p{{Is{script.title()}}}"), pools[script]).otherwise(alphabet)
     return entities.withColumn("kind", _kind()).select("*", F.posexplode(parts).alias("position", "part")).select(
         "entity",
         "kind",
@@ -118,7 +126,7 @@ def _described(entities: DataFrame) -> DataFrame:
         .alias("canonical"),
         ((F.col("kind") == "name") & F.regexp_replace(words[0], r"\.", "").isin(*FEMALE_TITLES)).alias("female"),
         ((F.col("kind") == "name") & (F.col("position") < F.size(words) - 2)).alias("given"),
-        F.when(cyrillic & (F.col("kind") == "name"), pools["cyrillic"]).otherwise(pools["latin"]).alias("alphabet"),
+        alphabet.alias("alphabet"),
     )
 
 

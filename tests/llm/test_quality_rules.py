@@ -67,3 +67,12 @@ def test_empty_table_and_plan(spark):
     assert frame.count() == 0
     plan = frame._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_other_languages_and_capitals_pass(spark):
+    # Made-up texts of 60 different words.
+    english = "THE " + " ".join(f"WORD{k}" for k in range(60)) + " OF"
+    russian = " ".join(f"слово{k}" for k in range(60))
+    frame = spark.createDataFrame([(1, english, "en"), (2, russian, "ru"), (3, russian, None), (4, russian, "en")], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in drop_low_quality(frame).orderBy("doc_id").collect()] == [1, 2, 3]
+    assert [r.kept for r in judge_quality(frame).orderBy("doc_id").collect()] == [True, True, True, False]

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from shopsignals.llm import surrogates
 from shopsignals.llm.surrogates import replace_personal_data
 
 SCHEMA = "doc_id long, text string, entities string, row int"
@@ -68,3 +71,24 @@ def test_different_entities_stay_different(spark):
     names = [f"Mr. {a}{b}x" for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "abcdefghijklmnopqrstuvwxyz"]
     (new,) = replaced(spark, ["; ".join(names)])
     assert len(set(new.split("; "))) == len(names)
+
+
+def test_more_short_numbers_than_half_their_values(spark):
+    # Made-up numbers: 6,000 of 8 digits that begin with 1, and points that are no telephone number.
+    numbers = [f"+1{k:03d} {j:04d}" for k in range(6) for j in range(1000)]
+    (new, points) = replaced(spark, ["; ".join(numbers), "it won +15000 points"])
+    assert len(set(new.split("; "))) == 6000 and points == "it won +15000 points"
+
+
+def test_numbers_without_free_values_get_longer(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "_DRAWS", 1)
+    # Made-up entities: all values of a form that keeps its first digit.
+    entities = spark.range(100).selectExpr("'card' AS kind", "concat('4', lpad(id, 2, '0')) AS entity")
+    monkeypatch.setattr(surrogates, "_kind", lambda: F.lit("card"))
+    found = surrogates.draw_stand_ins(entities.select("entity"), "k").collect()
+    assert len({r.replacement for r in found}) == 100 and not {r.replacement for r in found} & {r.entity for r in found}
+
+
+def test_greek_names_stay_greek(spark):
+    (new,) = replaced(spark, ["κύριος Νίκος Παππάς"])  # a made-up person
+    assert re.fullmatch(r"κύριος [Α-Ω][α-ως]+ρος [Α-Ω][α-ω]+", new)
