@@ -33,15 +33,16 @@ def _letter_codes() -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _letter_vectors() -> np.ndarray:
-    return np.random.default_rng(29).choice(np.array([-1, 1], np.int8), (_CODES, DIMENSIONS))
+def _letter_vectors() -> tuple[np.ndarray, ...]:
+    """The letters' vectors shifted for the first, second and third place."""
+    letters = np.random.default_rng(29).choice(np.array([-1, 1], np.int8), (_CODES, DIMENSIONS))
+    return tuple(np.roll(letters, shift, axis=1) for shift in (2, 1, 0))
 
 
 def _bound(grams: np.ndarray) -> np.ndarray:
     """The vector of each three-letter code."""
-    letters = _letter_vectors()
-    first, second, third = grams // _CODES**2, grams // _CODES % _CODES, grams % _CODES
-    return np.roll(letters, 2, axis=1)[first] * np.roll(letters, 1, axis=1)[second] * letters[third]
+    first, second, third = _letter_vectors()
+    return first[grams // _CODES**2] * second[grams // _CODES % _CODES] * third[grams % _CODES]
 
 
 def _grams(text: str | None) -> np.ndarray:
@@ -107,14 +108,15 @@ class _Vectors:
         return total
 
     def _places(self, grams: np.ndarray) -> np.ndarray:
-        new = np.setdiff1d(grams, self._codes, assume_unique=True)
-        if len(self._codes) + len(new) > len(self._vectors):
-            self._codes, self._rows, new = self._codes[:0], self._rows[:0], grams
-        if len(new):
-            rows = np.arange(len(self._codes), len(self._codes) + len(new))
-            self._vectors[rows] = _bound(new)
-            at = np.searchsorted(self._codes, new)
-            self._codes, self._rows = np.insert(self._codes, at, new), np.insert(self._rows, at, rows)
+        at = np.searchsorted(self._codes, grams)
+        fresh = np.append(self._codes, -1)[at] != grams
+        if not fresh.any():
+            return self._rows[at]
+        if len(self._codes) + fresh.sum() > len(self._vectors):
+            self._codes, self._rows, at, fresh = self._codes[:0], self._rows[:0], np.zeros_like(at), np.ones_like(fresh)
+        rows = np.arange(len(self._codes), len(self._codes) + fresh.sum())
+        self._vectors[rows] = _bound(grams[fresh])
+        self._codes, self._rows = np.insert(self._codes, at[fresh], grams[fresh]), np.insert(self._rows, at[fresh], rows)
         return self._rows[np.searchsorted(self._codes, grams)]
 
 
