@@ -84,3 +84,9 @@ def test_empty_tables(spark):
     assert find_benchmark_passages(documents, items).count() == 0
     one = spark.createDataFrame([(1, "a b c", None)], DOCUMENTS)
     assert result(benchmark_overlap(one, items)) == expected([(1, "a b c", None)], [])
+
+
+def test_stage_keeps_documents_with_a_short_item(spark):
+    frame = spark.createDataFrame([(1, "Yes. We said yes in New York", None)], DOCUMENTS)
+    items = spark.createDataFrame([("a", "yes"), ("b", "New York")], "item_id string, text string")
+    assert drop_contaminated(frame, items).count() == 1

@@ -73,3 +73,9 @@ def test_all_tokens_and_no_rows(spark):
     assert Counter(r.doc_id for r in mix_sources(frame, share=2.0, epochs=2).collect()) == Counter(list(range(20)) * 2)
     assert source_mix(spark.createDataFrame([], SCHEMA)).count() == 0
     assert mix_sources(spark.createDataFrame([(1, None, "en", "s", None, 1)], SCHEMA)).count() == 1
+
+
+def test_nothing_is_taken_without_weight(spark):
+    frame = spark.createDataFrame([("web", "en", "a", 50), ("web", "en", "b", 50), ("web", "de", "c", 50)], "domain string, lang string, source string, tokens long")
+    found = budget_sources(frame, 60, 1, {"source": {"a": 0}, "lang": {"de": 0}}).collect()
+    assert {r.source: r.budget for r in found} == {"a": 0, "b": 50, "c": 0}
