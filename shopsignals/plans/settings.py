@@ -28,7 +28,7 @@ def report_date(spark: SparkSession) -> dt.date:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs keep checkpoints, snapshots and scratch tables there so any executor
+    Jobs keep checkpoints and scratch tables there so any executor
     can read them after another is lost. On a local master with no such
     setting a fresh temporary folder is created and set as the checkpoint
     directory; a cluster without the setting is an error.
