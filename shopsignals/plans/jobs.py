@@ -21,6 +21,7 @@ from shopsignals.functions.dates import as_of_date
 from shopsignals.operators import churn, cleaning, engagement, fraud, sales, spending
 from shopsignals.plans.settings import scratch_folder, scratch_table
 from shopsignals.sources.audit import append_audit
+from shopsignals.sources.differences import compare_rows, store_differences
 from shopsignals.sources.quality import require_columns
 from shopsignals.sources.tables import read_table, register_external_table, write_table
 
@@ -226,6 +227,29 @@ def nightly_run(spark, raw_db, clean_db, reports_db, target_path, as_of=None) ->
     return published.unionByName(reports.select(F.lit("reports").alias("layer"), "table_name", "row_count"))
 
 
+def layer_differences(spark, raw_db, clean_db, target_path, job_name="layer_differences") -> DataFrame:
+    """Compare each raw table with its clean version, repeated rows included.
+
+    The rows that differ are written to ``<target_path>/<job_name>`` with their
+    ``table_name``, ``side`` (raw or clean), ``row_count`` (how many more that
+    side has) and the ``row`` as JSON. Returns one row per table: ``raw_rows``,
+    ``clean_rows``, ``in_both``, ``only_raw`` and ``only_clean``.
+    """
+    folder, counts = _join(target_path, job_name), []
+
+    def body() -> int:
+        for name in RAW_TABLES:
+            compared = compare_rows(read_table(spark, raw_db, name), read_table(spark, clean_db, name))
+            counts.append((name, *store_differences(compared, f"{folder}/table_name={name}")))
+        return len(counts)
+
+    audited(spark, job_name, target_path, body)
+    columns = "table_name string, raw_rows long, clean_rows long, in_both long"
+    return spark.createDataFrame(counts, columns).withColumns(
+        {"only_raw": F.col("raw_rows") - F.col("in_both"), "only_clean": F.col("clean_rows") - F.col("in_both")}
+    )
+
+
 def _clean_path(target_path: str, job_name: str, name: str) -> str:
     folder = "product_clean" if name == "products" else f"{name}_clean"
     return _join(target_path, job_name, folder)

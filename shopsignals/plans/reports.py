@@ -21,6 +21,7 @@ from shopsignals.operators import (
     models,
     orders,
     profile,
+    recommendations,
     sales,
     sketches,
     spending,
@@ -371,6 +372,12 @@ def campaign_attributed_revenue_report(spark: SparkSession, tables_dir: str) ->
     return attribution.campaign_attributed_revenue(latest, _interactions(spark, tables_dir))
 
 
+def campaign_funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whom each campaign reached, and who opened, clicked and bought."""
+    latest = orders.latest_orders(_t(spark, tables_dir, "shop_orders"))
+    return attribution.campaign_funnel(_t(spark, tables_dir, "enterprisecampaigns"), latest)
+
+
 def interaction_sessions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits of each customer, by 30 minutes of silence."""
     return attribution.interaction_sessions(_interactions(spark, tables_dir))
@@ -418,3 +425,10 @@ def fraud_anomaly_scores_report(spark: SparkSession, tables_dir: str) -> DataFra
 def product_demand_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next month's quantity forecast per product."""
     return models.product_demand_forecast(_fact(spark, tables_dir), report_date(spark))
+
+
+def product_recommendations_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer that they have not bought yet."""
+    return recommendations.product_recommendations(
+        _fact(spark, tables_dir), _t(spark, tables_dir, "products"), report_date(spark)
+    )

@@ -88,6 +88,14 @@ def nightly_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.nightly_run(spark, raw, clean, reports_db, target, report_date(spark))
 
 
+def layer_differences_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the clean layer and compare each of its tables with the raw one."""
+    raw, clean, target = jobs.stage_databases(spark, "layer-differences")
+    jobs.register_raw_layer(spark, tables_dir, raw)
+    jobs.clean_layer_job(spark, raw, clean, target, "clean_layer", report_date(spark), quarantine=False)
+    return jobs.layer_differences(spark, raw, clean, target)
+
+
 def read_table_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the order table back from a catalog database by name."""
     raw, _, _ = jobs.stage_databases(spark, "read-table")

@@ -10,7 +10,8 @@ from itertools import combinations, product
 
 import pytest
 
-from shopsignals.operators import attribution, baskets, churn, engagement, orders, sales
+from shopsignals.operators import attribution, baskets, churn, engagement, orders, recommendations, sales
+from shopsignals.sources.differences import compare_rows, store_differences
 
 UTC = dt.timezone.utc
 START = dt.datetime(2026, 1, 1, tzinfo=UTC)
@@ -216,3 +217,67 @@ def test_monthly_growth_of_a_product(spark):
         (2026, 1): (5, 80, None, None),
         (2026, 2): (1, 100, 80, Decimal("25.00")),
     }
+
+
+def test_funnel_counts_customers_step_by_step(spark):
+    pick = random.Random(9)
+    moments = [None, *(after(hours=12 * k) for k in range(200))]
+    interactions = [(pick.choice([1, 2, 3, 4, None]), pick.choice("abcdef"), pick.choice(moments), pick.choice(["Opened", "Clicked", "Clicked", "OPENED"])) for _ in range(70)]
+    interactions += [(9, "g", after(days=1), "Clicked"), (9, "g", after(days=2), "Opened"), (8, "g", after(days=1), "Opened"), (8, "g", after(days=1), "Clicked")]
+    placed = [(k, pick.choice([1, 2, 3, None]), pick.choice(moments[1:]), "new", pick.choice([0.0, 5.0, 5.0, None]), START) for k in range(12)]
+    placed += [(90, 8, after(days=31), "new", 1.0, START), (91, 9, after(days=3), "new", 1.0, START)]
+    schema = "CustomerID long, CampaignID string, Engagement struct<Opens:int,Clicks:int>, Interactions array<struct<InteractionID:string,Timestamp:timestamp,Channel:string,Action:string>>"
+    rows = [(c, campaign, None, [("i", at, "Web", action)]) for c, campaign, at, action in interactions] + [(1, "nobody", None, None)]
+    expected = {"nobody": (0, 0, 0, 0)}
+    for campaign in {r[1] for r in interactions}:
+        steps = Counter()
+        for c in {r[0] for r in interactions if r[1] == campaign and r[0] and r[2]}:
+            own = [(at, action) for who, name, at, action in interactions if (who, name) == (c, campaign) and at]
+            opened = [at for at, action in own if action == "Opened"]
+            clicked = [at for at, action in own if action == "Clicked" and any(o <= at for o in opened)]
+            bought = [o for o in placed if o[1] == c and (o[4] or 0) > 0 and any(at <= o[2] <= at + dt.timedelta(days=30) for at in clicked)]
+            steps.update(["reached"] + ["opened"] * bool(opened) + ["clicked"] * bool(clicked) + ["bought"] * bool(bought))
+        expected[campaign] = tuple(steps[name] for name in ("reached", "opened", "clicked", "bought"))
+    assert expected["g"] == (2, 2, 1, 1)
+    found = attribution.campaign_funnel(spark.createDataFrame(rows * 2, schema), spark.createDataFrame(placed, ORDERS)).collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == expected
+
+
+def test_compared_rows_count_repeats(spark, tmp_path):
+    schema = "id long, amount double, parts array<struct<a:int,b:string>>, extra int"
+    rows = [(1, 2.005, [(1, "x")], 1), (1, 2.005, [(1, "x")], 2), (2, None, None, 3), (None, 1e12, [], 4), (3, 1.0, [(None, None)], 5)]
+    before = spark.createDataFrame(rows, schema)
+    after_cleaning = before.selectExpr("id", "try_cast(amount AS DECIMAL(10,2)) AS amount", "parts")
+    folder = str(tmp_path / "same")
+    assert store_differences(compare_rows(before, after_cleaning), folder) == (5, 5, 5)
+    assert spark.read.parquet(folder).count() == 0
+    changed = after_cleaning.where("id = 1").limit(1).unionByName(after_cleaning.where("id <> 1 OR id IS NULL")).unionByName(after_cleaning.where("id = 3"))
+    assert store_differences(compare_rows(before, changed), folder) == (5, 5, 4)
+    assert bag(spark.read.parquet(folder)) == {
+        ("raw", 1, '{"id":1,"amount":2.01,"parts":[{"a":1,"b":"x"}]}'): 1,
+        ("clean", 1, '{"id":3,"amount":1.00,"parts":[{"a":null,"b":null}]}'): 1,
+    }
+    assert store_differences(compare_rows(before.limit(0), changed.limit(0)), folder) == (0, 0, 0)
+
+
+def test_recommendations_beat_the_best_sellers(spark):
+    # Customers buy from one of three shelves; on each shelf some products sell better.
+    pick = random.Random(10)
+    shelf = lambda c: [p for p in range(60) if p % 3 == c % 3]
+    bought = {c: set(pick.choices(shelf(c), [1 / (1 + p) ** 0.5 for p in shelf(c)], k=6)) for c in range(1, 400)} | {1000: set(range(58))}
+    kept = {c: {p for p in products if c == 1000 or pick.random() < 0.7} or products for c, products in bought.items()}
+    lines = [(1, c, 2026, 1, p, 1, "1") for c, products in kept.items() for p in products] + [(1, None, 2026, 1, 3, 1, "1"), (1, 5, 2026, 1, 777, 1, "1"), (1, 5, 2027, 1, 59, 1, "1")]
+    catalogue = spark.range(70).selectExpr("id AS product_id")
+    found = defaultdict(list)
+    for r in recommendations.product_recommendations(fact(spark, lines), catalogue, "2026-12-31").orderBy("customer_id", "rank").collect():
+        found[r.customer_id].append(r.product_id)
+        assert r.rank == len(found[r.customer_id])
+    sold = Counter(p for products in kept.values() for p in products)
+    assert found.keys() == kept.keys()
+    hits = best = 0
+    for c, products in found.items():
+        left = [p for p, _ in sold.most_common() if p not in kept[c]]
+        assert len(set(products)) == len(products) == min(10, len(left)) and not kept[c] & set(products)
+        hits, best = hits + len(bought[c] & set(products)), best + len(bought[c] & set(left[:10]))
+    assert hits >= 1.2 * best
+    assert recommendations.product_recommendations(fact(spark, lines).limit(0), catalogue, "2026-12-31").count() == 0
