@@ -101,11 +101,15 @@ def original_record() -> Column:
 
 
 def archived_pages(spark: SparkSession, folder: str, page_id: str = "bigint") -> DataFrame:
-    """What the archive says of each page: payload size and digest, record type and the page it refers to."""
+    """What the archive says of each page: payload size and digest, record type and the page it refers to.
+
+    Each record is put together again; ``record_bytes`` is its size in a WARC file.
+    """
     return read_archive(spark, folder).select(
         "page_id",
         "payload_bytes",
         "payload_digest",
         header_field("WARC-Type").alias("record_type"),
         header_field("Refers-To-Page").cast(page_id).alias("refers_to"),
+        F.octet_length(original_record()).cast("long").alias("record_bytes"),
     )

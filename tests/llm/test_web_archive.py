@@ -29,7 +29,7 @@ def test_records_of_each_page(spark):
         again = data in first
         expected.append((page, len(data), digest, "revisit" if again else "response", first.get(data)))
         first.setdefault(data, page)
-    found = sorted(map(tuple, archived_pages(spark, folder).collect()), key=str)
+    found = sorted(map(tuple, archived_pages(spark, folder).drop("record_bytes").collect()), key=str)
     assert found == sorted(expected, key=str)
     assert spark.read.parquet(f"{folder}/payloads").count() == len(first)
 
@@ -37,12 +37,16 @@ def test_records_of_each_page(spark):
 def test_records_are_whole_and_headers_safe(spark):
     folder = tempfile.mkdtemp()
     write_archive(spark.createDataFrame(made_up_pages(), SCHEMA), folder)
+    sizes = []
     for page, payload, record in read_archive(spark, folder).select("page_id", "payload", original_record()).collect():
         header, _, rest = bytes(record).partition(b"\r\n\r\n")
         fields = dict(line.split(b": ", 1) for line in header.split(b"\r\n")[1:])
+        sizes.append((page, len(header) + 8 + int(fields[b"Content-Length"])))
         assert len(rest) == int(fields[b"Content-Length"]) + 4 and header.startswith(b"WARC/1.1\r\nWARC-Type: ")
         assert fields[b"WARC-Type"] == b"revisit" or rest[:-4] == bytes(payload)
         assert page != 42 or fields[b"WARC-Target-URI"] == b"a b: c"
+    told = archived_pages(spark, folder).select("page_id", "record_bytes").collect()
+    assert sorted(map(tuple, told), key=str) == sorted(sizes, key=str)
 
 
 def test_damage_is_noticed_and_empty_tables_work(spark):
