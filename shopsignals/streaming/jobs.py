@@ -27,6 +27,8 @@ from shopsignals.streaming.feeds import CAMPAIGNS_FEED, LOGINS_FEED, ORDERS_FEED
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
+#: Rows that one task sums up by key.
+_TASK_ROWS = 1 << 18
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -44,6 +46,15 @@ def _append(
     return _start(rows.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
+def _tasks(rows: DataFrame) -> int:
+    """Tasks among which ``rows`` are dealt before they are summed by key.
+
+    Left alone, Spark sizes tasks by compressed bytes. Keys and counts shrink
+    so much that the sums of one task would take gigabytes.
+    """
+    return rows.count() // _TASK_ROWS + 1
+
+
 def _day_micros(day: Column) -> Column:
     return F.unix_date(day).cast("long") * F.lit(_MICROS_PER_DAY)
 
@@ -208,15 +219,18 @@ def start_login_daily_alerts(
     A day with any number of addresses spreads over many rows.
     """
     logins = read_feed(spark, feed, LOGINS_FEED, max_files_per_trigger)
-    summed = lambda rows: rows.groupBy("customer_id", "login_date", "ip_address").agg(F.count(F.lit(1)).alias("logins"))
+    keys = ["customer_id", "login_date", "ip_address"]
+    summed = lambda rows: rows.repartition(_tasks(rows), *keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("logins"))
     return _append(logins, summed, table_base, _LOGIN_PARTS, checkpoint, available_now)
 
 
 def read_login_daily_alerts(spark: SparkSession, table_base: str, max_ips: int = 3, max_attempts: int = 10) -> DataFrame:
     """Customers and days with more addresses or logins than the limits."""
-    by_address = read_changes(spark, table_base, _LOGIN_PARTS).groupBy("customer_id", "login_date", "ip_address")
+    parts = read_changes(spark, table_base, _LOGIN_PARTS)
     daily = (
-        by_address.agg(F.sum("logins").alias("logins"))
+        parts.repartition(_tasks(parts), "customer_id", "login_date")
+        .groupBy("customer_id", "login_date", "ip_address")
+        .agg(F.sum("logins").alias("logins"))
         .groupBy("customer_id", "login_date")
         .agg(F.sum("logins").alias("logins"), F.count("ip_address").alias("unique_ips"))
     )
