@@ -365,7 +365,7 @@ _SPEND_PARTS = "customer_id long, day date, orders long, spent double"
 
 
 def _trailing(
-    daily: DataFrame, span: int, over_limit: Column, sums: dict[str, Column], running: dict[str, Column] | None = None
+    daily: DataFrame, tasks: int, span: int, over_limit: Column, sums: dict[str, Column], running: dict[str, Column] | None = None
 ) -> DataFrame:
     """The days on which a customer's last ``span`` days are over a limit, as ``window_end``.
 
@@ -377,7 +377,8 @@ def _trailing(
     """
     columns = [name for name in daily.columns if name not in ("customer_id", "day")]
     leaving = daily.select("customer_id", F.date_add("day", span).alias("day"))
-    changes = daily.unionByName(leaving, allowMissingColumns=True).groupBy("customer_id", "day").agg(*(F.max(c).alias(c) for c in columns))
+    changes = daily.unionByName(leaving, allowMissingColumns=True).repartition(tasks, "customer_id")
+    changes = changes.groupBy("customer_id", "day").agg(*(F.max(c).alias(c) for c in columns))
     by_day = Window.partitionBy("customer_id").orderBy(F.unix_date("day"))
     last, so_far = by_day.rangeBetween(1 - span, 0), by_day.rangeBetween(Window.unboundedPreceding, 0)
     found = changes.select(
@@ -406,6 +407,7 @@ def start_high_spend_windows(
 
     def summed(batch: DataFrame) -> DataFrame:
         rows = batch.withColumn("day", utc_day(batch, "order_date")).where("customer_id IS NOT NULL AND day IS NOT NULL")
+        rows = rows.repartition(_tasks(batch), "customer_id", "day")
         return rows.groupBy("customer_id", "day").agg(F.count("order_id").alias("orders"), F.sum("total_amount").alias("spent"))
 
     return _append(orders, summed, table_base, _SPEND_PARTS, checkpoint, available_now)
@@ -415,13 +417,15 @@ def read_high_spend_windows(
     spark: SparkSession, table_base: str, max_spent: float = 5000, max_orders: int = 5, days: int = 30
 ) -> DataFrame:
     """Sliding windows of ``days`` days per customer, by end day, over either limit."""
+    parts = read_changes(spark, table_base, _SPEND_PARTS)
+    tasks = _tasks(parts)
     daily = (
-        read_changes(spark, table_base, _SPEND_PARTS)
+        parts.repartition(tasks, "customer_id", "day")
         .groupBy("customer_id", "day")
         .agg(F.sum("orders").alias("orders"), F.sum("spent").alias("spent"))
     )
     over = (F.col("total_spent") > max_spent) | (F.col("order_count") > max_orders)
-    return _trailing(daily, days, over, {"order_count": F.sum("orders"), "total_spent": F.sum("spent")})
+    return _trailing(daily, tasks, days, over, {"order_count": F.sum("orders"), "total_spent": F.sum("spent")})
 
 
 # Fraud suspects over both feeds -------------------------------------------------------------
@@ -457,7 +461,8 @@ def start_fraud_suspects(
         F.lit(1).alias("is_login"),
     )
     activity = orders.unionByName(logins).where(F.col("customer_id").isNotNull() & F.col("day").isNotNull())
-    summed = lambda rows: rows.groupBy("customer_id", "day", "ip_address").agg(
+    keys = ["customer_id", "day", "ip_address"]
+    summed = lambda rows: rows.repartition(_tasks(rows), *keys).groupBy(*keys).agg(
         F.sum("is_login").cast("long").alias("attempts"),
         F.count("order_id").alias("orders"),
         F.sum("total_amount").alias("spent"),
@@ -483,10 +488,12 @@ def read_fraud_suspects(
     """
     span = days + 1
     activity = read_changes(spark, table_base, _ACTIVITY_PARTS)
-    daily = activity.groupBy("customer_id", "day").agg(
+    tasks = _tasks(activity)
+    daily = activity.repartition(tasks, "customer_id", "day").groupBy("customer_id", "day").agg(
         F.sum("attempts").alias("attempts"), F.sum("orders").alias("orders"), F.sum("spent").alias("spent")
     )
-    seen = activity.where(F.col("ip_address").isNotNull()).select("customer_id", "ip_address", "day").distinct()
+    seen = activity.where(F.col("ip_address").isNotNull()).select("customer_id", "ip_address", "day")
+    seen = seen.repartition(tasks, "customer_id", "ip_address").distinct()
     order = Window.partitionBy("customer_id", "ip_address").orderBy("day")
     stays = seen.select(
         "customer_id",
@@ -496,12 +503,12 @@ def read_fraud_suspects(
     )
     begins = stays.where("_begins").select("customer_id", "day", F.lit(1).alias("_step"))
     ends = stays.where("_ends").select("customer_id", F.date_add("day", span).alias("day"), F.lit(-1).alias("_step"))
-    steps = begins.unionByName(ends).groupBy("customer_id", "day").agg(F.sum("_step").alias("addresses"))
+    steps = begins.unionByName(ends).repartition(tasks, "customer_id", "day").groupBy("customer_id", "day").agg(F.sum("_step").alias("addresses"))
     over = ((F.col("unique_ips") > max_ips) | (F.col("total_attempts") > max_attempts)) & (
         (F.col("total_spent") > max_spent) | (F.col("order_count") > max_orders)
     )
     sums = {"total_attempts": F.sum("attempts"), "order_count": F.sum("orders"), "total_spent": F.sum("spent")}
-    return _trailing(daily.unionByName(steps, allowMissingColumns=True), span, over, sums, {"unique_ips": F.sum("addresses")})
+    return _trailing(daily.unionByName(steps, allowMissingColumns=True), tasks, span, over, sums, {"unique_ips": F.sum("addresses")})
 
 
 # Reference SQL (DuckDB) for the final results of the streams above.
