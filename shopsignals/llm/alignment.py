@@ -33,6 +33,8 @@ from shopsignals.llm.tokens import Remembered, encoder, spread, stretches
 BLOCK_BYTES = 1 << 21
 #: Stretches that one worker remembers.
 REMEMBERED = 160_000
+#: A block is a row of megabytes. Spark decodes thousands of rows at a time, but never more than a row group.
+_FEW_ROWS = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1}
 
 
 def byte_level_values() -> dict[str, int]:
@@ -189,23 +191,17 @@ def _blocks(byte_model: str, piece_model: str):
     return run
 
 
-def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The documents of each block, with the sums over their links."""
-    for batch in batches:
-        for block in range(batch.num_rows):
-            documents = batch["documents"][block].values
-            ends, tiles, times, tile_links, tile_ends = (
-                batch[name][block].values.to_numpy() for name in ("ends", "tiles", "times", "tile_links", "tile_ends")
-            )
-            per_link = np.zeros((batch["n"][block].as_py(), 2), np.int64)
-            if batch["scores"][block].is_valid:
-                place, best, count = (x.to_numpy() for x in batch["scores"][block].values.flatten())
-                per_link[place, 0], per_link[place, 1] = best, count
-            up_to = lambda rows, ends: np.vstack([np.zeros((1, 2), np.int64), np.cumsum(rows, axis=0)])[np.append(0, ends)]
-            per_tile = np.diff(up_to(per_link[tile_links], tile_ends), axis=0)
-            sums = np.diff(up_to(per_tile[tiles] * times[:, None], ends), axis=0)
-            columns = documents.flatten()
-            yield pa.RecordBatch.from_arrays([*columns[:5], *map(pa.array, sums.T.copy()), columns[5]], list(_RESULT))
+def _sums(blocks: pa.Table, scores: pa.Table) -> pa.Table:
+    """The documents of one block, with the sums over their links."""
+    block = {name: blocks[name][0].values for name in ("documents", "ends", "tiles", "times", "tile_links", "tile_ends")}
+    documents = block.pop("documents").flatten()
+    ends, tiles, times, tile_links, tile_ends = (x.to_numpy() for x in block.values())
+    per_link = np.zeros((blocks["n"][0].as_py(), 2), np.int64)
+    per_link[scores["place"].to_numpy()] = np.column_stack([scores["best"].to_numpy(), scores["count"].to_numpy()])
+    up_to = lambda rows, ends: np.vstack([np.zeros((1, 2), np.int64), np.cumsum(rows, axis=0)])[np.append(0, ends)]
+    per_tile = np.diff(up_to(per_link[tile_links], tile_ends), axis=0)
+    sums = np.diff(up_to(per_tile[tiles] * times[:, None], ends), axis=0)
+    return pa.Table.from_arrays([*documents[:5], *map(pa.array, sums.T.copy()), documents[5]], list(_RESULT))
 
 
 _RESULT = dict.fromkeys(["doc_id", *_TOTALS, "n_best", "count_sum"], "long") | {"groups_sha256": "string"}
@@ -217,7 +213,7 @@ def _schema(columns: dict[str, str]) -> str:
 
 def _aligned_blocks(documents: DataFrame, byte_model: str, piece_model: str) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return staged(texts.mapInArrow(_blocks(byte_model, piece_model), _schema(_BLOCK)), "aligned-blocks")
+    return staged(texts.mapInArrow(_blocks(byte_model, piece_model), _schema(_BLOCK)), "aligned-blocks", **_FEW_ROWS)
 
 
 def _counted(blocks: DataFrame) -> DataFrame:
@@ -258,6 +254,6 @@ def align_tokens(documents: DataFrame, byte_model: str, piece_model: str) -> Dat
     """
     blocks = _aligned_blocks(documents, byte_model, piece_model)
     places = blocks.select("block", F.posexplode("links").alias("place", "link"))
-    scores = places.join(_counted(blocks), "link").groupBy("block").agg(F.collect_list(F.struct("place", "best", "count")).alias("scores"))
-    whole = blocks.withColumn("n", F.size("links")).drop("links", "holders").join(scores, "block", "left")
-    return whole.mapInArrow(_sums, _schema(_RESULT))
+    scores = places.join(_counted(blocks), "link").select(F.col("block").alias("of_block"), "place", "best", "count")
+    whole = blocks.withColumn("n", F.size("links")).drop("links", "holders")
+    return whole.groupBy("block").cogroup(scores.groupBy("of_block")).applyInArrow(_sums, _schema(_RESULT))

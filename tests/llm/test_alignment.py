@@ -5,13 +5,16 @@ from __future__ import annotations
 import hashlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from test_packing import SCHEMA, made_up_documents, tokenizer_file
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from shopsignals.llm import alignment
 from shopsignals.llm.alignment import align_tokens, byte_level_values, token_map
+from shopsignals.llm.storage import staged
 
 BYTE, PIECE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -86,6 +89,20 @@ def test_equals_all_pairs(spark, rows):
     assert {tuple(r) for r in token_map(frame, tokenizer_file(BYTE), tokenizer_file(PIECE)).collect()} == links
 
 
+def test_blocks_are_read_a_few_at_a_time(spark, rows, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 1 << 12)
+    monkeypatch.setitem(alignment._FEW_ROWS, "parquet.block.size", 1 << 16)
+    monkeypatch.setattr(alignment, "staged", lambda *a, **b: kept.append(staged(*a, **b)) or kept[-1])
+    frame = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    found = align_tokens(frame, tokenizer_file(BYTE), tokenizer_file(PIECE))
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+    (file,) = (f for f in kept[0].inputFiles() if pq.ParquetFile(f.removeprefix("file://")).metadata.num_rows)
+    blocks = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert blocks.num_row_groups > 2 and blocks.num_rows < 100
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected(rows)[0], key=repr)
+
+
 def test_bytes_of_the_byte_level_alphabet():
     assert set(byte_level_values()) == set(ByteLevel.alphabet())
 
