@@ -7,10 +7,11 @@ document; an item with fewer words must occur whole.
 Winnowing slides a window over the hashes of all ``gram``-word runs and keeps
 the smallest hash of each window. A window spans exactly ``span`` words, so two
 texts that share ``span`` words always keep a common fingerprint, while only
-about one in ``(span - gram + 2) / 2`` hashes is stored. Fingerprints of both
-sides are joined; each hit is then extended to the full windows around it and
-those are compared on a 128-bit hash. Runs shorter than ``span`` words, for
-short items, are compared whole.
+about one in ``(span - gram + 2) / 2`` hashes is looked at. A bitmap tells which
+fingerprints of a document the benchmark may have; the full windows around those
+are joined with the benchmark's on a 128-bit hash. Runs shorter than ``span``
+words, for short items, are compared whole. So each text is read once and never
+leaves its task.
 """
 
 from __future__ import annotations
@@ -94,10 +95,10 @@ def _item_prints(span: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
-def _document_prints(
+def _document_windows(
     span: int, gram: int, short: list[int], bits: np.ndarray
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Word count of each document and those of its fingerprints that pass the filter."""
+    """Word count of each document and the whole windows around those of its fingerprints that pass the filter."""
 
     def passed(hashes: np.ndarray) -> np.ndarray:
         slot = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
@@ -111,23 +112,26 @@ def _document_prints(
                 grams = K.gram_hashes(words, gram)
                 at = _minima(grams, rows, gram, span)
                 at = at[passed(grams[at])]
-                hits = [(rows[at], np.full(len(at), span), at, grams[at])]
+                around = np.unique(at[:, None] - np.arange(span - gram + 1))
+                around = around[(around >= 0) & (around + span <= len(rows))]
+                found = [(span, around[rows[around] == rows[around + span - 1]])]
                 for size in short:
-                    hashes = K.gram_hashes(words, size)
-                    at = np.flatnonzero(K.within_row(rows, size) & passed(hashes))
-                    hits.append((rows[at], np.full(len(at), size), at, hashes[at]))
-                row, size, at, print_ = (np.concatenate(x) for x in zip(*hits, strict=True))
-                order = np.argsort(row, kind="stable")
-                row, size, at, print_ = row[order], size[order], at[order], print_[order]
+                    found.append((size, np.flatnonzero(K.within_row(rows, size) & passed(K.gram_hashes(words, size)))))
+                hashes = [_double(words[at[:, None] + np.arange(size)].ravel(), size) for size, at in found]
+                h1, h2 = (np.concatenate([h[k][::size] for h, (size, _) in zip(hashes, found, strict=True)]) for k in (0, 1))
+                size, at = np.repeat([size for size, _ in found], [len(at) for _, at in found]), np.concatenate([at for _, at in found])
+                order = np.argsort(at, kind="stable")
+                row = rows[at[order]]
                 starts = np.searchsorted(rows, np.arange(n))
                 bounds = pa.array(np.searchsorted(row, np.arange(n + 1)).astype(np.int32))
                 entries = pa.StructArray.from_arrays(
                     [
-                        pa.array(size.astype(np.int32)),
-                        pa.array((at - starts[row]).astype(np.int32)),
-                        pa.array(K.signed(print_)),
+                        pa.array((at[order] - starts[row]).astype(np.int32)),
+                        pa.array(size[order].astype(np.int32)),
+                        pa.array(K.signed(h1[order])),
+                        pa.array(K.signed(h2[order])),
                     ],
-                    ["size", "at", "print"],
+                    ["at", "size", "h1", "h2"],
                 )
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -136,51 +140,12 @@ def _document_prints(
                         pa.array(np.bincount(rows, minlength=n).astype(np.int64)),
                         pa.ListArray.from_arrays(bounds, entries),
                     ],
-                    ["doc_id", "text_key", "n_words", "prints"],
+                    ["doc_id", "text_key", "n_words", "windows"],
                 )
 
     return run
 
 
-def _extended(span: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The whole windows around each matched fingerprint, with 128-bit hashes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits = batch["hits"]
-            for first, data, offsets in K.text_blocks(batch["text"]):
-                n = len(offsets) - 1
-                rows, words = _words(data, offsets)
-                starts = np.searchsorted(rows, np.arange(n + 1))
-                part = hits.slice(first, n)
-                lengths = part.value_lengths().to_numpy()
-                entries = part.flatten()
-                row = np.repeat(np.arange(n), lengths)
-                size, at = (entries.field(k).to_numpy() for k in (0, 1))
-                for each in np.unique(size):
-                    mine = size == each
-                    r, a = row[mine], at[mine] + starts[row[mine]]
-                    back = int(each) - gram if each == span else 0
-                    windows = (a[:, None] - np.arange(back + 1)).ravel()
-                    owner = np.repeat(r, back + 1)
-                    fits = (windows >= starts[owner]) & (windows + each <= starts[owner + 1])
-                    windows, keep = np.unique(windows[fits], return_index=True)
-                    owner = owner[fits][keep]
-                    h1, h2 = _double(words, int(each))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch["text_key"].take(pa.array(first + owner)),
-                            pa.array((windows - starts[owner]).astype(np.int32)),
-                            pa.array(np.full(len(windows), each, np.int32)),
-                            pa.array(K.signed(h1[windows])),
-                            pa.array(K.signed(h2[windows])),
-                        ],
-                        ["text_key", "at", "size", "h1", "h2"],
-                    )
-
-    return run
-
-
 def _filter_bits(prints: DataFrame) -> np.ndarray:
     """A bitmap of fixed size over the top bits of all benchmark fingerprints."""
     slot = F.shiftrightunsigned("print", 64 - FILTER_BITS)
@@ -227,29 +192,19 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, span: in
     doc_type = texts.schema["doc_id"].dataType.simpleString()
     scanned = staged(
         texts.mapInArrow(
-            _document_prints(span, gram, short, _filter_bits(prints)),
-            f"doc_id {doc_type}, text_key string, n_words long, prints array<struct<size:int,at:int,print:long>>",
+            _document_windows(span, gram, short, _filter_bits(prints)),
+            f"doc_id {doc_type}, text_key string, n_words long, windows array<struct<at:int,size:int,h1:long,h2:long>>",
         ),
-        "document-prints",
-    )
-    hits = (
-        scanned.where(F.size("prints") > 0)
-        .groupBy("text_key")
-        .agg(F.first("prints").alias("prints"))
-        .select("text_key", F.inline("prints"))
-        .join(prints, ["size", "print"], "left_semi")
-        .groupBy("text_key")
-        .agg(F.collect_set(F.struct("size", "at")).alias("hits"))  # at most one entry per word of the text
+        "document-windows",
     )
-    hits = staged(hits, "benchmark-hits")
     found = (
-        texts.select("text_key", "text")
-        .join(hits, "text_key")
+        scanned.where(F.size("windows") > 0)
         .groupBy("text_key")
-        .agg(F.first("text").alias("text"), F.first("hits").alias("hits"))
-        .mapInArrow(_extended(span, gram), "text_key string, at int, size int, h1 long, h2 long")
+        .agg(F.first("windows").alias("windows"))  # at most one entry per word of the text and size
+        .select("text_key", F.inline("windows"))
+        .join(windows.select("size", "h1", "h2").distinct(), ["size", "h1", "h2"], "left_semi")
     )
-    found = staged(found.join(windows.select("size", "h1", "h2").distinct(), ["size", "h1", "h2"], "left_semi"), "benchmark-found")
+    found = staged(found, "benchmark-found")
 
     before = Window.partitionBy("text_key").orderBy("at", "size").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max(F.col("at") + F.col("size")).over(before), F.lit(0))

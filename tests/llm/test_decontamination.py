@@ -8,7 +8,9 @@ import re
 
 import pytest
 
+from shopsignals.llm import decontamination
 from shopsignals.llm.decontamination import benchmark_overlap, drop_contaminated, find_benchmark_passages
+from shopsignals.llm.storage import staged
 
 DOCUMENTS = "doc_id long, text string, item_id string"
 ITEMS = "item_id long, text string, doc_id string"
@@ -70,6 +72,20 @@ def test_equals_word_by_word_search(spark, rows):
     assert result(found) == expected(documents, items)
 
 
+def test_texts_are_not_shuffled(spark, rows, monkeypatch):
+    monkeypatch.setattr(decontamination, "staged", lambda frame, purpose: plans.append(frame._jdf.queryExecution().toString()) or write(frame, purpose))
+    write, plans = staged, []
+    documents, items = rows
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        benchmark_overlap(spark.createDataFrame(documents, DOCUMENTS), spark.createDataFrame(items, ITEMS))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    physical = [plan.split("== Physical Plan ==")[1] for plan in plans]
+    assert not [plan for plan in physical if "Exchange" in plan and "md5(" in plan]
+
+
 def test_stage_drops_only_contaminated_rows_and_keeps_columns(spark, rows):
     documents, items = rows
     frame = spark.createDataFrame(documents, DOCUMENTS)
