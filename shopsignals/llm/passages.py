@@ -99,22 +99,23 @@ def _names(values: np.ndarray, function: int) -> np.ndarray:
 
 
 def _windows(length: int):
+    """Compact windows under all functions; ``place`` holds the first shingle and, in the low half, how far the last one is."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, bounds in _shingles(batch["text"]):
+                found = []
                 for function, seed in enumerate(_SEEDS):
                     values = _ranked(hashes, seed)
                     left, at, right = compact_windows(values, length)
                     row = np.searchsorted(bounds, at, side="right") - 1
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch["node"].take(pa.array(first + row)),
-                            pa.array(_names(values[at], function)),
-                            pa.array((left - bounds[row]).astype(np.int32)),
-                            pa.array((right - bounds[row]).astype(np.int32)),
-                        ],
-                        ["node", "smallest", "l", "r"],
-                    )
+                    found.append((row, _names(values[at], function), (left - bounds[row]) << 32 | right - left))
+                row, names, places = (np.concatenate(x) for x in zip(*found, strict=True))
+                # Rows of one text that follow each other compress better.
+                order = np.argsort(row, kind="stable")
+                yield pa.RecordBatch.from_arrays(
+                    [batch["node"].take(pa.array(first + row[order])), pa.array(names[order]), pa.array(places[order])], ["node", "smallest", "place"]
+                )
 
     return run
 
@@ -157,10 +158,9 @@ def _whole_passages(length: int):
     return run
 
 
-def _exact_repeats(single: DataFrame, windows: DataFrame, hubs: DataFrame, spans: DataFrame, words: int) -> DataFrame:
+def _exact_repeats(single: DataFrame, windows: DataFrame, spans: DataFrame, words: int) -> DataFrame:
     """Spans of whole passages that stand word for word in an earlier document and that ``spans`` lacks."""
-    shared = windows.where("smallest & 7 = 0").join(hubs.select("smallest"), "smallest", "left_semi")
-    shared = shared.groupBy("node").agg(F.collect_set("smallest").alias("shared"))  # bounded by the text's own windows
+    shared = windows.where("smallest & 7 = 0").groupBy("node").agg(F.collect_set("smallest").alias("shared"))  # bounded by the text's own windows
     known = spans.groupBy("node").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     texts = single.select("node", "text").join(shared.join(known, "node", "left"), "node")
     passages = staged(
@@ -237,16 +237,20 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 75)
     first = staged(slim.where(F.col("n_words") >= words).groupBy("text_key").agg(F.min("node").alias("node")), "passage-firsts")
     # Copies are looked up once, under their smallest id.
     single = texts.join(first, ["text_key", "node"], "left_semi").dropDuplicates(["node", "text_key"])
-    windows = staged(single.mapInArrow(_windows(length), "node long, smallest long, l int, r int"), "passage-windows")
-
-    hubs = windows.groupBy("smallest").agg(F.min(F.struct("node", "l", "r")).alias("hub"), F.max("node").alias("_last")).where("hub.node < _last")
+    windows = single.mapInArrow(_windows(length), "node long, smallest long, place long")
+    # Most smallest hashes belong to one document: one shuffle finds the others, and only those are stored.
+    same = Window.partitionBy("smallest")
+    windows = windows.withColumns({"hub": F.min(F.struct("node", "place")).over(same), "_last": F.max("node").over(same)})
+    windows = staged(windows.where("hub.node < _last").drop("_last"), "passage-windows")
+    left = lambda place: F.shiftright(place, 32).cast("int")
+    right = lambda place: left(place) + F.col(place).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
     pairs = (
-        windows.join(hubs, "smallest")
-        .where("node > hub.node")
+        windows.where("node > hub.node")
         .groupBy("node", F.col("hub.node").alias("hub"))
         .agg(
             F.expr("bit_or(shiftleft(1, CAST(smallest & 7 AS INT)))").alias("functions"),
-            F.min("l").alias("low"), F.max("r").alias("high"), F.min("hub.l").alias("hub_low"), F.max("hub.r").alias("hub_high"),
+            F.min(left("place")).alias("low"), F.max(right("place")).alias("high"),
+            F.min(left("hub.place")).alias("hub_low"), F.max(right("hub.place")).alias("hub_high"),
         )
         .where(F.bit_count("functions") >= ENOUGH)
     )
@@ -268,7 +272,7 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 75)
         found.select("node", "hub", "low", F.inline("spans")).select("node", "hub", (F.col("low") + F.col("first")).alias("first"), (F.col("low") + F.col("last")).alias("last")),
         "passage-spans",
     )
-    spans = staged(spans.unionByName(_exact_repeats(single, windows, hubs, spans, words)), "passage-all-spans")
+    spans = staged(spans.unionByName(_exact_repeats(single, windows, spans, words)), "passage-all-spans")
     ordered = F.array_sort(F.collect_list(F.struct("first", "last", F.when(F.col("hub") < (1 << 62), F.col("hub")).alias("other_doc"))))
     per_node = spans.groupBy("node").agg(ordered.alias("passages"))  # bounded by the text's own windows
     step = lambda state, s: F.struct(

@@ -51,3 +51,20 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """``stored(module)``: the intermediate tables that a module writes from now on, by purpose."""
+
+    def watch(module):
+        tables, write = {}, module.staged
+
+        def staged(frame, purpose, **options):
+            tables[purpose] = write(frame, purpose, **options)
+            return tables[purpose]
+
+        monkeypatch.setattr(module, "staged", staged)
+        return tables
+
+    return watch
