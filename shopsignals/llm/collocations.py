@@ -15,6 +15,7 @@ all its occurrences lie in.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,41 +28,52 @@ from shopsignals.llm import kernels as K
 from shopsignals.llm.storage import staged
 
 BLOCK_BYTES = 1 << 22
+#: The text is read so many times, each time for other first words, so that only a share of all grams is in a shuffle.
+PASSES = 2
 #: ``.,;:!?`` and line ends close a piece.
 _STOP = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _WORD = ~(_STOP | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8)))
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-    """All words, the row of each, and whether the next word is in the same piece."""
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words, the row of each, whether the next word is in the same piece, and the pass for grams that start with it."""
     begins, ends = K.word_spans(data, offsets, _WORD)
     bounds = pa.py_buffer(np.append(np.stack([begins, ends], 1).ravel(), len(data)).astype(np.int64))
     spans = pa.LargeBinaryArray.from_buffers(pa.large_binary(), 2 * len(begins), [None, bounds, pa.py_buffer(data)])
     rows = K.row_of(offsets, begins)
     piece = np.cumsum(_STOP[data])[begins] if len(begins) else begins
     follows = np.append((rows[1:] == rows[:-1]) & (piece[1:] == piece[:-1]), False)[: len(begins)]
-    return spans.take(pa.array(np.arange(0, 2 * len(begins), 2))).dictionary_encode(), rows, follows
+    return spans.take(pa.array(np.arange(0, 2 * len(begins), 2))).dictionary_encode(), rows, follows, (data[begins] ^ data[ends - 1]) % PASSES
 
 
-def _grams(words: int):
+def _grams(words: int, turn: int):
+    """Grams of one pass: the node that each leaves, its last word if it has full length, and its count in the block."""
+
     def block(langs: pa.Array, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        found, rows, follows = _words(K.LOWER[data], offsets)
+        found, rows, follows, turns = _words(K.LOWER[data], offsets)
         code = found.indices.to_numpy().astype(np.int64)
         n = len(found.dictionary)
         lang = langs.dictionary_encode()
-        columns, inside = [code], np.ones(len(code), bool)
-        gram, _ = pd.factorize(lang.indices.to_numpy()[rows].astype(np.int64) * n + code)
+        mine = np.flatnonzero(turns == turn)
+        columns, inside = [code[mine]], np.ones(len(code), bool)
+        rows = rows[mine]
+        gram, _ = pd.factorize(lang.indices.to_numpy()[rows].astype(np.int64) * n + columns[0])
         for k in range(1, words):
             inside = inside & np.append(follows[k - 1 :], np.zeros(k - 1, bool))[: len(code)]
-            columns.append(np.where(inside, np.append(code[k:], np.zeros(k, np.int64))[: len(code)], n))
+            columns.append(np.where(inside, np.append(code[k:], np.zeros(k, np.int64))[: len(code)], n)[mine])
             gram, _ = pd.factorize(gram.astype(np.int64) * (n + 1) + columns[-1])
         count = np.bincount(gram)
         first = np.zeros(len(count), np.int64)
         first[gram[::-1]] = np.arange(len(gram))[::-1]
+        # Grams with the same words follow each other, so that they compress better.
+        order = np.lexsort([c[first] for c in reversed(columns)])
+        first, count = first[order], count[order]
         own = [found.dictionary.take(pa.array(c[first], mask=c[first] == n)) for c in columns]
-        phrase = pc.binary_join_element_wise(*own, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
+        last = own.pop() if words > 1 else pa.nulls(len(first), pa.large_binary())
+        node = pc.binary_join_element_wise(*own, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
+        text = lambda column: column.cast(pa.binary()).cast(pa.string())
         names = lang.dictionary.take(pa.array(lang.indices.to_numpy()[rows[first]]))
-        return pa.RecordBatch.from_arrays([names, phrase.cast(pa.binary()).cast(pa.string()), pa.array(count)], ["lang", "phrase", "f"])
+        return pa.RecordBatch.from_arrays([names, text(node), text(last), pa.array(count)], ["lang", "node", "last", "f"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,16 +95,31 @@ def _length() -> Column:
     return F.length("phrase") - F.length(F.translate("phrase", " ", "")) + 1
 
 
+def _counted_edges(grams: DataFrame, least: int) -> DataFrame:
+    """Grams with their counts; edges found less than ``least`` times are added up at their first node.
+
+    Nearly all grams of full length are rare and only count for the node they
+    leave. One shuffle by nodes serves both sums.
+    """
+    table = grams.repartition("lang", "node").groupBy("lang", "node", "last").agg(F.sum("f").alias("f"))
+    table = table.select("lang", "node", F.when(F.col("f") >= least, F.col("last")).alias("last"), "f")
+    table = table.groupBy("lang", "node", "last").agg(F.sum("f").alias("f"))
+    return table.select("lang", F.concat_ws(" ", "node", "last").alias("phrase"), "f")
+
+
 def phrase_counts(documents: DataFrame, words: int = 3, least: int = 10) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, f)`` of all phrases of up to ``words`` words found ``least`` times, and ``(lang, n)`` words in all."""
     rows = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    table, frequent = rows.mapInArrow(_grams(words), "lang string, phrase string, f long"), None
+    parts = []
+    for turn in range(PASSES):
+        grams = rows.mapInArrow(_grams(words, turn), "lang string, node string, last string, f long")
+        parts.append(staged(_counted_edges(grams, least), f"phrases-{words}"))
+    table, frequent = reduce(DataFrame.unionByName, parts), None
     for k in range(words, 0, -1):
         # Grams shorter than k end a piece; they stay as they are until their turn.
-        table = table.select("lang", _first(k).alias("phrase"), "f")
-        if k == words:  # each task's grams are counted by then, and nearly all differ
-            table = table.repartition("lang", "phrase")
-        table = staged(table.groupBy("lang", "phrase").agg(F.sum("f").alias("f")), f"phrases-{k}")
+        if k < words:
+            table = table.select("lang", _first(k).alias("phrase"), "f")
+            table = staged(table.groupBy("lang", "phrase").agg(F.sum("f").alias("f")), f"phrases-{k}")
         own = table.where((F.col("f") >= least) & (_length() == k))
         frequent = own if frequent is None else frequent.unionByName(own)
     return staged(frequent, "phrases-frequent"), table.groupBy("lang").agg(F.sum("f").alias("n"))

@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from shopsignals.llm import collocations as module
 from shopsignals.llm.collocations import collocations, score
 
 SCHEMA = "text string, lang string, phrase string"
@@ -63,6 +64,13 @@ def test_equals_counting_every_phrase(spark):
     assert {r.passage for r in found if r.phrase == "ha ha ha"} <= {None}
 
 
+def test_rare_edges_are_not_stored(spark, stored):
+    tables = stored(module)
+    collocations(spark.createDataFrame(made_up_documents(), SCHEMA))
+    edges = [r.f for r in tables["phrases-3"].collect() if len(r.phrase.split(" ")) == 3]
+    assert edges and min(edges) >= 10
+
+
 def test_score_is_exact(spark):
     for a, l, r in ((10**15 - 1,) * 3, (10**14 + 1, 10**14 + 2, 3 * 10**14 + 7), (10, 11, 13), (999_999, 10**6, 999_999)):
         found = spark.range(1).select(score(F.lit(a), F.lit(l), F.lit(r))).first()[0]
