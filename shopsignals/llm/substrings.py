@@ -58,9 +58,12 @@ class _Names:
         self.bits, self.kept = np.uint64(bits), kept
         self.down = np.uint64(64 - bits - 8 * np.dtype(kept).itemsize) if kept is np.uint32 else np.uint64(0)
 
+    def buckets(self, names: np.ndarray) -> np.ndarray:
+        return (names >> np.uint64(64 - int(self.bits))).astype(np.int64) if self.bits else np.zeros(len(names), np.int64)
+
     def packed(self, block: int, kind: int, names: np.ndarray) -> pa.Table:
         """One row for each bucket of the sorted ``names``."""
-        buckets = (names >> np.uint64(64 - int(self.bits))).astype(np.int64) if self.bits else np.zeros(len(names), np.int64)
+        buckets = self.buckets(names)
         cuts = np.flatnonzero(np.diff(buckets, prepend=-1))
         rest = (names >> self.down).astype(self.kept)
         parts = [rest[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(names)), strict=False)]
@@ -72,6 +75,14 @@ class _Names:
         parts = [self.whole(b, np.frombuffer(x, self.kept)) for b, x in zip(answers["bucket"].to_pylist(), answers["names"].to_pylist(), strict=True)]
         return np.sort(np.concatenate(parts)) if parts else np.zeros(0, np.uint64)
 
+    def marked(self, names: np.ndarray, answers: pa.Table) -> np.ndarray:
+        """Which of the sorted ``names``, all of those that were sent, have their bit set in the answers."""
+        buckets, found = self.buckets(names), np.zeros(len(names), bool)
+        for bucket, bits in zip(answers["bucket"].to_pylist(), answers["names"].to_pylist(), strict=True):
+            start, end = np.searchsorted(buckets, (bucket, bucket + 1))
+            found[start:end] = np.unpackbits(np.frombuffer(bits, np.uint8), count=end - start)
+        return found
+
     def whole(self, bucket: int, rest: np.ndarray) -> np.ndarray:
         return rest.astype(np.uint64) if self.kept is np.uint64 else np.uint64(bucket << 32) | rest.astype(np.uint64)
 
@@ -137,14 +148,14 @@ def _repeated_names(codec: _Names):
 
 
 def _later_names(asked: pa.Table) -> pa.Table:
-    """Back to each block: those of its names that a smaller block holds."""
+    """Back to each block: one bit for each of its names, set if a smaller block holds it."""
     parts = [np.frombuffer(x, np.uint64) for x in asked["names"].to_pylist()]
     values, blocks = np.concatenate(parts), np.repeat(asked["block"].to_numpy(), list(map(len, parts)))
     order = np.lexsort((blocks, values))
     again = np.zeros(len(values), bool)
     again[order[1:]] = values[order[1:]] == values[order[:-1]]
     cuts = np.cumsum([0, *map(len, parts)])
-    return _answered(asked, [p[again[a:b]] for p, a, b in zip(parts, cuts[:-1], cuts[1:], strict=True)])
+    return _answered(asked, [np.packbits(again[a:b]) if again[a:b].any() else again[:0] for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
 
 
 def _answered(asked: pa.Table, parts: list[np.ndarray]) -> pa.Table:
@@ -185,7 +196,7 @@ def _removed(length: int, codec: _Names, wide: _Names):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         texts = texts.sort_by("node")
         copy = _is_copy(texts, answers)
-        shared, earlier = codec.unpacked(_of_kind(answers, SAMPLES)), wide.unpacked(_of_kind(answers, SUFFIXES))
+        shared = codec.unpacked(_of_kind(answers, SAMPLES))
         nodes, column, parts, names, rows = texts["node"].to_numpy(), texts["text"].combine_chunks(), [], [], []
         for first, data, offsets in K.text_blocks(column):
             at, named = _suffixes(data, offsets, length, codec, shared)
@@ -194,14 +205,14 @@ def _removed(length: int, codec: _Names, wide: _Names):
             parts.append(at)
             names.append(named)
             rows.append(first + K.row_of(offsets, at))
-        names, rows = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (names, rows))
+        names, rows = np.concatenate([np.zeros(0, np.uint64), *names]), np.concatenate([np.zeros(0, np.int64), *rows])
         # Rows ascend by id, so the first of equal names belongs to the smallest.
         order = np.argsort(names, kind="stable")
         starts = np.concatenate([[True], np.diff(names[order]) != 0])[: len(order)]
         smallest = nodes[rows[order]][np.maximum.accumulate(np.where(starts, np.arange(len(order)), 0))]
+        earlier = wide.marked(names[order][starts], _of_kind(answers, SUFFIXES))
         gone = np.zeros(len(names), bool)
-        gone[order] = nodes[rows[order]] > smallest
-        gone |= _member(names, earlier)
+        gone[order] = (nodes[rows[order]] > smallest) | earlier[np.cumsum(starts) - 1]
         sizes, spans, digests, done = [], [], [], 0
         for at, (first, data, offsets) in zip(parts, K.text_blocks(column), strict=True):
             starts = at[gone[done : done + len(at)]]

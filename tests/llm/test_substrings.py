@@ -59,6 +59,16 @@ def test_equals_search_for_every_string(spark, monkeypatch, block, names):
     assert sorted(map(tuple, repeated_substrings(frame).collect())) == expected(rows, 50)
 
 
+def test_blocks_get_a_bit_for_each_name(spark, monkeypatch, stored):
+    monkeypatch.setattr(substrings, "BLOCK_TEXT", 3_000)
+    pick, tables = random.Random(4), stored(substrings)
+    text = "".join(pick.choice("abcdefgh") for _ in range(3_000))
+    rows = [(k, text + str(k), "x", 1) for k in range(4)]
+    assert sorted(map(tuple, repeated_substrings(spark.createDataFrame(rows, SCHEMA)).collect())) == expected(rows, 50)
+    sent = tables["substring-suffixes"].selectExpr("sum(octet_length(names))").first()[0]
+    assert 0 < sent <= 4 * 3_000 / 8
+
+
 def test_rows_without_ids_and_empty_tables(spark):
     text = "x".join(str(k) for k in range(60))
     found = repeated_substrings(spark.createDataFrame([(None, text, "", 1), (4, text, "", 1), (None, None, "", 1)], SCHEMA)).collect()
