@@ -118,6 +118,18 @@ class RangeHasher:
         return mix((self._sums[length:] - self._sums[:n]) * self._down[:n]) if n > 0 else np.zeros(0, _U64)
 
 
+class RunSums:
+    """Polynomial sums over any run of hashes, as if it began at ``place``: those of runs that follow each other add up."""
+
+    def __init__(self, values: np.ndarray):
+        self._up, self._down = _powers(max(BLOCK_BYTES, 1 << len(values).bit_length()) + 1)
+        self._sums = np.zeros(len(values) + 1, _U64)
+        np.cumsum(values * self._up[: len(values)], out=self._sums[1:])
+
+    def __call__(self, begins: np.ndarray, ends: np.ndarray, place: int = 0) -> np.ndarray:
+        return (self._sums[ends] - self._sums[begins]) * self._down[begins] * self._up[place]
+
+
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of ``size`` consecutive word hashes, in order."""
     n = len(words) - size + 1

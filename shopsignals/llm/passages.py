@@ -1,24 +1,25 @@
 """Find passages that nearly repeat across documents with compact windows.
 
-A text is a row of shingles (``SHINGLE`` words each). Under one hash function,
-the smallest hash of a passage names it, and one *compact window* ``(l, c, r)``
-stands for all passages between ``l`` and ``r`` whose smallest hash is at ``c``.
-These windows are the nodes of the text's Cartesian tree; only those that hold
-a passage of full length are kept, about two in ``length`` shingles.
-
-Windows with the same smallest hash are joined with the first document that has
-it. Where enough hash functions join the same two documents, the stretches
-around their windows are compared shingle by shingle.
-
-The first document with a hash may hold only a part of the passage and hide a
-later one that holds it all. So each passage that is still without a partner
-and whose smallest hash others have too is also looked up as a whole: exact
-repeats are found whatever else stands in earlier documents.
+A text is a row of shingles (``SHINGLE`` words each). The smallest hash of a
+passage names it, and one *compact window* ``(l, c, r)`` stands for all passages
+between ``l`` and ``r`` whose smallest hash is at ``c``. These windows are the
+nodes of the text's Cartesian tree.
+
+An edited word takes at least ``SHINGLE - 1`` shingles in a row, so a passage that
+keeps most of its shingles keeps a long run of them, and the smallest hash of
+that run is a window of both texts. Only windows that hold such a run are kept,
+about two in its length. They are joined with the first document that has the same smallest
+hash, and the stretches around them are compared shingle by shingle.
+
+That first document may hold only a part of the passage and hide a later one
+that holds it all. So what is still without a partner is also looked up by what
+an edit leaves of a passage: the hash of all shingles but a hole, for each place
+of the hole. Equal hashes need no comparing, however many documents have them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,7 @@ from shopsignals.llm import kernels as K
 from shopsignals.llm.storage import staged
 
 SHINGLE = 5
-#: Hash functions, and how many of them must join two documents before their texts are compared.
-FUNCTIONS, ENOUGH = 8, 2
-_SEEDS = K.mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+_SEED = K.mix(np.array([0x9E3779B97F4A7C15], np.uint64))
 
 
 def compact_windows(values: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,91 +87,221 @@ def _shingles(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, hashes, bounds
 
 
-def _ranked(hashes: np.ndarray, seed: np.uint64) -> np.ndarray:
-    """Shingle hashes in the order of one hash function; walls stay zero."""
-    return np.where(hashes == 0, np.uint64(0), K.mix(hashes ^ seed) | np.uint64(1))
+def _windows(run: int):
+    """Smallest hash of each compact window that holds ``run`` shingles, the shingle it is at and the words of its text."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, bounds in _shingles(batch["text"]):
+                # Walls stay zero.
+                values = np.where(hashes == 0, np.uint64(0), K.mix(hashes ^ _SEED) | np.uint64(1))
+                at = compact_windows(values, run)[1]
+                row = np.searchsorted(bounds, at, side="right") - 1
+                yield pa.RecordBatch.from_arrays(
+                    [batch["node"].take(pa.array(first + row)), pa.array(K.signed(values[at])), *(pa.array(x.astype(np.int32)) for x in (at - bounds[row], np.diff(bounds)[row]))],
+                    ["node", "smallest", "at", "size"],
+                )
+
+    return windows
+
+
+def _near(marks: np.ndarray, reach: int) -> np.ndarray:
+    """Positions less than ``reach`` away from a marked one."""
+    sums = np.concatenate([[0], np.cumsum(marks)])
+    at = np.arange(len(marks))
+    return sums[np.minimum(at + reach, len(marks))] > sums[np.maximum(at - reach + 1, 0)]
 
 
-def _names(values: np.ndarray, function: int) -> np.ndarray:
-    """Smallest hashes marked with their function."""
-    return K.signed(values >> np.uint64(3) << np.uint64(3) | np.uint64(function))
+def _news(spans: pa.Array) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    """Function of row, first word and word after the last: whether the ``spans`` of the row leave out a word in between."""
+    first, last = (x.to_numpy().astype(np.int64) for x in spans.flatten().flatten())
+    row = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy()) << 40
+    order = np.argsort(first + row)
+    first, last = np.append(-1, (first + row)[order]), np.maximum.accumulate(np.append(-1, (last + row)[order]))
+    apart = np.flatnonzero(first[1:] > last[:-1])
+    first, last = first[np.append(0, apart + 1)], last[np.append(apart, len(last) - 1)]
+    sums = np.cumsum(last - first)
 
+    def known(row: np.ndarray, word: np.ndarray) -> np.ndarray:
+        word = word + (row << 40)
+        k = np.searchsorted(first, word, side="right") - 1
+        return sums[k] - np.maximum(last[k] - word, 0)
 
-def _windows(length: int):
-    """Compact windows under all functions; ``place`` holds the first shingle and, in the low half, how far the last one is."""
+    return lambda row, begin, end: known(row, end) - known(row, begin) < end - begin
+
+
+def _unsettled(length: int):
+    """Smallest hashes of listed windows with words around them that no known span has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, hashes, bounds in _shingles(batch["text"]):
-                found = []
-                for function, seed in enumerate(_SEEDS):
-                    values = _ranked(hashes, seed)
-                    left, at, right = compact_windows(values, length)
-                    row = np.searchsorted(bounds, at, side="right") - 1
-                    found.append((row, _names(values[at], function), (left - bounds[row]) << 32 | right - left))
-                row, names, places = (np.concatenate(x) for x in zip(*found, strict=True))
-                # Rows of one text that follow each other compress better.
-                order = np.argsort(row, kind="stable")
-                yield pa.RecordBatch.from_arrays(
-                    [batch["node"].take(pa.array(first + row[order])), pa.array(names[order]), pa.array(places[order])], ["node", "smallest", "place"]
-                )
+            at, size, smallest = batch["windows"].flatten().flatten()
+            at, size = (x.to_numpy().astype(np.int64) for x in (at, size))
+            row = np.repeat(np.arange(len(batch)), batch["windows"].value_lengths().to_numpy())
+            new = _news(batch["spans"])(row, np.maximum(at - length + 1, 0), np.minimum(at + length - 1 + SHINGLE, size))
+            yield pa.RecordBatch.from_arrays([smallest.filter(pa.array(new))], ["smallest"])
 
     return run
 
 
-def _smallest(values: np.ndarray, length: int) -> np.ndarray:
-    """The smallest of the ``length`` values from each position that has as many."""
-    n, size = len(values) - length + 1, 1
-    while 2 * size <= length:
-        values, size = np.minimum(values[:-size], values[size:]), 2 * size
-    return np.minimum(values[:n], values[length - size :][:n])
+def _surroundings(length: int):
+    """Shingles of all passages around shared windows; ``open`` if a passage with them can have words that no known span has.
 
-
-def _whole_passages(length: int):
-    """A hash of each passage whose smallest hash is ``shared``, and whether no span in ``spans`` holds it yet."""
+    ``at`` has the text's number in its high half, which keeps texts of one id apart.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, bounds in _shingles(batch["text"]):
-                if len(hashes) < length:
-                    continue
                 n = len(bounds) - 1
-                smallest = _smallest(_ranked(hashes, _SEEDS[0]), length)
-                shared = batch["shared"].slice(first, n).flatten().to_numpy()
-                at = np.flatnonzero((smallest != 0) & np.isin(_names(smallest, 0), shared))
-                unmatched = np.ones(len(smallest), bool)
-                for start, spans in zip(bounds, batch["spans"].slice(first, n).to_pylist(), strict=False):
-                    for span in spans or ():
-                        unmatched[start + span["first"] : max(0, start + span["last"] - length - SHINGLE + 2)] = False
-                row = np.searchsorted(bounds, at, side="right") - 1
+                shared, later = np.zeros((2, len(hashes)), bool)
+                for marks, name in ((shared, "windows"), (later, "later")):
+                    places = batch[name].slice(first, n)
+                    begin, end = (np.repeat(x, places.value_lengths().to_numpy()) for x in (bounds[:-1], bounds[1:]))
+                    where = begin + places.flatten().to_numpy()
+                    marks[where[where < end]] = True  # rows of one id share their windows
+                row = np.repeat(np.arange(n), np.diff(bounds))
+                place = np.arange(len(row)) - bounds[row]
+                fresh = (hashes != 0) & _news(batch["spans"].slice(first, n))(row, place, place + SHINGLE)
+                at = np.flatnonzero(_near(shared, length) & (hashes != 0))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch["node"].take(pa.array(first + row)),
-                        pa.array((at - bounds[row]).astype(np.int32)),
-                        pa.array(K.signed(K.gram_hashes(hashes, length)[at])),
-                        pa.array(unmatched[at]),
+                        batch["node"].take(pa.array(first + row[at])),
+                        pa.array(batch["number"].to_numpy()[first + row[at]] << 32 | place[at]),
+                        pa.array(K.signed(hashes[at])),
+                        pa.array((_near(fresh, length) & _near(later, length))[at]),
                     ],
-                    ["node", "at", "passage", "unmatched"],
+                    ["node", "at", "shingle", "open"],
                 )
 
     return run
 
 
-def _exact_repeats(single: DataFrame, windows: DataFrame, spans: DataFrame, words: int) -> DataFrame:
-    """Spans of whole passages that stand word for word in an earlier document and that ``spans`` lacks."""
-    shared = windows.where("smallest & 7 = 0").groupBy("node").agg(F.collect_set("smallest").alias("shared"))  # bounded by the text's own windows
-    known = spans.groupBy("node").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
-    texts = single.select("node", "text").join(shared.join(known, "node", "left"), "node")
-    passages = staged(
-        texts.mapInArrow(_whole_passages(words - SHINGLE + 1), "node long, at int, passage long, unmatched boolean"), "passage-wholes"
+def _laid_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
+    """Listed shingles as they stand in the texts: nodes, row and word of each place, hashes, and the news of the rows that ask for a partner.
+
+    Places without a listed shingle are zeros; longer gaps are cut to ``length``.
+    """
+    for batch in batches:
+        for start in range(0, len(batch), 200):
+            part = batch.slice(start, 200).sort_by("node")
+            at, shingle = (x.to_numpy() for x in part["shingles"].flatten().flatten())
+            row = np.repeat(np.arange(len(part)), part["shingles"].value_lengths().to_numpy())
+            order = np.lexsort((at, row))
+            at, row = at[order], row[order]
+            steps = np.where(np.diff(row) != 0, length, np.minimum(np.diff(at), length))
+            where = np.concatenate([[0], np.cumsum(steps)])
+            rows, words, hashes = (np.zeros(int(where[-1]) + length + 1, t) for t in (np.int64, np.int64, np.uint64))
+            rows[where], words[where], hashes[where] = row, at & 0xFFFFFFFF, shingle[order].view(np.uint64)
+            news, asks = _news(part["spans"]), part["asks"].to_numpy(zero_copy_only=False)
+            yield part["node"].to_numpy(), rows, words, hashes, lambda row, begin, end, news=news, asks=asks: asks[row] & news(row, begin, end)
+
+
+def _full(rows: np.ndarray, words: np.ndarray, hashes: np.ndarray, news: Callable, length: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where passages with ``least`` listed shingles begin, and whether they have words that no known span has."""
+    listed = hashes != 0
+    sums = np.concatenate([[0], np.cumsum(listed)])
+    start = np.flatnonzero(listed[: 1 - length] & (sums[length:] - sums[:-length] >= least))
+    last = np.maximum.accumulate(np.where(listed, np.arange(len(listed)), 0))[start + length - 1]
+    return start, news(rows[start], words[start], words[last] + SHINGLE)
+
+
+def _crowded(length: int, least: int):
+    """Listed shingles in passages that have ``least`` of them and words that no known span has."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, rows, words, hashes, news in _laid_out(batches, length):
+            start, new = _full(rows, words, hashes, news, length, least)
+            edges = np.zeros(len(hashes) + 1, np.int64)
+            edges[start[new]] += 1
+            edges[start[new] + length] -= 1
+            at = np.flatnonzero((hashes != 0) & (np.cumsum(edges)[:-1] > 0))
+            yield pa.RecordBatch.from_arrays([pa.array(node[rows[at]]), pa.array(K.signed(hashes[at]))], ["node", "shingle"])
+
+    return run
+
+
+def _rests(length: int, least: int, cuts: list[tuple[int, int]]):
+    """Hash of each ``least`` listed shingles around a hole; ``cuts`` are how many stand before it and its size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, rows, words, hashes, news in _laid_out(batches, length):
+            sums = np.concatenate([[0], np.cumsum(hashes != 0)])
+            hashed = K.RunSums(hashes)
+            starts, new = _full(rows, words, hashes, news, length, least)
+            # Of equal passages without news, only the one in the first document can be found by others.
+            old = starts[~new]
+            starts = np.concatenate([starts[new], old[np.unique(hashed(old, old + length), return_index=True)[1]]])
+            for before, hole in cuts:
+                start = starts[sums[starts + least + hole] - sums[starts] >= least]
+                left, right, end = (start + n for n in (before, before + hole, least + hole))
+                full = (sums[left] - sums[start] == before) & (sums[end] - sums[right] == least - before)
+                start, left, right, end = (x[full] for x in (start, left, right, end))
+                if len(start):
+                    first, last = words[start], words[end - 1] + SHINGLE
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(K.signed(K.mix(hashed(start, left) + hashed(right, end, before)))),
+                            pa.array(node[rows[start]]),
+                            pa.array(first.astype(np.int32)),
+                            pa.array(last.astype(np.int32)),
+                            pa.array(news(rows[start], first, last)),
+                        ],
+                        ["rest", "node", "first", "last", "fresh"],
+                    )
+
+    return run
+
+
+def _hidden_repeats(single: DataFrame, windows: DataFrame, spans: DataFrame, length: int, least: int) -> DataFrame:
+    """Spans of passages that stand, whole or with one edit, in an earlier document and that ``spans`` lacks."""
+    known = lambda spans: spans.groupBy("node").agg(F.collect_set(F.struct("first", "last")).alias("spans"))  # bounded by the text's own windows
+    # Only windows of which a later document has unexplained words can lead to more.
+    later = windows.where("node > hub.node").groupBy("node").agg(F.collect_list(F.struct("at", "size", "smallest")).alias("windows"))
+    unsettled = later.join(known(spans), "node", "left").mapInArrow(_unsettled(length), "smallest long").distinct()
+    windows = windows.join(staged(unsettled, "passage-unsettled"), "smallest", "left_semi")
+    shared = windows.groupBy("node").agg(F.collect_set("at").alias("windows"), F.collect_set(F.when(F.col("node") > F.col("hub.node"), F.col("at"))).alias("later"))
+    number = F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFF)).alias("number")
+    texts = single.select("node", "text", number).join(shared.join(known(spans), "node", "left"), "node")
+    shingles = staged(
+        texts.mapInArrow(_surroundings(length), "node long, at long, shingle long, open boolean"), "passage-surroundings"
+    )
+    # Only passages whose shingles all but a few stand in earlier documents can repeat.
+    earlier = shingles.groupBy("shingle").agg(F.min("node").alias("_first"), F.max(F.when(F.col("open"), F.col("node"))).alias("_last")).where("_first < _last")
+    seen = shingles.where("open").join(earlier.select("shingle", "_first"), "shingle").where("node > _first")
+    listed = lambda rows: rows.groupBy("node").agg(F.collect_list(F.struct("at", "shingle")).alias("shingles"))  # bounded by the text
+    seen = staged(listed(seen), "passage-seen")
+    holes = range(SHINGLE - 1, length - least + 1)
+    # Most repeats go on for long on both sides of an edit. Only what is left is looked up around every hole.
+    common = _looked_up(shingles, seen, listed, known(spans), length, least, [(least, 0), *((least // 2, hole) for hole in holes)])
+    others = _looked_up(shingles, seen, listed, known(spans.unionByName(common)), length, least, [(before, hole) for hole in holes for before in range(1, least)])
+    return _joined(common.unionByName(others))
+
+
+def _joined(spans: DataFrame) -> DataFrame:
+    """Spans of the same two documents that overlap or touch, as one."""
+    order = Window.partitionBy("node", "hub").orderBy("first", "last")
+    reached = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first") > reached, F.lit(True)).cast("int")
+    run = spans.withColumn("_begins", begins).withColumn("_run", F.sum("_begins").over(order))
+    return run.groupBy("node", "hub", "_run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
+
+
+def _looked_up(shingles, seen, listed, known, length: int, least: int, cuts: list[tuple[int, int]]) -> DataFrame:
+    """Spans of fresh passages of which an earlier document has all but a hole, for the holes in ``cuts``."""
+    crowded = seen.withColumn("asks", F.lit(True)).join(known, "node", "left").mapInArrow(_crowded(length, least), "node long, shingle long")
+    wanted = staged(crowded.distinct(), "passage-wanted")
+    asking = wanted.select("node", F.lit(True).alias("asks")).distinct()
+    texts = listed(shingles.join(wanted, "shingle", "left_semi")).join(known, "node", "left").join(asking, "node", "left").fillna(False, ["asks"])
+    # Near copies come side by side, where their equal passages are hashed once.
+    alike = F.array_min("shingles.shingle")
+    texts = texts.repartition(alike).sortWithinPartitions(alike)
+    rests = staged(
+        texts.mapInArrow(_rests(length, least, cuts), "rest long, node long, first int, last int, fresh boolean"), "passage-rests"
     )
-    firsts = passages.groupBy("passage").agg(F.min("node").alias("hub"), F.max(F.when(F.col("unmatched"), F.col("node"))).alias("_last")).where("hub < _last")
-    found = passages.where("unmatched").join(firsts.select("passage", "hub"), "passage").where("node > hub")
-    # Passages that overlap or touch make one span.
-    order = Window.partitionBy("node", "hub").orderBy("at")
-    begins = F.coalesce(F.col("at") - F.lag("at").over(order) > words, F.lit(True)).cast("int")
-    run = found.select("node", "hub", "at", begins.alias("_begins")).withColumn("_run", F.sum("_begins").over(order))
-    return run.groupBy("node", "hub", "_run").agg(F.min("at").alias("first"), (F.max("at") + words).alias("last")).drop("_run")
+    firsts = rests.groupBy("rest").agg(F.min("node").alias("hub"), F.max(F.when(F.col("fresh"), F.col("node"))).alias("_last")).where("hub < _last")
+    found = rests.where("fresh").join(firsts.select("rest", "hub"), "rest").where("node > hub").select("node", "hub", "first", "last").distinct()
+    return staged(_joined(found), "passage-looked-up")
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +310,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, hashes, bounds in _shingles(batch["text"]):
             n = len(bounds) - 1
             low, high = (batch[c].slice(first, n).to_numpy() for c in ("low", "high"))
-            parts = [hashes[b + lo : b + hi + 1] for b, lo, hi in zip(bounds, low, high, strict=False)]
+            parts = [hashes[b + lo : min(b + hi + 1, end - SHINGLE + 1)] for b, end, lo, hi in zip(bounds, bounds[1:], low, high, strict=False)]
             ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -193,10 +322,8 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _repeated(length: int, percent: int):
-    """Words of a stretch that lie in passages which nearly repeat in the other one."""
-    # Of two passages of equal length, this many shared shingles make the similarity.
-    least = -(-2 * length * percent // (100 + percent))
+def _repeated(length: int, least: int):
+    """Words of a stretch that lie in passages which share ``least`` shingles with the other one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,15 +348,19 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 75)
     """Passages of each document that nearly repeat in a document with a smaller id.
 
     Needs ``doc_id`` (integer) and ``text``. A passage has at least ``words``
-    words and shares ``percent`` % of the shingles; exact repeats are never missed. Returns one row per
-    document row: ``doc_id``, ``n_words``, ``n_repeated`` (words in repeated
-    passages), ``passages`` (``first`` word, word after the ``last``, counted
-    from 0, and the other document) and ``kept`` (nothing repeats).
+    words and shares ``percent`` % of the shingles. Repeats that are exact or have
+    one edit a passage are never missed; at 50 words and 75 % no more edits fit.
+    Returns one row per document row: ``doc_id``, ``n_words``, ``n_repeated``
+    (words in repeated passages), ``passages`` (``first`` word, word after the
+    ``last``, counted from 0, and the other document) and ``kept`` (nothing repeats).
 
     NULL, empty and short texts repeat nothing. Copies of a text, in rows of
     one id or several, repeat the first as a whole; rows without an id come after all ids.
     """
     length = words - SHINGLE + 1
+    # Of two passages of equal length, this many shared shingles make the similarity. The longest run of them is between two edits.
+    least = -(-2 * length * percent // (100 + percent))
+    run = -(-least // ((length - least) // (SHINGLE - 1) + 1))
     counted = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     node = F.coalesce(F.col("doc_id").cast("long"), F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61)))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), node.alias("node"), "text", F.md5("text").alias("text_key"))
@@ -237,24 +368,20 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 75)
     first = staged(slim.where(F.col("n_words") >= words).groupBy("text_key").agg(F.min("node").alias("node")), "passage-firsts")
     # Copies are looked up once, under their smallest id.
     single = texts.join(first, ["text_key", "node"], "left_semi").dropDuplicates(["node", "text_key"])
-    windows = single.mapInArrow(_windows(length), "node long, smallest long, place long")
+    windows = single.mapInArrow(_windows(run), "node long, smallest long, at int, size int")
     # Most smallest hashes belong to one document: one shuffle finds the others, and only those are stored.
     same = Window.partitionBy("smallest")
-    windows = windows.withColumns({"hub": F.min(F.struct("node", "place")).over(same), "_last": F.max("node").over(same)})
+    windows = windows.withColumns({"hub": F.min(F.struct("node", "at")).over(same), "_last": F.max("node").over(same)})
     windows = staged(windows.where("hub.node < _last").drop("_last"), "passage-windows")
-    left = lambda place: F.shiftright(place, 32).cast("int")
-    right = lambda place: left(place) + F.col(place).bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    # Passages around a window reach this far.
+    low = lambda at: F.greatest(F.min(at) - (length - 1), F.lit(0))
+    high = lambda at: F.max(at) + (length - 1)
     pairs = (
         windows.where("node > hub.node")
         .groupBy("node", F.col("hub.node").alias("hub"))
-        .agg(
-            F.expr("bit_or(shiftleft(1, CAST(smallest & 7 AS INT)))").alias("functions"),
-            F.min(left("place")).alias("low"), F.max(right("place")).alias("high"),
-            F.min(left("hub.place")).alias("hub_low"), F.max(right("hub.place")).alias("hub_high"),
-        )
-        .where(F.bit_count("functions") >= ENOUGH)
+        .agg(low("at").alias("low"), high("at").alias("high"), low("hub.at").alias("hub_low"), high("hub.at").alias("hub_high"))
     )
-    pairs = staged(pairs.drop("functions"), "passage-pairs")
+    pairs = staged(pairs, "passage-pairs")
     wanted = pairs.select("node", "low", "high").unionByName(
         pairs.select(F.col("hub").alias("node"), F.col("hub_low").alias("low"), F.col("hub_high").alias("high"))
     )
@@ -267,12 +394,16 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 75)
     sides = stretches.withColumnRenamed("low", "start")
     hub_side = pairs.join(sides.withColumnRenamed("node", "hub"), "hub").select("node", "hub", "low", "high", part("hub_low", "hub_high").alias("other"))
     both = hub_side.join(sides, "node").select("node", "hub", "low", part("low", "high").alias("mine"), "other")
-    found = both.mapInArrow(_repeated(length, percent), "node long, hub long, low int, spans array<struct<first:int,last:int>>")
+    found = both.mapInArrow(_repeated(length, least), "node long, hub long, low int, spans array<struct<first:int,last:int>>")
     spans = staged(
         found.select("node", "hub", "low", F.inline("spans")).select("node", "hub", (F.col("low") + F.col("first")).alias("first"), (F.col("low") + F.col("last")).alias("last")),
         "passage-spans",
     )
-    spans = staged(spans.unionByName(_exact_repeats(single, windows, spans, words)), "passage-all-spans")
+    spans = staged(spans.unionByName(_hidden_repeats(single, windows, spans, length, least)), "passage-all-spans")
+    # A part of a longer passage says nothing new: the longer one's document has it too.
+    longest = Window.partitionBy("node").orderBy("first", F.desc("last")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = spans.groupBy("node", "first", "last").agg(F.collect_set("hub").alias("hubs")).withColumn("_reached", F.max("last").over(longest))
+    spans = ranges.where("_reached IS NULL OR last > _reached").select("node", "first", "last", F.explode("hubs").alias("hub"))
     ordered = F.array_sort(F.collect_list(F.struct("first", "last", F.when(F.col("hub") < (1 << 62), F.col("hub")).alias("other_doc"))))
     per_node = spans.groupBy("node").agg(ordered.alias("passages"))  # bounded by the text's own windows
     step = lambda state, s: F.struct(
