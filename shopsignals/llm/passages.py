@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignals.llm import kernels as K
-from shopsignals.llm.storage import staged
+from shopsignals.llm.storage import passing, staged
 
 SHINGLE = 5
 _SEED = K.mix(np.array([0x9E3779B97F4A7C15], np.uint64))
@@ -253,7 +253,12 @@ def _rests(length: int, least: int, cuts: list[tuple[int, int]]):
     return run
 
 
-def _hidden_repeats(single: DataFrame, windows: DataFrame, spans: DataFrame, length: int, least: int) -> DataFrame:
+def _single(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row for each text in ``keys``, with all that ``keys`` has about it, so that the texts themselves move only once."""
+    return texts.join(keys, ["text_key", "node"]).dropDuplicates(["text_key", "node"])
+
+
+def _hidden_repeats(texts: DataFrame, first: DataFrame, windows: DataFrame, spans: DataFrame, length: int, least: int) -> DataFrame:
     """Spans of passages that stand, whole or with one edit, in an earlier document and that ``spans`` lacks."""
     known = lambda spans: spans.groupBy("node").agg(F.collect_set(F.struct("first", "last")).alias("spans"))  # bounded by the text's own windows
     # Only windows of which a later document has unexplained words can lead to more.
@@ -262,15 +267,16 @@ def _hidden_repeats(single: DataFrame, windows: DataFrame, spans: DataFrame, len
     windows = windows.join(staged(unsettled, "passage-unsettled"), "smallest", "left_semi")
     shared = windows.groupBy("node").agg(F.collect_set("at").alias("windows"), F.collect_set(F.when(F.col("node") > F.col("hub.node"), F.col("at"))).alias("later"))
     number = F.xxhash64("text").bitwiseAND(F.lit(0xFFFFFF)).alias("number")
-    texts = single.select("node", "text", number).join(shared.join(known(spans), "node", "left"), "node")
-    shingles = staged(
-        texts.mapInArrow(_surroundings(length), "node long, at long, shingle long, open boolean"), "passage-surroundings"
-    )
-    # Only passages whose shingles all but a few stand in earlier documents can repeat.
-    earlier = shingles.groupBy("shingle").agg(F.min("node").alias("_first"), F.max(F.when(F.col("open"), F.col("node"))).alias("_last")).where("_first < _last")
-    seen = shingles.where("open").join(earlier.select("shingle", "_first"), "shingle").where("node > _first")
+    texts = _single(texts, first.join(shared, "node").join(known(spans), "node", "left")).select("node", "text", number, "windows", "later", "spans")
+    around = texts.mapInArrow(_surroundings(length), "node long, at long, shingle long, open boolean")
+    with passing(around, "passage-surroundings") as around:
+        # Only passages whose shingles all but a few stand in earlier documents can repeat.
+        firsts = around.groupBy("shingle").agg(F.min("node").alias("_first"), F.max(F.when(F.col("open"), F.col("node"))).alias("_last"))
+        firsts = staged(firsts.where("_first < _last").drop("_last"), "passage-earlier")
+        seen = (F.col("open") & (F.col("node") > F.col("_first"))).alias("seen")
+        shingles = staged(around.join(firsts, "shingle").select("node", "at", "shingle", seen), "passage-shingles")
     listed = lambda rows: rows.groupBy("node").agg(F.collect_list(F.struct("at", "shingle")).alias("shingles"))  # bounded by the text
-    seen = staged(listed(seen), "passage-seen")
+    seen = staged(listed(shingles.where("seen")), "passage-seen")
     holes = range(SHINGLE - 1, length - least + 1)
     # Most repeats go on for long on both sides of an edit. Only what is left is looked up around every hole.
     common = _looked_up(shingles, seen, listed, known(spans), length, least, [(least, 0), *((least // 2, hole) for hole in holes)])
@@ -314,11 +320,10 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["node"].slice(first, n),
-                    batch["low"].slice(first, n),
+                    *(batch[c].slice(first, n) for c in ("node", "low", "asks", "answers")),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(K.signed(np.concatenate(parts)))),
                 ],
-                ["node", "low", "hashes"],
+                ["node", "low", "asks", "answers", "hashes"],
             )
 
 
@@ -367,8 +372,7 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 75)
     slim = staged(texts.select("doc_id", "node", "text_key", counted.alias("n_words")), "passage-texts")
     first = staged(slim.where(F.col("n_words") >= words).groupBy("text_key").agg(F.min("node").alias("node")), "passage-firsts")
     # Copies are looked up once, under their smallest id.
-    single = texts.join(first, ["text_key", "node"], "left_semi").dropDuplicates(["node", "text_key"])
-    windows = single.mapInArrow(_windows(run), "node long, smallest long, at int, size int")
+    windows = _single(texts, first).select("node", "text").mapInArrow(_windows(run), "node long, smallest long, at int, size int")
     # Most smallest hashes belong to one document: one shuffle finds the others, and only those are stored.
     same = Window.partitionBy("smallest")
     windows = windows.withColumns({"hub": F.min(F.struct("node", "at")).over(same), "_last": F.max("node").over(same)})
@@ -382,24 +386,23 @@ def repeated_passages(documents: DataFrame, words: int = 50, percent: int = 75)
         .agg(low("at").alias("low"), high("at").alias("high"), low("hub.at").alias("hub_low"), high("hub.at").alias("hub_high"))
     )
     pairs = staged(pairs, "passage-pairs")
-    wanted = pairs.select("node", "low", "high").unionByName(
-        pairs.select(F.col("hub").alias("node"), F.col("hub_low").alias("low"), F.col("hub_high").alias("high"))
+    wanted = pairs.select("node", "low", "high", F.lit(True).alias("asks")).unionByName(
+        pairs.select(F.col("hub").alias("node"), F.col("hub_low").alias("low"), F.col("hub_high").alias("high"), F.lit(False).alias("asks"))
     )
     # One stretch for each document covers what all its partners need.
-    wanted = wanted.groupBy("node").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    stretches = staged(
-        single.select("node", "text").join(wanted, "node").mapInArrow(_stretches, "node long, low int, hashes array<long>"), "passage-stretches"
-    )
+    wanted = wanted.groupBy("node").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.bool_or("asks").alias("asks"), F.bool_or(~F.col("asks")).alias("answers"))
+    stretches = _single(texts, first.join(wanted, "node")).select("node", "text", "low", "high", "asks", "answers")
     part = lambda low, high: F.slice("hashes", F.col(low) - F.col("start") + 1, F.col(high) - F.col(low) + 1)
-    sides = stretches.withColumnRenamed("low", "start")
-    hub_side = pairs.join(sides.withColumnRenamed("node", "hub"), "hub").select("node", "hub", "low", "high", part("hub_low", "hub_high").alias("other"))
-    both = hub_side.join(sides, "node").select("node", "hub", "low", part("low", "high").alias("mine"), "other")
-    found = both.mapInArrow(_repeated(length, least), "node long, hub long, low int, spans array<struct<first:int,last:int>>")
-    spans = staged(
-        found.select("node", "hub", "low", F.inline("spans")).select("node", "hub", (F.col("low") + F.col("first")).alias("first"), (F.col("low") + F.col("last")).alias("last")),
-        "passage-spans",
-    )
-    spans = staged(spans.unionByName(_hidden_repeats(single, windows, spans, length, least)), "passage-all-spans")
+    with passing(stretches.mapInArrow(_stretches, "node long, low int, asks boolean, answers boolean, hashes array<long>"), "passage-stretches") as stretches:
+        side = lambda role, name: stretches.where(role).select(F.col("node").alias(name), F.col("low").alias("start"), "hashes")
+        hub_side = pairs.join(side("answers", "hub"), "hub").select("node", "hub", "low", "high", part("hub_low", "hub_high").alias("other"))
+        both = hub_side.join(side("asks", "node"), "node").select("node", "hub", "low", part("low", "high").alias("mine"), "other")
+        found = both.mapInArrow(_repeated(length, least), "node long, hub long, low int, spans array<struct<first:int,last:int>>")
+        spans = staged(
+            found.select("node", "hub", "low", F.inline("spans")).select("node", "hub", (F.col("low") + F.col("first")).alias("first"), (F.col("low") + F.col("last")).alias("last")),
+            "passage-spans",
+        )
+    spans = staged(spans.unionByName(_hidden_repeats(texts, first, windows, spans, length, least)), "passage-all-spans")
     # A part of a longer passage says nothing new: the longer one's document has it too.
     longest = Window.partitionBy("node").orderBy("first", F.desc("last")).rowsBetween(Window.unboundedPreceding, -1)
     ranges = spans.groupBy("node", "first", "last").agg(F.collect_set("hub").alias("hubs")).withColumn("_reached", F.max("last").over(longest))
